@@ -158,3 +158,11 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
                           ["local_date", "activity_id"])
         spark.createDataFrame([(as_of_key,)], "as_of string").write.mode("overwrite").parquet(marker)
     return read_partitioned(spark, published, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
+
+
+def backfill_daily_stats_sql(from_date: str = "2025-01-01", to_date: str = "2025-06-30") -> str:
+    """Reference SQL (DuckDB dialect) for the rows a backfill returns."""
+    from paceline.plans.daily import DAILY_STATS_SQL
+
+    return (f"WITH s AS ({DAILY_STATS_SQL}) SELECT * FROM s "
+            f"WHERE local_date BETWEEN DATE '{from_date}' AND DATE '{to_date}'")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from paceline.functions import decode_epoch_ms, nan_to_null, wall_clock_date
 from paceline.functions import GRAMS_TO_POUNDS
 from paceline.operators.versions import latest_per_key, merge_latest
-from paceline.plans.activities import ACTIVITY_COLUMNS
+from paceline.plans import sqlparts as Q
+from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
 from paceline.session import work_path
 from paceline.sinks.versioned import VersionedTable
 from paceline.streaming.sources import stream_table
@@ -189,3 +190,37 @@ def stream_latest_weight(spark: SparkSession, base_dir: str, max_files_per_trigg
     _foreach_versioned(stream_table(spark, base_dir, "weight_records", max_files_per_trigger), f"{root}/checkpoint", apply)
     return latest.read().select("subject_id", "latest_local_time", "latest_weight",
                                 "latest_day_mean", "latest_weight_lbs")
+
+
+# Reference SQL (DuckDB dialect) for the final state of each stream over all input rows.
+STREAM_DAILY_DISTANCE_SQL = f"""
+WITH cd AS (SELECT * FROM distance_records
+            QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1)
+SELECT subject_id, {Q.ms_date('local_date_time_start_time')} AS local_date,
+       coalesce(sum({Q.nan_null('distance')}), 0e0) AS distance, count(*) AS record_count
+FROM cd WHERE local_date_time_start_time IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_INGEST_DISTANCE_RECORDS_SQL = f"""
+SELECT uuid, row_id, subject_id, {Q.ms_ts('last_modified_time')} AS last_modified_time,
+       {Q.ms_ts('start_time')} AS start_time, {Q.ms_ts('end_time')} AS end_time,
+       {Q.ms_ts('local_date_time_start_time')} AS local_date_time_start_time,
+       {Q.ms_ts('local_date_time_end_time')} AS local_date_time_end_time,
+       {Q.ms_date('local_date_time_start_time')} AS local_date, {Q.nan_null('distance')} AS distance,
+       data_origin
+FROM distance_records
+"""
+
+STREAM_LATEST_WEIGHT_SQL = f"""
+WITH cw AS (SELECT * REPLACE ({Q.nan_null('weight')} AS weight) FROM weight_records
+            QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1),
+r AS (SELECT * FROM cw WHERE local_date_time IS NOT NULL AND weight IS NOT NULL),
+n AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY local_date_time DESC, uuid DESC) = 1),
+m AS (SELECT r.subject_id, avg(r.weight) AS mean FROM r JOIN n ON r.subject_id = n.subject_id
+        AND {Q.ms_date('r.local_date_time')} = {Q.ms_date('n.local_date_time')} GROUP BY r.subject_id)
+SELECT n.subject_id, {Q.ms_ts('n.local_date_time')} AS latest_local_time, n.weight AS latest_weight,
+       m.mean AS latest_day_mean, n.weight * 0.00220462e0 AS latest_weight_lbs
+FROM n JOIN m USING (subject_id)
+"""
+
+STREAM_ACTIVITY_UPSERTS_SQL = UPSERT_ACTIVITIES_SQL

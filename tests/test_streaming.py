@@ -3,43 +3,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from paceline.plans import daily
 from paceline.plans.activities import UPSERT_ACTIVITIES_SQL
-from paceline.plans import sqlparts as Q
 from paceline.streaming import jobs as J
+from paceline.streaming.jobs import (
+    STREAM_DAILY_DISTANCE_SQL, STREAM_INGEST_DISTANCE_RECORDS_SQL, STREAM_LATEST_WEIGHT_SQL,
+)
 from tests.helpers import check_against_sql, data_dir, duck
 
-DAILY_DISTANCE_STREAM_SQL = f"""
-WITH cd AS (SELECT * FROM distance_records
-            QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1)
-SELECT subject_id, {Q.ms_date('local_date_time_start_time')} AS local_date,
-       coalesce(sum({Q.nan_null('distance')}), 0e0) AS distance, count(*) AS record_count
-FROM cd WHERE local_date_time_start_time IS NOT NULL GROUP BY ALL
-"""
-
-INGEST_SQL = f"""
-SELECT uuid, row_id, subject_id, {Q.ms_ts('last_modified_time')} AS last_modified_time,
-       {Q.ms_ts('start_time')} AS start_time, {Q.ms_ts('end_time')} AS end_time,
-       {Q.ms_ts('local_date_time_start_time')} AS local_date_time_start_time,
-       {Q.ms_ts('local_date_time_end_time')} AS local_date_time_end_time,
-       {Q.ms_date('local_date_time_start_time')} AS local_date, {Q.nan_null('distance')} AS distance,
-       data_origin
-FROM distance_records
-"""
-
-LATEST_WEIGHT_SQL = f"""
-WITH cw AS (SELECT * REPLACE ({Q.nan_null('weight')} AS weight) FROM weight_records
-            QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1),
-r AS (SELECT * FROM cw WHERE local_date_time IS NOT NULL AND weight IS NOT NULL),
-n AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY local_date_time DESC, uuid DESC) = 1),
-m AS (SELECT r.subject_id, avg(r.weight) AS mean FROM r JOIN n ON r.subject_id = n.subject_id
-        AND {Q.ms_date('r.local_date_time')} = {Q.ms_date('n.local_date_time')} GROUP BY r.subject_id)
-SELECT n.subject_id, {Q.ms_ts('n.local_date_time')} AS latest_local_time, n.weight AS latest_weight,
-       m.mean AS latest_day_mean, n.weight * 0.00220462e0 AS latest_weight_lbs
-FROM n JOIN m USING (subject_id)
-"""
-
-
 def split_table(src_dir, name, out_dir, parts, upto=None):
     """Copy one table as ``parts`` files sorted by modification time (later versions later)."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
@@ -59,20 +29,20 @@ def split_table(src_dir, name, out_dir, parts, upto=None):
 def test_stream_jobs_on_single_file(spark, scratch_dir, scale):
     base = data_dir(scale)
     check_against_sql(J.stream_ingest_distance_records(spark, base, state_path=f"{scratch_dir}/i"),
-                      base, INGEST_SQL)
+                      base, STREAM_INGEST_DISTANCE_RECORDS_SQL)
     check_against_sql(J.stream_daily_distance(spark, base, state_path=f"{scratch_dir}/d"), base,
-                      DAILY_DISTANCE_STREAM_SQL, ["subject_id", "local_date"])
+                      STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"])
     check_against_sql(J.stream_activity_upserts(spark, base, state_path=f"{scratch_dir}/a"), base,
                       UPSERT_ACTIVITIES_SQL, ["activity_id"])
     check_against_sql(J.stream_latest_weight(spark, base, state_path=f"{scratch_dir}/w"), base,
-                      LATEST_WEIGHT_SQL, ["subject_id"])
+                      STREAM_LATEST_WEIGHT_SQL, ["subject_id"])
 
 
 @pytest.mark.parametrize("job,table,sql,key", [
-    ("stream_daily_distance", "distance_records", DAILY_DISTANCE_STREAM_SQL, ["subject_id", "local_date"]),
-    ("stream_ingest_distance_records", "distance_records", INGEST_SQL, None),
+    ("stream_daily_distance", "distance_records", STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"]),
+    ("stream_ingest_distance_records", "distance_records", STREAM_INGEST_DISTANCE_RECORDS_SQL, None),
     ("stream_activity_upserts", "activities", UPSERT_ACTIVITIES_SQL, ["activity_id"]),
-    ("stream_latest_weight", "weight_records", LATEST_WEIGHT_SQL, ["subject_id"]),
+    ("stream_latest_weight", "weight_records", STREAM_LATEST_WEIGHT_SQL, ["subject_id"]),
 ])
 def test_stream_restart_in_batches(spark, scratch_dir, job, table, sql, key):
     src = data_dir("odd")
