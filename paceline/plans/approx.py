@@ -1,9 +1,11 @@
 """Approximate aggregates for capacity tracking and population percentiles.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) and
 quantiles use Greenwald-Khanna summaries (``percentile_approx``); both merge
 partial sketches across tasks, so a date or month with billions of rows never
-needs its raw values in one place.
+needs its raw values in one place. HLL sketches are also serialisable, so
+daily sketches can be stored and unioned later (``hll_union_agg``) instead of
+rescanning records.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from paceline.operators.calendar import month_start
 from paceline.plans.summaries import _runs
 from paceline.sources import tables
 
-# Relative standard deviation of the distinct-count sketches and the accuracy
-# parameter of the quantile summaries (rank error about 1 / accuracy).
-ACTIVE_RSD = 0.01
-RECORDS_RSD = 0.005
+# log2 of the HLL register count (relative standard error about 1.04 / 2^(k/2):
+# 0.8% at 14, 0.4% at 16) and the accuracy parameter of the quantile
+# summaries (rank error about 1 / accuracy).
+ACTIVE_LG_K = 14
+RECORDS_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 # Dates whose estimate falls below this are recounted exactly.
 EXACT_BELOW = 1_000
@@ -46,7 +49,7 @@ def approx_active_subjects_per_day(spark: SparkSession, base_dir: str) -> DataFr
     """
     days = active_subject_days(spark, base_dir)
     est = days.groupBy("local_date").agg(
-        F.approx_count_distinct("subject_id", rsd=ACTIVE_RSD).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", ACTIVE_LG_K)).alias("estimate"))
     small = est.where(F.col("estimate") < EXACT_BELOW).select("local_date")
     exact = days.join(F.broadcast(small), "local_date", "left_semi").groupBy("local_date").agg(
         F.countDistinct("subject_id").alias("exact"))
@@ -73,7 +76,8 @@ def approx_distinct_records_by_month(spark: SparkSession, base_dir: str) -> Data
         recs = tables.read_table(spark, base_dir, name).where(F.col(col).isNotNull())
         parts.append(recs.groupBy(month_start(wall_clock_date(F.col(col))).alias("month")).agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.approx_count_distinct("uuid", rsd=RECORDS_RSD).cast("double").alias("distinct_records"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("uuid", RECORDS_LG_K)).cast("double")
+            .alias("distinct_records"),
         ).select(F.lit(name).alias("table_name"), "month", "row_count", "distinct_records"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from paceline.sources import tables
 FEATURES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
             "total_elevation_gain", "average_heartrate"]
 HOLDOUT_BUCKETS = 5
+# Forest size: held-out accuracy is flat from 20 trees of depth 8 upward.
+NUM_TREES = 20
+MAX_DEPTH = 8
 
 
 def activity_features(activities: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def type_pipeline(seed: int = 7) -> Pipeline:
         StringIndexer(inputCol="type", outputCol="label", handleInvalid="skip"),
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed + ["has_hr"], outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=10,
-                               seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=NUM_TREES,
+                               maxDepth=MAX_DEPTH, seed=seed),
     ])
 
 
@@ -55,7 +59,13 @@ def activity_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     confidence (probability of the predicted type), is_holdout.
     """
     data = activity_features(tables.activities(spark, base_dir))
-    model = type_pipeline().fit(data.where(~F.col("is_holdout")))
+    # The indexer, imputer and every tree level pass over the training rows;
+    # keep them in executor memory (spilling to disk) for the fit only.
+    train = data.where(~F.col("is_holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = type_pipeline().fit(train)
+    finally:
+        train.unpersist()
     labels = model.stages[0].labels
     scored = model.transform(data.withColumn("type", F.coalesce("type", F.lit(""))))
     scored = IndexToString(inputCol="prediction", outputCol="predicted_type",
