@@ -43,11 +43,8 @@ def current_activities(activities: DataFrame) -> DataFrame:
 
 def current_runs(activities: DataFrame) -> DataFrame:
     """Latest fetch of every run (type exactly ``Run``) with a parseable local start."""
-    return with_run_metrics(
-        current_activities(activities).where(
-            (F.col("type") == RUN_TYPE) & F.col("local_start").isNotNull()
-        )
-    )
+    return with_run_metrics(runs_only(current_activities(activities)).where(
+        F.col("local_start").isNotNull()))
 
 
 def day_after(as_of: str | dt.date | None) -> Column:
@@ -68,6 +65,11 @@ def latest_n(acts: DataFrame, n: int, rank_col: str | None = None) -> DataFrame:
     )
 
 
+def runs_only(acts: DataFrame) -> DataFrame:
+    """Activities whose type is exactly ``Run`` (case-sensitive; other run-like types excluded)."""
+    return acts.where(F.col("type") == RUN_TYPE)
+
+
 def with_run_metrics(runs: DataFrame) -> DataFrame:
     """Add ``distance_miles``, ``moving_time_minutes`` and ``minutes_per_mile``."""
     miles = meters_to_run_miles(F.col("distance"))
@@ -87,6 +89,6 @@ def run_metrics(activities: DataFrame, as_of: str | dt.date | None, limit: int =
     """
     acts = current_activities(activities).where(F.col("local_start").isNotNull())
     recent = latest_n(activities_before(acts, as_of), limit)
-    runs = with_run_metrics(recent.where(F.col("type") == RUN_TYPE))
+    runs = with_run_metrics(runs_only(recent))
     return runs.select("subject_id", "local_date", "activity_id", "distance_miles",
                        "moving_time_minutes", "minutes_per_mile")

@@ -14,7 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Jobs never depend on the zone (times are decoded as wall clock), but
+    # pinning it keeps timestamps printed and written the same everywhere.
     "spark.sql.session.timeZone": "UTC",
+    # Joins of per-person daily tables reuse the per-person partitioning of
+    # their inputs instead of re-shuffling on (person, date); the inputs are
+    # already aggregated, so a heavy person cannot overload a task.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
