@@ -42,21 +42,21 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: list[str], width: int
     """
     lb = explode_buckets(left.where(F.col("l_end") > F.col("l_start")), "l_start", "l_end", width)
     rb = explode_buckets(right.where(F.col("r_end") > F.col("r_start")), "r_start", "r_end", width)
-    rb2 = rb.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                    *[F.col(c) for c in rb.columns if c not in keys])
-    on = [F.col(k) == F.col(f"_r_{k}") for k in keys]
-    on.append(lb["_bucket"] == rb2["_bucket"])
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    j = lb.join(rb2, cond, "inner")
+    lb = lb.withColumnRenamed("_bucket", "_l_bucket")
+    rb = rb.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                   *[F.col(c) for c in rb.columns if c not in keys]).withColumnRenamed(
+        "_bucket", "_r_bucket")
+    cond = F.col("_l_bucket") == F.col("_r_bucket")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_r_{k}"))
     ov_start = F.greatest(F.col("l_start"), F.col("r_start"))
     overlap = F.least(F.col("l_end"), F.col("r_end")) - ov_start
-    keep = (overlap > 0) & (lb["_bucket"] == _bucket(ov_start, width))
+    # A pair meets in every bucket both intervals touch; keep the one holding the overlap start.
+    keep = (overlap > 0) & (F.col("_l_bucket") == _bucket(ov_start, width))
     if extra is not None:
         keep = keep & extra
-    return (j.where(keep).withColumn("overlap_ms", overlap)
-            .drop(lb["_bucket"]).drop(rb2["_bucket"]).drop(*[f"_r_{k}" for k in keys]))
+    return (lb.join(rb, cond, "inner").where(keep).withColumn("overlap_ms", overlap)
+            .drop("_l_bucket", "_r_bucket", *[f"_r_{k}" for k in keys]))
 
 
 def merge_touching(df: DataFrame, start: str, end: str, partition: list[str],

@@ -17,7 +17,7 @@ from paceline.functions import wall_clock_date
 from paceline.operators import activities as A
 from paceline.operators import daily as D
 from paceline.operators.calendar import month_start
-from paceline.plans.summaries import _runs
+from paceline.plans.summaries import runs_table
 from paceline.sources import tables
 
 # log2 of the HLL register count (relative standard error about 1.04 / 2^(k/2):
@@ -84,7 +84,7 @@ def approx_distinct_records_by_month(spark: SparkSession, base_dir: str) -> Data
 
 def approx_pace_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run count and approximate median and 90th-percentile pace per calendar month."""
-    runs = _runs(spark, base_dir).where(
+    runs = runs_table(spark, base_dir).where(
         (F.col("distance_miles") > 0) & F.col("moving_time_minutes").isNotNull())
     q = F.percentile_approx(F.col("moving_time_minutes") / F.col("distance_miles"), [0.5, 0.9],
                             QUANTILE_ACCURACY)

@@ -12,33 +12,36 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.functions import GRAMS_TO_POUNDS, METERS_TO_MILES, pace
+from paceline.functions import GRAMS_TO_POUNDS, METERS_TO_MILES
 from paceline.operators import activities as A
 from paceline.operators import daily as D
 from paceline.operators.calendar import dense_range, month_start, week_start
 from paceline.operators.smoothing import smooth_per_key
 from paceline.operators.windows import top_n_per_key
+from paceline.plans import sqlparts as _Q
+from paceline.plans.daily import CURRENT_RECORDS_CTE as _CR
 from paceline.sources import tables
 
 K = ["subject_id", "local_date"]
 
 
-def _runs(spark, base_dir) -> DataFrame:
+def runs_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest fetch of every run with a parseable local start, with miles, minutes and pace."""
     return A.current_runs(tables.activities(spark, base_dir))
 
 
-def _paced_totals(prefix: str = ""):
+def _paced_totals():
     """Total minutes over total miles, over runs with both values and positive miles."""
     ok = (F.col("distance_miles") > 0) & F.col("moving_time_minutes").isNotNull()
     minutes = F.sum(F.when(ok, F.col("moving_time_minutes")))
     miles = F.sum(F.when(ok, F.col("distance_miles")))
-    return (minutes / miles)
+    return minutes / miles
 
 
 def weekly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person and Monday-started week: runs, run miles and minutes, phone miles, weight."""
     wk = ["subject_id", "week_start"]
-    runs = _runs(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
+    runs = runs_table(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
     run_w = runs.groupBy(*wk).agg(
         F.count(F.lit(1)).alias("run_count"),
         F.sum("distance_miles").alias("run_miles"),
@@ -65,7 +68,7 @@ def weekly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person and month: runs, miles, longest run, mean pace, first and last daily weight."""
     mk = ["subject_id", "month"]
-    runs = _runs(spark, base_dir).withColumn("month", month_start(F.col("local_date")))
+    runs = runs_table(spark, base_dir).withColumn("month", month_start(F.col("local_date")))
     run_m = runs.groupBy(*mk).agg(
         F.count(F.lit(1)).alias("run_count"),
         F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("run_miles"),
@@ -103,7 +106,7 @@ def calendar_7day_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifetime_run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Career running totals per person."""
-    return _runs(spark, base_dir).groupBy("subject_id").agg(
+    return runs_table(spark, base_dir).groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("run_count"),
         F.sum("distance_miles").alias("total_miles"),
         F.sum("moving_time_minutes").alias("total_minutes"),
@@ -119,7 +122,7 @@ def top_runs_by_distance(spark: SparkSession, base_dir: str, n: int = 3) -> Data
 
     The per-person limit is applied partially before the shuffle.
     """
-    runs = _runs(spark, base_dir).where(F.col("distance").isNotNull())
+    runs = runs_table(spark, base_dir).where(F.col("distance").isNotNull())
     top = top_n_per_key(runs, n, [F.col("distance").desc(), F.col("activity_id").asc()],
                         rank_col="rank")
     return top.select("subject_id", F.col("rank").cast("int").alias("rank"), "activity_id",
@@ -128,7 +131,7 @@ def top_runs_by_distance(spark: SparkSession, base_dir: str, n: int = 3) -> Data
 
 def run_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every streak of consecutive calendar days with a run, flagging each person's longest."""
-    per_day = _runs(spark, base_dir).groupBy(*K).agg(F.count(F.lit(1)).alias("runs"))
+    per_day = runs_table(spark, base_dir).groupBy(*K).agg(F.count(F.lit(1)).alias("runs"))
     order = Window.partitionBy("subject_id").orderBy("local_date")
     islands = per_day.withColumn(
         "_island", F.date_sub(F.col("local_date"), F.row_number().over(order).cast("int"))
@@ -181,7 +184,7 @@ def distance_source_reconciliation(spark: SparkSession, base_dir: str) -> DataFr
     """Phone-recorded miles against the day's run miles, per person and date."""
     hc = D.daily_distance(tables.distance_records(spark, base_dir)).select(
         *K, (F.col("distance") * METERS_TO_MILES).alias("hc_miles"))
-    runs = _runs(spark, base_dir).groupBy(*K).agg(
+    runs = runs_table(spark, base_dir).groupBy(*K).agg(
         F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("run_miles"),
         F.count(F.lit(1)).alias("run_count"),
     )
@@ -204,7 +207,7 @@ def activity_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_run_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates with two or more runs, their combined miles and first and last run."""
-    runs = _runs(spark, base_dir)
+    runs = runs_table(spark, base_dir)
     order = F.struct(F.col("local_start"), F.col("activity_id"))
     return runs.groupBy(*K).agg(
         F.count(F.lit(1)).alias("run_count"),
@@ -219,7 +222,7 @@ def multi_run_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_mileage_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run miles per calendar week (empty weeks included) and the change on the week before."""
-    runs = _runs(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
+    runs = runs_table(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
     weekly = runs.groupBy("subject_id", "week_start").agg(F.sum("distance_miles").alias("miles"))
     bounds = weekly.groupBy("subject_id").agg(F.min("week_start").alias("lo"),
                                               F.max("week_start").alias("hi"))
@@ -280,7 +283,7 @@ CHRONIC_ALPHA = 1 - math.exp(-1 / 42)
 
 def training_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acute (7-day) and chronic (42-day) exponentially weighted daily run miles."""
-    runs = _runs(spark, base_dir)
+    runs = runs_table(spark, base_dir)
     load = runs.groupBy(*K).agg(F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("load"))
     bounds = load.groupBy("subject_id").agg(F.min("local_date").alias("lo"),
                                             F.max("local_date").alias("hi"))
@@ -294,8 +297,6 @@ def training_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the summaries; the tests compare each job with it.
-from paceline.plans import sqlparts as _Q  # noqa: E402
-from paceline.plans.daily import CURRENT_RECORDS_CTE as _CR  # noqa: E402
 
 _RUNS = "WITH " + _Q.RUNS + ", " + _CR
 _OKPACE = ("sum(minutes) FILTER (WHERE miles > 0 AND minutes IS NOT NULL) / "
