@@ -1,10 +1,15 @@
-"""Streaming jobs: exactly-once landing and upserts maintained per micro-batch.
-
-Progress lives in each query's checkpoint (source offsets and commits) below
-the shared checkpoint folder. Upserting sinks write one immutable table
-version per micro-batch, numbered by the batch id, so a batch replayed after a
-failure rewrites the same version from the same predecessor: restarts neither
-lose nor double-count rows.
+"""Streaming jobs: exactly-once landing, change streams and upserts.
+
+Progress lives in each query's checkpoint (source offsets, commits and
+operator state) below the shared checkpoint folder.
+
+* Record ingest appends typed rows through the exactly-once file sink.
+* Revisable aggregates (daily distance, latest weight) keep each record's
+  latest version in the state store and land signed change rows, so a
+  micro-batch costs work proportional to its own size.
+* The activities upsert writes one immutable version of the target table per
+  micro-batch, numbered by the batch id; a batch replayed after a failure
+  rewrites the same version from the same predecessor.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.functions import decode_epoch_ms, nan_to_null, wall_clock_date
 from paceline.functions import GRAMS_TO_POUNDS
@@ -21,6 +27,7 @@ from paceline.plans import sqlparts as Q
 from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
 from paceline.session import work_path
 from paceline.sinks.versioned import VersionedTable
+from paceline.streaming.changes import version_changes
 from paceline.streaming.sources import stream_table
 
 INGEST_COLUMNS = ["uuid", "row_id", "subject_id", "last_modified_time", "start_time", "end_time",
@@ -89,60 +96,42 @@ def stream_activity_upserts(spark: SparkSession, base_dir: str, max_files_per_tr
     return target.read().select(*ACTIVITY_COLUMNS)
 
 
-DISTANCE_STATE = ["uuid", "subject_id", "last_modified_time", "local_date", "distance"]
-
-
 def _prev(target: VersionedTable, epoch_id: int):
     versions = target.versions()
     older = [v for v in versions if v < epoch_id]
     return target.read(older[-1]) if older else None
 
 
+def _land_changes(changes: DataFrame, root: str) -> DataFrame:
+    """Append change rows through the exactly-once file sink; return everything landed so far."""
+    _run(changes.writeStream.format("parquet").option("path", f"{root}/changes")
+         .outputMode("append"), f"{root}/checkpoint")
+    return changes.sparkSession.read.parquet(f"{root}/changes")
+
+
 def stream_daily_distance(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
                           state_path: str | None = None) -> DataFrame:
     """Per-person daily distance totals kept current as records and revisions stream in.
 
-    State is two versioned tables: the current version of every record and
-    the daily totals. A batch recomputes totals only for the (person, date)
-    keys it touches: the dates of the records' previous versions and of their
-    new ones.
+    The record stream becomes a change stream (per uuid, the old version
+    retracted and the new one added when a newer version arrives), landed
+    exactly once; totals are the signed sums of the changes, so a revision
+    that moves a record to another date updates both dates and repeats count
+    once. Work per micro-batch is proportional to the batch, not the history.
     """
     root = _state_root(spark, "daily_distance", base_dir, state_path)
-    records = VersionedTable(spark, f"{root}/records")
-    totals = VersionedTable(spark, f"{root}/totals")
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        incoming = batch.select(
-            "uuid", "subject_id", "last_modified_time",
-            wall_clock_date(F.col("local_date_time_start_time")).alias("local_date"),
-            nan_to_null(F.col("distance")).alias("distance"))
-        before = _prev(records, epoch_id)
-        merged = latest_per_key(
-            incoming if before is None else before.unionByName(incoming), ["uuid"],
-            [F.col("last_modified_time").desc()], DISTANCE_STATE)
-        records.commit(merged, epoch_id)
-        current = records.read(epoch_id)
-        touched_ids = incoming.select("uuid").distinct()
-        keys = incoming.select("subject_id", "local_date")
-        if before is not None:
-            keys = keys.unionByName(before.join(touched_ids, "uuid", "left_semi").select(
-                "subject_id", "local_date"))
-        keys = keys.where(F.col("local_date").isNotNull()).distinct()
-        fresh = current.where(F.col("local_date").isNotNull()).join(
-            keys, ["subject_id", "local_date"], "left_semi").groupBy("subject_id", "local_date").agg(
-            F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance"),
-            F.count(F.lit(1)).alias("record_count"))
-        old_totals = _prev(totals, epoch_id)
-        out = fresh if old_totals is None else old_totals.join(
-            keys, ["subject_id", "local_date"], "left_anti").unionByName(fresh)
-        totals.commit(out, epoch_id)
-
-    _foreach_versioned(stream_table(spark, base_dir, "distance_records", max_files_per_trigger), f"{root}/checkpoint",
-                       apply)
-    return totals.read().select("subject_id", "local_date", "distance", "record_count")
-
-
-WEIGHT_STATE = ["uuid", "subject_id", "last_modified_time", "local_date_time", "weight"]
+    records = stream_table(spark, base_dir, "distance_records", max_files_per_trigger).select(
+        "uuid", "last_modified_time", "subject_id",
+        wall_clock_date(F.col("local_date_time_start_time")).alias("local_date"),
+        nan_to_null(F.col("distance")).alias("distance"))
+    changes = version_changes(records, "uuid", "last_modified_time", [
+        ("subject_id", T.LongType()), ("local_date", T.DateType()), ("distance", T.DoubleType())])
+    landed = _land_changes(changes, root).where(F.col("local_date").isNotNull())
+    totals = landed.groupBy("subject_id", "local_date").agg(
+        F.sum(F.col("sign") * F.coalesce(F.col("distance"), F.lit(0.0))).alias("distance"),
+        F.sum("sign").alias("record_count"))
+    return totals.where(F.col("record_count") > 0).select(
+        "subject_id", "local_date", "distance", F.col("record_count").cast("bigint"))
 
 
 def latest_weight_per_subject(current: DataFrame) -> DataFrame:
@@ -165,31 +154,21 @@ def stream_latest_weight(spark: SparkSession, base_dir: str, max_files_per_trigg
                          state_path: str | None = None) -> DataFrame:
     """Each person's newest weight reading and that day's mean, kept current from a stream.
 
-    A batch re-derives the result only for the people it touches, from their
-    current record versions.
+    As for daily distance, record versions become signed change rows landed
+    exactly once; the current readings are the (uuid, version) rows whose
+    signs sum to one, and a late reading only replaces the latest if newer.
     """
     root = _state_root(spark, "latest_weight", base_dir, state_path)
-    records = VersionedTable(spark, f"{root}/records")
-    latest = VersionedTable(spark, f"{root}/latest")
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        incoming = batch.select("uuid", "subject_id", "last_modified_time", "local_date_time",
-                                nan_to_null(F.col("weight")).alias("weight"))
-        before = _prev(records, epoch_id)
-        merged = latest_per_key(
-            incoming if before is None else before.unionByName(incoming), ["uuid"],
-            [F.col("last_modified_time").desc()], WEIGHT_STATE)
-        records.commit(merged, epoch_id)
-        people = incoming.select("subject_id").distinct()
-        fresh = latest_weight_per_subject(
-            records.read(epoch_id).join(people, "subject_id", "left_semi"))
-        old = _prev(latest, epoch_id)
-        out = fresh if old is None else old.join(people, "subject_id", "left_anti").unionByName(fresh)
-        latest.commit(out, epoch_id)
-
-    _foreach_versioned(stream_table(spark, base_dir, "weight_records", max_files_per_trigger), f"{root}/checkpoint", apply)
-    return latest.read().select("subject_id", "latest_local_time", "latest_weight",
-                                "latest_day_mean", "latest_weight_lbs")
+    records = stream_table(spark, base_dir, "weight_records", max_files_per_trigger).select(
+        "uuid", "last_modified_time", "subject_id", "local_date_time",
+        nan_to_null(F.col("weight")).alias("weight"))
+    changes = version_changes(records, "uuid", "last_modified_time", [
+        ("subject_id", T.LongType()), ("local_date_time", T.LongType()),
+        ("weight", T.DoubleType())])
+    landed = _land_changes(changes, root)
+    current = landed.groupBy("uuid", "subject_id", "local_date_time", "weight").agg(
+        F.sum("sign").alias("n")).where(F.col("n") > 0)
+    return latest_weight_per_subject(current)
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream over all input rows.

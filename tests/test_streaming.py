@@ -10,11 +10,11 @@ from paceline.streaming.jobs import (
 )
 from tests.helpers import check_against_sql, data_dir, duck
 
-def split_table(src_dir, name, out_dir, parts, upto=None):
-    """Copy one table as ``parts`` files sorted by modification time (later versions later)."""
+def split_table(src_dir, name, out_dir, parts, upto=None, newest_first=False):
+    """Copy one table as ``parts`` files ordered by version (later versions later, or first)."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     order = "fetched_at" if name == "activities" else "last_modified_time"
-    table = table.sort_by(order)
+    table = table.sort_by([(order, "descending" if newest_first else "ascending")])
     folder = os.path.join(out_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     step = (table.num_rows + parts - 1) // parts
@@ -38,20 +38,21 @@ def test_stream_jobs_on_single_file(spark, scratch_dir, scale):
                       STREAM_LATEST_WEIGHT_SQL, ["subject_id"])
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("job,table,sql,key", [
     ("stream_daily_distance", "distance_records", STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"]),
     ("stream_ingest_distance_records", "distance_records", STREAM_INGEST_DISTANCE_RECORDS_SQL, None),
     ("stream_activity_upserts", "activities", UPSERT_ACTIVITIES_SQL, ["activity_id"]),
     ("stream_latest_weight", "weight_records", STREAM_LATEST_WEIGHT_SQL, ["subject_id"]),
 ])
-def test_stream_restart_in_batches(spark, scratch_dir, job, table, sql, key):
+def test_stream_restart_in_batches(spark, scratch_dir, job, table, sql, key, newest_first):
     src = data_dir("odd")
     staged = os.path.join(scratch_dir, "in")
     state = os.path.join(scratch_dir, "state")
     fn = getattr(J, job)
-    split_table(src, table, staged, parts=4, upto=2)
+    split_table(src, table, staged, parts=4, upto=2, newest_first=newest_first)
     fn(spark, staged, max_files_per_trigger=1, state_path=state).count()
-    split_table(src, table, staged, parts=4)
+    split_table(src, table, staged, parts=4, newest_first=newest_first)
     got = fn(spark, staged, max_files_per_trigger=1, state_path=state)
     check_against_sql(got, staged, sql, key)
     again = fn(spark, staged, max_files_per_trigger=1, state_path=state)
