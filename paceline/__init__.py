@@ -10,3 +10,12 @@ The package is organised as
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (archive decoding, smoothing, change
+# streams) are shipped by value, so executors need not have this package
+# installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -175,6 +175,8 @@ def decode_archive_table(archives: DataFrame, table: str) -> DataFrame:
 
 def _status_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
+        if pdf.empty:
+            continue
         yield pd.DataFrame({
             "archive_path": pdf["archive_path"],
             "subject_id": pdf["subject_id"],
@@ -215,7 +217,8 @@ def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             finally:
                 con.close()
-        yield pd.DataFrame.from_records(out, columns=[f.name for f in COUNT_SCHEMA.fields])
+        if out:
+            yield pd.DataFrame.from_records(out, columns=[f.name for f in COUNT_SCHEMA.fields])
 
 
 def table_row_counts(archives: DataFrame) -> DataFrame:
