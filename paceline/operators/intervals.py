@@ -5,8 +5,8 @@ None of these gives one person's raw intervals to a single task:
 * overlap joins replicate each interval into the fixed-width time buckets it
   touches and equi-join on (person, bucket); a pair is kept only in the bucket
   holding the start of its overlap, so it is emitted exactly once;
-* session merging first merges within (person, day) partitions, then merges
-  the resulting islands, which are far fewer, per person;
+* session merging works in (person, day) partitions and carries running
+  maxima and session counts between days through per-person day summaries;
 * proration explodes an interval into the days it covers and aggregates with
   partial aggregation.
 """
@@ -59,37 +59,40 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: list[str], width: int
             .drop("_l_bucket", "_r_bucket", *[f"_r_{k}" for k in keys]))
 
 
-def merge_touching(df: DataFrame, start: str, end: str, partition: list[str],
-                   group_out: str) -> DataFrame:
-    """Number the islands of intervals that overlap or touch, within ``partition``."""
-    w = Window.partitionBy(*partition).orderBy(F.col(start), F.col(end))
-    prev_end = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
-    return df.withColumn("_new", starts).withColumn(
-        group_out, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).drop("_new")
-
-
 def sessions(intervals: DataFrame, start: str = "start", end: str = "end",
              key: str = "subject_id") -> DataFrame:
     """Merge each key's overlapping or touching ``[start, end]`` intervals into sessions.
 
+    An interval opens a new session iff its start lies beyond the greatest
+    end of every interval sorted before it. That greatest end is the larger
+    of the running maximum within the interval's (key, day) partition and the
+    maximum carried from the key's earlier days; session numbers are the
+    day's running count of openings plus the openings of earlier days. Only
+    day summaries (bounded by the calendar) are windowed per key, so a key
+    holding a large share of all intervals is still spread over its days.
+
     Input payload columns ``value`` (summed) and ``origin`` (counted
-    distinct). Output: key, session_start, session_end (ms), record_count,
+    distinct). Output: key, session_start, session_end, record_count,
     total_value, origins (distinct array).
     """
-    stage = intervals.withColumn("_day", _bucket(F.col(start), DAY_MS))
-    stage = merge_touching(stage, start, end, [key, "_day"], "_island")
-    islands = stage.groupBy(key, "_day", "_island").agg(
-        F.min(start).alias("s"), F.max(end).alias("e"),
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("v"),
-        F.collect_set("origin").alias("o"),
-    )
-    merged = merge_touching(islands, "s", "e", [key], "_session")
-    return merged.groupBy(key, "_session").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"),
-        F.sum("n").alias("record_count"), F.sum("v").alias("total_value"),
-        F.array_distinct(F.flatten(F.collect_list("o"))).alias("origins"),
+    before = Window.unboundedPreceding
+    iv = intervals.withColumn("_day", _bucket(F.col(start), DAY_MS))
+    in_day = Window.partitionBy(key, "_day").orderBy(F.col(start), F.col(end))
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(before, -1)
+    iv = iv.withColumn("_prev_end", F.max(end).over(in_day.rowsBetween(before, -1)))
+    carry = iv.groupBy(key, "_day").agg(F.max(end).alias("_day_end")).withColumn(
+        "_carry", F.max("_day_end").over(earlier_days)).select(key, "_day", "_carry")
+    reach = F.greatest(F.col("_prev_end"), F.col("_carry"))
+    iv = iv.join(carry, [key, "_day"]).withColumn(
+        "_opens", F.when(reach.isNull() | (F.col(start) > reach), 1).otherwise(0))
+    iv = iv.withColumn("_local", F.sum("_opens").over(in_day.rowsBetween(before, 0)))
+    offsets = iv.groupBy(key, "_day").agg(F.sum("_opens").alias("_n")).withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0))).select(key, "_day", "_offset")
+    iv = iv.join(offsets, [key, "_day"])
+    return iv.groupBy(key, (F.col("_offset") + F.col("_local")).alias("_session")).agg(
+        F.min(start).alias("session_start"), F.max(end).alias("session_end"),
+        F.count(F.lit(1)).alias("record_count"), F.sum("value").alias("total_value"),
+        F.collect_set("origin").alias("origins"),
     ).drop("_session")
 
 

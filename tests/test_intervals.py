@@ -43,3 +43,44 @@ def test_sessions_merge_across_days(spark):
                   len(r.origins)) for r in I.sessions(df).collect())
     assert got == [(1, day - 10, 2 * day + 1, 4, 6.0, 2), (1, 5 * day, 5 * day + 1, 1, 4.0, 1),
                    (2, 0, 1, 1, 1.0, 1)]
+
+
+def _brute_sessions(rows):
+    out = {}
+    for key in sorted({r[0] for r in rows}):
+        ivs = sorted((s, e, v, o) for k, s, e, v, o in rows if k == key)
+        cur = None
+        for s, e, v, o in ivs:
+            if cur is None or s > cur[1]:
+                if cur:
+                    out.setdefault(key, []).append(cur)
+                cur = [s, e, 1, v or 0.0, {o}]
+            else:
+                cur[1] = max(cur[1], e)
+                cur[2] += 1
+                cur[3] += v or 0.0
+                cur[4].add(o)
+        out.setdefault(key, []).append(cur)
+    return sorted((k, c[0], c[1], c[2], c[3], len(c[4])) for k, cs in out.items() for c in cs)
+
+
+def test_sessions_match_brute_force_on_random_intervals(spark):
+    import random
+    rng = random.Random(11)
+    day = I.DAY_MS
+    rows = []
+    for key in (1, 2, 3):
+        for _ in range(300):
+            s = rng.randrange(0, 20 * day, 1000 * 60 * 7)
+            length = rng.choice([60_000, 3_600_000, day // 2, 3 * day]) if rng.random() < 0.1 else \
+                rng.randrange(1, 3_600_000)
+            rows.append((key, s, s + length, rng.choice([None, 1.0, 2.5]), rng.choice("pqr")))
+    rows.append((4, day - 5, day, 1.0, "p"))
+    rows.append((4, day, day + 5, 1.0, "q"))
+    rows.append((4, 0, 5 * day, 1.0, "p"))
+    rows.append((4, 4 * day + 1, 6 * day, 1.0, "p"))
+    rows.append((4, 6 * day + 1, 6 * day + 2, 1.0, "p"))
+    df = spark.createDataFrame(rows, "subject_id long, start long, end long, value double, origin string")
+    got = sorted((r.subject_id, r.session_start, r.session_end, r.record_count, r.total_value or 0.0,
+                  len(r.origins)) for r in I.sessions(df).collect())
+    assert got == _brute_sessions(rows)
