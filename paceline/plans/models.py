@@ -93,24 +93,32 @@ def race_time_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     Columns: subject_id, last_run_date, runs_considered, basis_activity_id,
     basis_distance_miles, basis_minutes, forecast_minutes (best projection),
     median_forecast_minutes (median projection of the considered runs).
+
+    Runs are first reduced to one row per person and date (their best
+    projection and the list of that day's projections), so the per-person
+    window that finds the last run date only sees daily rows.
     """
     runs = A.current_runs(tables.activities(spark, base_dir))
-    last = Window.partitionBy("subject_id")
-    recent = runs.withColumn("last_run_date", F.max("local_date").over(last)).where(
-        (F.col("distance") >= MIN_EFFORT_M) & (F.col("moving_time") > 0)
-        & (F.col("local_date") > F.date_sub(F.col("last_run_date"), RECENT_DAYS)))
-    projected = recent.withColumn(
-        "projection",
-        F.col("moving_time") / 60.0 * F.pow(F.lit(MARATHON_M) / F.col("distance"), RIEGEL_EXPONENT))
-    best = F.struct(F.col("projection"), F.col("activity_id"))
-    return projected.groupBy("subject_id", "last_run_date").agg(
-        F.count(F.lit(1)).alias("runs_considered"),
-        F.min(best).alias("b"),
-        F.percentile_approx("projection", 0.5, 10_000).alias("median_forecast_minutes"),
-        F.min_by("distance_miles", "projection").alias("basis_distance_miles"),
-        F.min_by("moving_time_minutes", "projection").alias("basis_minutes"),
-    ).select(
+    qualifies = (F.col("distance") >= MIN_EFFORT_M) & (F.col("moving_time") > 0)
+    projection = F.col("moving_time") / 60.0 * F.pow(F.lit(MARATHON_M) / F.col("distance"),
+                                                     RIEGEL_EXPONENT)
+    runs = runs.withColumn("projection", F.when(qualifies, projection))
+    best = F.struct("projection", "activity_id", "distance_miles", "moving_time_minutes")
+    daily = runs.groupBy("subject_id", "local_date").agg(
+        F.count("projection").alias("n"),
+        F.min(F.when(qualifies, best)).alias("best"),
+        F.collect_list("projection").alias("projections"),
+    ).withColumn("last_run_date", F.max("local_date").over(Window.partitionBy("subject_id")))
+    recent = daily.where(
+        (F.col("n") > 0) & (F.col("local_date") > F.date_sub(F.col("last_run_date"), RECENT_DAYS)))
+    per_person = recent.groupBy("subject_id", "last_run_date").agg(
+        F.sum("n").alias("runs_considered"), F.min("best").alias("b"))
+    medians = recent.select("subject_id", F.explode("projections").alias("p")).groupBy(
+        "subject_id").agg(F.percentile_approx("p", 0.5, 10_000).alias("median_forecast_minutes"))
+    return per_person.join(medians, "subject_id").select(
         "subject_id", "last_run_date", "runs_considered",
-        F.col("b.activity_id").alias("basis_activity_id"), "basis_distance_miles", "basis_minutes",
+        F.col("b.activity_id").alias("basis_activity_id"),
+        F.col("b.distance_miles").alias("basis_distance_miles"),
+        F.col("b.moving_time_minutes").alias("basis_minutes"),
         F.col("b.projection").alias("forecast_minutes"), "median_forecast_minutes",
     )
