@@ -97,6 +97,26 @@ def _step_done(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path}/_SUCCESS")
 
 
+def _land_archives_once(spark: SparkSession, archives: DataFrame, latest: DataFrame, path: str,
+                        batch: str, table: str) -> DataFrame:
+    """Decode ``table`` of the newest usable archives not landed by an earlier run.
+
+    Landed rows accumulate under ``<path>/batch=<run>``; a run's batch counts
+    once complete, so a restart neither repeats nor loses an archive. Returns
+    the landed rows of the archives in ``latest`` only, since a person's
+    records come from their newest usable export.
+    """
+    target = f"{path}/batch={batch}"
+    schema = S.decoded_schema(table)
+    if not _step_done(spark, target):
+        todo = archives.join(latest, "archive_path", "left_semi")
+        if _exists(spark, path):
+            done = spark.read.schema(schema).parquet(path).select("archive_path").distinct()
+            todo = todo.join(done, "archive_path", "left_anti")
+        S.decode_archive_table(todo, table).write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(path).join(latest, "archive_path", "left_semi")
+
+
 def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None,
                   since: str = DEFAULT_SINCE, limit: int = 100,
                   state_path: str | None = None) -> DataFrame:
@@ -107,7 +127,8 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     finished steps and a rerun reproduces the same output:
 
     1. health-check archives; unusable ones land in a quarantine list;
-    2. decode weight and distance records of each person's newest usable archive, once;
+    2. decode weight and distance records of each person's newest usable
+       archive; an archive landed by an earlier run is not decoded again;
     3. upsert the activity fetches into the current activities table;
     4. build the log from table and archive records and publish it per person.
     """
@@ -126,14 +147,11 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     if not _step_done(spark, f"{run}/quarantine"):
         report.where(F.col("status") != S.OK).write.mode("overwrite").parquet(f"{run}/quarantine")
 
-    usable = archives.join(report.where("is_latest").select("archive_path"), "archive_path",
-                           "left_semi")
+    latest = report.where("is_latest").select("archive_path")
     landed = {}
     for table in ("weight_record_table", "distance_record_table"):
-        path = f"{run}/landed/{table}"
-        if not _step_done(spark, path):
-            S.decode_archive_table(usable, table).write.mode("overwrite").parquet(path)
-        landed[table] = spark.read.parquet(path)
+        landed[table] = _land_archives_once(spark, archives, latest, f"{root}/landed/{table}",
+                                            as_of_key, table)
 
     acts_path = f"{run}/current_activities"
     if not _step_done(spark, acts_path):

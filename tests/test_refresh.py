@@ -69,3 +69,7 @@ def test_daily_refresh_resumes_and_is_idempotent(spark, scratch_dir):
     again = R.daily_refresh(spark, base, AS_OF, state_path=state).toPandas()
     assert_same_rows(again, got, key=["subject_id", "local_date", "activity_id"])
     assert os.path.exists(f"{state}/runs/{AS_OF}/quarantine/_SUCCESS")
+    later = R.daily_refresh(spark, base, "2025-07-01", state_path=state).toPandas()
+    assert_same_rows(later, got, key=["subject_id", "local_date", "activity_id"])
+    second_batch = spark.read.parquet(f"{state}/landed/weight_record_table/batch=2025-07-01")
+    assert second_batch.count() == 0
