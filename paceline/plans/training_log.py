@@ -214,3 +214,31 @@ SELECT coalesce(lg.subject_id, nn.subject_id) AS subject_id,
        moving_time_minutes, minutes_per_mile, note, effort, shoe
 FROM lg FULL OUTER JOIN nn ON lg.subject_id = nn.subject_id AND lg.local_date = nn.local_date
 """
+
+
+def shoe_mileage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and shoe: runs and miles on dates whose current note names that shoe.
+
+    A run counts toward the shoe noted for its local date (the latest edit of
+    that date's note); runs on dates without a noted shoe count toward none.
+    """
+    runs = A.current_runs(tables.activities(spark, base_dir)).select(
+        "subject_id", "local_date", "distance_miles")
+    shoes = current_notes(tables.log_notes(spark, base_dir)).where(
+        F.col("shoe").isNotNull()).select("subject_id", "local_date", "shoe")
+    return runs.join(shoes, ["subject_id", "local_date"]).groupBy("subject_id", "shoe").agg(
+        F.count(F.lit(1)).alias("run_count"),
+        F.sum("distance_miles").alias("total_miles"),
+        F.min("local_date").alias("first_run_date"),
+        F.max("local_date").alias("last_run_date"),
+    )
+
+
+SHOE_MILEAGE_SQL = "WITH " + Q.RUNS + f""",
+n AS ({LATEST_NOTES_SQL})
+SELECT r.subject_id, n.shoe, count(*) AS run_count, sum(r.miles) AS total_miles,
+       min(r.local_date) AS first_run_date, max(r.local_date) AS last_run_date
+FROM runs r JOIN n ON r.subject_id = n.subject_id AND r.local_date = n.local_date
+WHERE n.shoe IS NOT NULL
+GROUP BY r.subject_id, n.shoe
+"""

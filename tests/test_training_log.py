@@ -113,3 +113,10 @@ def test_publish_training_log_parquet_replaces_partitions(spark, scratch_dir):
     again = training_log.publish_training_log_parquet(spark, base, AS_OF, output_path=out)
     assert again.count() == rows
     assert sorted(os.listdir(out)) == sorted(set(os.listdir(out)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shoe_mileage(spark, scale):
+    base = data_dir(scale)
+    check_against_sql(training_log.shoe_mileage(spark, base), base, training_log.SHOE_MILEAGE_SQL,
+                      ["subject_id", "shoe"])
