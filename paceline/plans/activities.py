@@ -11,7 +11,7 @@ from paceline.functions import parse_utc_instant
 from paceline.operators import activities as A
 from paceline.operators.versions import merge_latest
 from paceline.plans import sqlparts as Q
-from paceline.session import work_path
+from paceline.session import dataset_path
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import tables
 
@@ -72,7 +72,7 @@ def upsert_activity_batch(target: VersionedTable, batch: DataFrame,
 
 def upsert_activities(spark: SparkSession, base_dir: str, target_path: str | None = None) -> DataFrame:
     """Merge the fetched activities into the current activities table and return it."""
-    path = target_path or work_path(spark, "tables", "current_activities")
+    path = target_path or dataset_path(spark, base_dir, "tables", "current_activities")
     return upsert_activity_batch(VersionedTable(spark, path), tables.activities(spark, base_dir))
 
 

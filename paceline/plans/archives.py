@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paceline.functions import decode_epoch_ms
 from paceline.operators import daily as D
 from paceline.operators.versions import latest_per_key
-from paceline.session import work_path
+from paceline.session import dataset_path
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
 from paceline.sources import tables
@@ -60,7 +60,7 @@ def health_check(archives: DataFrame) -> DataFrame:
 def archive_health_check(spark: SparkSession, base_dir: str,
                          output_path: str | None = None) -> DataFrame:
     """Classify every uploaded archive, write the report and the quarantine list of unusable ones."""
-    out = output_path or work_path(spark, "archives", "health")
+    out = output_path or dataset_path(spark, base_dir, "archives", "health")
     health_check(tables.export_archives(spark, base_dir)).write.mode("overwrite").parquet(
         f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
@@ -88,7 +88,7 @@ def ingest_table(spark: SparkSession, base_dir: str, table: str,
     The decoded table is written once and read back, so later stages never
     reopen the archives.
     """
-    out = output_path or work_path(spark, "archives", "ingest", table)
+    out = output_path or dataset_path(spark, base_dir, "archives", "ingest", table)
     archives = tables.export_archives(spark, base_dir)
     decoded_records(archives, table).select(*INGEST_COLUMNS[table]).write.mode(
         "overwrite").parquet(f"{out}/records")
@@ -152,7 +152,8 @@ def merge_archive_weight_records(spark: SparkSession, base_dir: str,
                                  target_path: str | None = None) -> DataFrame:
     """Upsert weight records of all readable exports into the current weight record table."""
     table = "weight_record_table"
-    target = VersionedTable(spark, target_path or work_path(spark, "tables", "archive_weight"))
+    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
+                                                                    "archive_weight"))
     return upsert_records(target, merged_archive_records(
         tables.export_archives(spark, base_dir), table), table)
 
@@ -161,7 +162,8 @@ def merge_archive_distance_records(spark: SparkSession, base_dir: str,
                                    target_path: str | None = None) -> DataFrame:
     """Upsert distance records of all readable exports into the current distance record table."""
     table = "distance_record_table"
-    target = VersionedTable(spark, target_path or work_path(spark, "tables", "archive_distance"))
+    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
+                                                                    "archive_distance"))
     return upsert_records(target, merged_archive_records(
         tables.export_archives(spark, base_dir), table), table)
 

@@ -17,7 +17,7 @@ from paceline.plans.activities import ACTIVITY_COLUMNS, upsert_activity_batch
 from paceline.plans.daily import DAILY_STATS_COLUMNS
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
-from paceline.session import fresh_work_path, work_path
+from paceline.session import dataset_path, fresh_work_path
 from paceline.sinks.snapshots import read_partitioned, refuse_input_overlap, write_partitioned
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
@@ -49,7 +49,7 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
     current table through a staging copy, so only the range changes and
     months outside it are never touched.
     """
-    out = output_path or work_path(spark, "tables", "daily_stats_by_month")
+    out = output_path or dataset_path(spark, base_dir, "tables", "daily_stats_by_month")
     refuse_input_overlap(out, [tables.table_path(base_dir, n)
                                for n in ("weight_records", "distance_records")])
     lo, hi = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
@@ -89,7 +89,8 @@ def current_health_records(spark: SparkSession, base_dir: str,
     batch = current_health_record_rows(
         tables.weight_records(spark, base_dir), tables.distance_records(spark, base_dir),
         tables.steps_records(spark, base_dir))
-    target = VersionedTable(spark, target_path or work_path(spark, "tables", "current_health_records"))
+    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
+                                                                    "current_health_records"))
     return upsert_current_records(target, batch)
 
 
@@ -133,7 +134,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     4. build the log from table and archive records and publish it per person.
     """
     as_of_key = str(as_of) if as_of is not None else dt.date.today().isoformat()
-    root = state_path or work_path(spark, "refresh")
+    root = state_path or dataset_path(spark, base_dir, "refresh")
     run = f"{root}/runs/{as_of_key}"
     refuse_input_overlap(root, [tables.table_path(base_dir, n) for n in
                                 ("export_archives", "weight_records", "distance_records",

@@ -14,7 +14,7 @@ from paceline.operators.logs import LOG_COLUMNS, merge_sources
 from paceline.operators.windows import last_n_rows
 from paceline.plans import sqlparts as Q
 from paceline.plans.daily import DAILY_STATS_SQL
-from paceline.session import work_path
+from paceline.session import dataset_path
 from paceline.sinks.snapshots import (
     export_rows, read_partitioned, refuse_input_overlap, write_partitioned,
 )
@@ -92,7 +92,7 @@ def publish_training_log(spark: SparkSession, base_dir: str, as_of: str | dt.dat
     date then activity; missing values are empty cells; numbers are not
     rounded. Writing over one of the inputs is refused.
     """
-    out = output_path or work_path(spark, "published", "training_log_csv")
+    out = output_path or dataset_path(spark, base_dir, "published", "training_log_csv")
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities"]))
     publish_csv(training_log(spark, base_dir, as_of, since, limit), out)
@@ -104,7 +104,7 @@ def publish_training_log_parquet(spark: SparkSession, base_dir: str,
                                  as_of: str | dt.date | None = None, since: str = DEFAULT_SINCE,
                                  limit: int = 100, output_path: str | None = None) -> DataFrame:
     """Publish the training log as one Parquet table partitioned by person; return the written rows."""
-    out = output_path or work_path(spark, "published", "training_log_parquet")
+    out = output_path or dataset_path(spark, base_dir, "published", "training_log_parquet")
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities"]))
     log = training_log(spark, base_dir, as_of, since, limit)
@@ -149,7 +149,7 @@ def merge_log_with_notes(spark: SparkSession, base_dir: str, as_of: str | dt.dat
         F.col("local_date") >= F.lit(since).cast("date")
     ).select("subject_id", "local_date", *NOTE_COLUMNS)
     merged = log.join(notes, ["subject_id", "local_date"], "full").select(*LOG_COLUMNS, *NOTE_COLUMNS)
-    out = output_path or work_path(spark, "published", "training_log_with_notes")
+    out = output_path or dataset_path(spark, base_dir, "published", "training_log_with_notes")
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities", "log_notes"]))
     write_partitioned(merged, out, "subject_id", "parquet", ["local_date", "activity_id"])

@@ -8,6 +8,7 @@ executor never takes job state with it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -56,6 +57,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "paceline", *parts])
 
 
+# Version of the folder layout below the checkpoint folder; bumped whenever a
+# job's state format changes so old state is never resumed by new code.
+STATE_LAYOUT = "v2"
+
+
+def dataset_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A stable path for state derived from one input dataset.
+
+    Tables merged, published or streamed from ``base_dir`` live below a key
+    of that input location, so runs over different inputs never share state
+    while reruns over the same input resume it.
+    """
+    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    return work_path(spark, STATE_LAYOUT, key, *parts)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder that no earlier run has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)

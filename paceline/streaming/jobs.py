@@ -14,18 +14,17 @@ operator state) below the shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline import schemas
 from paceline.functions import decode_epoch_ms, nan_to_null, wall_clock_date
 from paceline.functions import GRAMS_TO_POUNDS
 from paceline.operators.versions import latest_per_key, merge_latest
 from paceline.plans import sqlparts as Q
 from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
-from paceline.session import work_path
+from paceline.session import dataset_path
 from paceline.sinks.versioned import VersionedTable
 from paceline.streaming.changes import version_changes
 from paceline.streaming.sources import stream_table
@@ -36,10 +35,7 @@ INGEST_COLUMNS = ["uuid", "row_id", "subject_id", "last_modified_time", "start_t
 
 
 def _state_root(spark: SparkSession, name: str, base_dir: str, root: str | None) -> str:
-    if root:
-        return root
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return root or dataset_path(spark, base_dir, "streams", name)
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -70,7 +66,7 @@ def stream_ingest_distance_records(spark: SparkSession, base_dir: str, max_files
     rows = decode_distance_rows(stream_table(spark, base_dir, "distance_records", max_files_per_trigger))
     _run(rows.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append"),
          f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select(*INGEST_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(f"{root}/table").select(*INGEST_COLUMNS)
 
 
 def _foreach_versioned(stream: DataFrame, checkpoint: str, apply_batch) -> None:
@@ -92,8 +88,12 @@ def stream_activity_upserts(spark: SparkSession, base_dir: str, max_files_per_tr
                               [F.col("fetched_at").desc()])
         target.commit(merged, epoch_id)
 
-    _foreach_versioned(stream_table(spark, base_dir, "activities", max_files_per_trigger), f"{root}/checkpoint", apply)
-    return target.read().select(*ACTIVITY_COLUMNS)
+    _foreach_versioned(stream_table(spark, base_dir, "activities", max_files_per_trigger),
+                       f"{root}/checkpoint", apply)
+    table = target.read()
+    if table is None:
+        return spark.createDataFrame([], schemas.ACTIVITIES)
+    return table.select(*ACTIVITY_COLUMNS)
 
 
 def _prev(target: VersionedTable, epoch_id: int):
@@ -106,7 +106,7 @@ def _land_changes(changes: DataFrame, root: str) -> DataFrame:
     """Append change rows through the exactly-once file sink; return everything landed so far."""
     _run(changes.writeStream.format("parquet").option("path", f"{root}/changes")
          .outputMode("append"), f"{root}/checkpoint")
-    return changes.sparkSession.read.parquet(f"{root}/changes")
+    return changes.sparkSession.read.schema(changes.schema).parquet(f"{root}/changes")
 
 
 def stream_daily_distance(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
