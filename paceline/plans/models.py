@@ -44,7 +44,7 @@ def activity_features(activities: DataFrame) -> DataFrame:
 def type_pipeline(seed: int = 7) -> Pipeline:
     imputed = [f"{c}_f" for c in FEATURES]
     return Pipeline(stages=[
-        StringIndexer(inputCol="type", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="type", outputCol="label", handleInvalid="keep"),
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed + ["has_hr"], outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=NUM_TREES,

@@ -38,3 +38,15 @@ def test_race_forecast_matches_brute_force(spark):
     for s, (n, best) in expected.items():
         assert got.loc[s, "runs_considered"] == n
         assert np.isclose(got.loc[s, "forecast_minutes"], best, rtol=1e-9)
+
+
+def test_classifier_keeps_activities_of_unseen_types(spark, scratch_dir):
+    import os
+    from pyspark.sql import functions as F
+    from paceline.plans.models import activity_features, type_pipeline
+    base = data_dir("odd")
+    data = activity_features(spark.read.parquet(os.path.join(base, "activities.parquet")))
+    train = data.where(~F.col("is_holdout") & (F.col("type") != "Yoga"))
+    model = type_pipeline().fit(train)
+    scored = model.transform(data)
+    assert scored.count() == data.count()
