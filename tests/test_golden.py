@@ -155,3 +155,21 @@ def test_results_independent_of_partitioning_and_order(spark):
     a = a.sort_values(key).reset_index(drop=True)
     b = b.sort_values(key).reset_index(drop=True)
     assert a.equals(b) or (a.fillna(-1).round(9).equals(b.fillna(-1).round(9)))
+
+
+def test_other_people_never_change_a_persons_log(spark):
+    from paceline.plans import training_log as T
+    base = data_dir("odd")
+    full = T.training_log(spark, base, "2025-06-30").toPandas()
+    people = sorted(full.subject_id.unique())[:3]
+    for person in people:
+        def only(name):
+            return spark.read.parquet(os.path.join(base, f"{name}.parquet")).where(
+                F.col("subject_id") == int(person))
+        alone = T.build_training_log(only("weight_records"), only("distance_records"),
+                                     only("activities"), "2025-06-30").toPandas()
+        key = ["local_date", "activity_id"]
+        mine = full[full.subject_id == person].sort_values(key).reset_index(drop=True)
+        alone = alone.sort_values(key).reset_index(drop=True)
+        assert len(mine) == len(alone) > 0
+        assert mine.fillna(-1).round(9).equals(alone.fillna(-1).round(9))
