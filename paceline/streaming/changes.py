@@ -1,58 +1,65 @@
-"""Turn a stream of record versions into a stream of changes.
-
-State per record id (in Spark's state store, checkpointed with the query)
-is the record's latest version. When a strictly newer version arrives the
-operator emits two change rows: the old version with ``sign = -1`` and the
-new one with ``sign = +1``; copies and older versions emit nothing. Summing
-``sign``-weighted values of all change rows gives the totals over current
-versions, so downstream consumers can be append-only and exactly-once while
-records are revised arbitrarily late.
+"""Turn a stream of record versions into a stream of signed changes.
+
+A streaming aggregation in update mode keeps, per record id, the versions
+seen so far together with the time of the micro-batch that brought each one
+(``current_timestamp()`` is fixed per micro-batch and recorded in the offset
+log, so a replayed batch sees the same value). For every record a batch
+touches, the latest version before the batch and the latest version after it
+are compared; when the version advanced, the batch emits the old version with
+``sign = -1`` and the new one with ``sign = +1``. Copies and stale versions
+emit nothing.
+
+Change rows of micro-batch ``n`` are written to ``changes/epoch=<n>``,
+replacing that folder when a batch is replayed, so summing ``sign``-weighted
+values over all change rows gives totals over current versions exactly once.
+Everything runs in the JVM, and a batch costs work in proportion to its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def _plain(value):
-    """A plain Python value for the state store (NULL for NaN/NA, no numpy scalars)."""
-    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def version_changes(stream: DataFrame, key: str, version: str,
-                    payload: list[tuple[str, T.DataType]]) -> DataFrame:
-    """Change rows ``key, sign, <payload>`` for every record whose version advances."""
-    names = [n for n, _ in payload]
-    state_schema = T.StructType([T.StructField(version, T.LongType())]
-                                + [T.StructField(n, t) for n, t in payload])
-    out_schema = T.StructType([T.StructField(key, stream.schema[key].dataType),
-                               T.StructField("sign", T.IntegerType())]
-                              + [T.StructField(n, t) for n, t in payload])
-    cols = [key, "sign", *names]
-
-    def step(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = None
-        for pdf in batches:
-            top = pdf.loc[pdf[version].idxmax()]
-            if newest is None or top[version] > newest[version]:
-                newest = top
-        old = state.get if state.exists else None
-        if newest is None or (old is not None and old[0] >= newest[version]):
-            return
-        rows = []
-        if old is not None:
-            rows.append((keys[0], -1, *old[1:]))
-        values = tuple(_plain(newest[n]) for n in names)
-        rows.append((keys[0], 1, *values))
-        state.update((int(newest[version]), *values))
-        yield pd.DataFrame.from_records(rows, columns=cols)
-
-    return stream.select(key, version, *names).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def _payload(v: Column, names: list[str]) -> list[Column]:
+    return [v[n].alias(n) for n in names]
+
+
+def changes_of_batch(touched: DataFrame, key: str, version: str, names: list[str]) -> DataFrame:
+    """Signed change rows for one micro-batch of ``key, _versions`` state rows."""
+    now = F.array_max(F.col("_versions._arrival"))
+    x = touched.select(key, now.alias("_now"), F.explode("_versions").alias("v"))
+    earlier = F.col("v._arrival") < F.col("_now")
+    per_key = x.groupBy(key).agg(
+        F.max_by("v", F.col("v")[version]).alias("new"),
+        F.max_by(F.when(earlier, F.col("v")), F.when(earlier, F.col("v")[version])).alias("old"),
+    )
+    moved = per_key.where(F.col("old").isNull() | (F.col("old")[version] < F.col("new")[version]))
+    retract = moved.where(F.col("old").isNotNull()).select(
+        key, F.lit(-1).alias("sign"), *_payload(F.col("old"), names))
+    add = moved.select(key, F.lit(1).alias("sign"), *_payload(F.col("new"), names))
+    return retract.unionByName(add)
+
+
+def change_schema(stream: DataFrame, key: str, names: list[str]) -> T.StructType:
+    fields = {f.name: f for f in stream.schema.fields}
+    return T.StructType([fields[key], T.StructField("sign", T.IntegerType())]
+                        + [fields[n] for n in names])
+
+
+def land_version_changes(stream: DataFrame, key: str, version: str, names: list[str],
+                         root: str, run) -> DataFrame:
+    """Run the stream and return every change row landed under ``root`` so far."""
+    state = stream.select(key, version, *names).withColumn("_arrival", F.current_timestamp())
+    state = state.groupBy(key).agg(
+        F.collect_list(F.struct(version, "_arrival", *names)).alias("_versions"))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        changes_of_batch(batch, key, version, names).write.mode("overwrite").parquet(
+            f"{root}/changes/epoch={epoch_id}")
+
+    run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
+    schema = change_schema(stream, key, names)
+    spark = stream.sparkSession
+    return spark.read.schema(schema).parquet(f"{root}/changes")

@@ -5,8 +5,9 @@ operator state) below the shared checkpoint folder.
 
 * Record ingest appends typed rows through the exactly-once file sink.
 * Revisable aggregates (daily distance, latest weight) keep each record's
-  latest version in the state store and land signed change rows, so a
-  micro-batch costs work proportional to its own size.
+  versions in the state store and land signed change rows
+  (``paceline.streaming.changes``), so a micro-batch costs work in
+  proportion to its own size.
 * The activities upsert writes one immutable version of the target table per
   micro-batch, numbered by the batch id; a batch replayed after a failure
   rewrites the same version from the same predecessor.
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paceline import schemas
 from paceline.functions import decode_epoch_ms, nan_to_null, wall_clock_date
@@ -26,7 +26,7 @@ from paceline.plans import sqlparts as Q
 from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
 from paceline.session import dataset_path
 from paceline.sinks.versioned import VersionedTable
-from paceline.streaming.changes import version_changes
+from paceline.streaming.changes import land_version_changes
 from paceline.streaming.sources import stream_table
 
 INGEST_COLUMNS = ["uuid", "row_id", "subject_id", "last_modified_time", "start_time", "end_time",
@@ -102,20 +102,13 @@ def _prev(target: VersionedTable, epoch_id: int):
     return target.read(older[-1]) if older else None
 
 
-def _land_changes(changes: DataFrame, root: str) -> DataFrame:
-    """Append change rows through the exactly-once file sink; return everything landed so far."""
-    _run(changes.writeStream.format("parquet").option("path", f"{root}/changes")
-         .outputMode("append"), f"{root}/checkpoint")
-    return changes.sparkSession.read.schema(changes.schema).parquet(f"{root}/changes")
-
-
 def stream_daily_distance(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
                           state_path: str | None = None) -> DataFrame:
     """Per-person daily distance totals kept current as records and revisions stream in.
 
     The record stream becomes a change stream (per uuid, the old version
     retracted and the new one added when a newer version arrives), landed
-    exactly once; totals are the signed sums of the changes, so a revision
+    once per micro-batch; totals are the signed sums of the changes, so a revision
     that moves a record to another date updates both dates and repeats count
     once. Work per micro-batch is proportional to the batch, not the history.
     """
@@ -124,9 +117,9 @@ def stream_daily_distance(spark: SparkSession, base_dir: str, max_files_per_trig
         "uuid", "last_modified_time", "subject_id",
         wall_clock_date(F.col("local_date_time_start_time")).alias("local_date"),
         nan_to_null(F.col("distance")).alias("distance"))
-    changes = version_changes(records, "uuid", "last_modified_time", [
-        ("subject_id", T.LongType()), ("local_date", T.DateType()), ("distance", T.DoubleType())])
-    landed = _land_changes(changes, root).where(F.col("local_date").isNotNull())
+    landed = land_version_changes(records, "uuid", "last_modified_time",
+                                  ["subject_id", "local_date", "distance"], root, _run).where(
+        F.col("local_date").isNotNull())
     totals = landed.groupBy("subject_id", "local_date").agg(
         F.sum(F.col("sign") * F.coalesce(F.col("distance"), F.lit(0.0))).alias("distance"),
         F.sum("sign").alias("record_count"))
@@ -162,10 +155,8 @@ def stream_latest_weight(spark: SparkSession, base_dir: str, max_files_per_trigg
     records = stream_table(spark, base_dir, "weight_records", max_files_per_trigger).select(
         "uuid", "last_modified_time", "subject_id", "local_date_time",
         nan_to_null(F.col("weight")).alias("weight"))
-    changes = version_changes(records, "uuid", "last_modified_time", [
-        ("subject_id", T.LongType()), ("local_date_time", T.LongType()),
-        ("weight", T.DoubleType())])
-    landed = _land_changes(changes, root)
+    landed = land_version_changes(records, "uuid", "last_modified_time",
+                                  ["subject_id", "local_date_time", "weight"], root, _run)
     current = landed.groupBy("uuid", "subject_id", "local_date_time", "weight").agg(
         F.sum("sign").alias("n")).where(F.col("n") > 0)
     return latest_weight_per_subject(current)
