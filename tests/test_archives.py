@@ -206,3 +206,21 @@ def test_merge_archive_weight_upsert_never_regresses(spark, scratch_dir):
     assert len(first) == len(exp)
     again = P.merge_archive_weight_records(spark, base, target).toPandas()
     assert_same_rows(again, first, key=["subject_id", "uuid"])
+
+
+def test_archive_files_round_trip(spark, scratch_dir):
+    rows = odd_archives(spark).collect()
+    root = os.path.join(scratch_dir, "exports")
+    for r in rows:
+        path = os.path.join(scratch_dir, r.archive_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(r.content)
+    files = S.read_archive_files(spark, root)
+    got = {os.path.relpath(p.replace("file:", ""), scratch_dir): (s, st) for p, s, st in
+           P.health_check(files).select("archive_path", "subject_id", "status").collect()}
+    assert {k: v[1] for k, v in got.items()} == EXPECTED_STATUS
+    assert all(int(k.split("/")[1]) == v[0] for k, v in got.items())
+    counts = S.table_row_counts(files).where("table_name = 'weight_record_table'").collect()
+    by_file = {os.path.basename(r.archive_path): r.row_count for r in counts}
+    assert by_file["a_new.zip"] == 2 and by_file["empty.zip"] == 0
