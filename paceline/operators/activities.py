@@ -1,4 +1,4 @@
-"""Activity operators: parse fetched copies, bound by date, keep the latest N, derive run metrics."""
+"""Activity operators: parse fetched copies, bound by date, keep the latest N, run metrics."""
 
 from __future__ import annotations
 

@@ -38,7 +38,8 @@ def last_n_rows(df: DataFrame, n: int, order: Sequence[str],
 
 
 def top_n_per_key(df: DataFrame, n: int, order: Sequence[Column],
-                  partition: Sequence[str] = ("subject_id",), rank_col: str | None = None) -> DataFrame:
+                  partition: Sequence[str] = ("subject_id",),
+                  rank_col: str | None = None) -> DataFrame:
     """The first ``n`` rows per partition under ``order``, optionally keeping the rank."""
     w = Window.partitionBy(*partition).orderBy(*order)
     name = rank_col or "_rank"

@@ -52,9 +52,9 @@ def distance_by_day_prorated(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("local_date_time_end_time").alias("e"), nan_to_null(F.col("distance")).alias("d"),
     ).where(F.col("s").isNotNull() & F.col("d").isNotNull() & (F.col("e") > F.col("s")))
     shares = I.prorate_by_day(iv, "s", "e", "d")
-    return shares.groupBy(
-        "subject_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("local_date")
-    ).agg(F.sum("share").alias("distance"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int"))
+    return shares.groupBy("subject_id", day.alias("local_date")).agg(
+        F.sum("share").alias("distance"))
 
 
 def double_counted_distance(spark: SparkSession, base_dir: str,

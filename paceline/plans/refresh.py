@@ -14,7 +14,7 @@ from paceline.operators.logs import LOG_COLUMNS, merge_sources
 from paceline.operators.versions import latest_per_key
 from paceline.plans import archives as PA
 from paceline.plans.activities import ACTIVITY_COLUMNS, upsert_activity_batch
-from paceline.plans.daily import DAILY_STATS_COLUMNS
+from paceline.plans.daily import DAILY_STATS_COLUMNS, DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
 from paceline.session import dataset_path, fresh_work_path
@@ -181,7 +181,5 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
 
 def backfill_daily_stats_sql(from_date: str = "2025-01-01", to_date: str = "2025-06-30") -> str:
     """Reference SQL (DuckDB dialect) for the rows a backfill returns."""
-    from paceline.plans.daily import DAILY_STATS_SQL
-
     return (f"WITH s AS ({DAILY_STATS_SQL}) SELECT * FROM s "
             f"WHERE local_date BETWEEN DATE '{from_date}' AND DATE '{to_date}'")

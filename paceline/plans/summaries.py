@@ -52,7 +52,8 @@ def weekly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
               .groupBy(*wk).agg(F.sum("distance").alias("hc_m")))
     weight_w = (D.daily_weight(tables.weight_records(spark, base_dir))
                 .withColumn("week_start", week_start(F.col("local_date")))
-                .groupBy(*wk).agg(F.avg("weight").alias("mean_w"), F.count("weight").alias("weight_days")))
+                .groupBy(*wk).agg(F.avg("weight").alias("mean_w"),
+                                  F.count("weight").alias("weight_days")))
     j = run_w.join(dist_w, wk, "full").join(weight_w, wk, "full")
     return j.select(
         *wk,
@@ -162,17 +163,18 @@ def subject_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias(f"{name}_days"),
         )
 
-    ids = (tables.subjects(spark, base_dir).select("subject_id", F.lit(True).alias("known"))
-           .unionByName(tables.weight_records(spark, base_dir).select("subject_id", F.lit(False).alias("known")))
-           .unionByName(tables.distance_records(spark, base_dir).select("subject_id", F.lit(False).alias("known")))
-           .unionByName(tables.activities(spark, base_dir).select("subject_id", F.lit(False).alias("known")))
-           .groupBy("subject_id").agg(F.max("known").alias("known")))
+    ids = tables.subjects(spark, base_dir).select("subject_id", F.lit(True).alias("known"))
+    for name in ("weight_records", "distance_records", "activities"):
+        ids = ids.unionByName(tables.read_table(spark, base_dir, name).select(
+            "subject_id", F.lit(False).alias("known")))
+    ids = ids.groupBy("subject_id").agg(F.max("known").alias("known"))
     out = (ids.join(span(weights, "weight"), "subject_id", "left")
            .join(span(dists, "distance"), "subject_id", "left")
            .join(span(acts, "activity"), "subject_id", "left"))
     return out.select(
         "subject_id", "known",
-        "first_weight_date", "last_weight_date", F.coalesce("weight_days", F.lit(0)).alias("weight_days"),
+        "first_weight_date", "last_weight_date",
+        F.coalesce("weight_days", F.lit(0)).alias("weight_days"),
         "first_distance_date", "last_distance_date",
         F.coalesce("distance_days", F.lit(0)).alias("distance_days"),
         "first_activity_date", "last_activity_date",
@@ -232,7 +234,8 @@ def weekly_mileage_change(spark: SparkSession, base_dir: str) -> DataFrame:
     prev = F.lag("run_miles").over(Window.partitionBy("subject_id").orderBy("week_start"))
     return filled.withColumn("prev_miles", prev).select(
         "subject_id", "week_start", "run_miles", "prev_miles",
-        F.when(F.col("prev_miles") != 0, F.col("run_miles") / F.col("prev_miles")).alias("change_ratio"),
+        F.when(F.col("prev_miles") != 0, F.col("run_miles") / F.col("prev_miles"))
+        .alias("change_ratio"),
     )
 
 

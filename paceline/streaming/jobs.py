@@ -59,11 +59,13 @@ def decode_distance_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_distance_records(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                                   state_path: str | None = None) -> DataFrame:
+def stream_ingest_distance_records(
+        spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+        state_path: str | None = None) -> DataFrame:
     """Land arriving distance records as typed Parquet rows, exactly once across restarts."""
     root = _state_root(spark, "ingest_distance", base_dir, state_path)
-    rows = decode_distance_rows(stream_table(spark, base_dir, "distance_records", max_files_per_trigger))
+    rows = decode_distance_rows(
+        stream_table(spark, base_dir, "distance_records", max_files_per_trigger))
     _run(rows.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append"),
          f"{root}/checkpoint")
     return spark.read.schema(rows.schema).parquet(f"{root}/table").select(*INGEST_COLUMNS)
@@ -76,8 +78,9 @@ def _foreach_versioned(stream: DataFrame, checkpoint: str, apply_batch) -> None:
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def stream_activity_upserts(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                            state_path: str | None = None) -> DataFrame:
+def stream_activity_upserts(
+        spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+        state_path: str | None = None) -> DataFrame:
     """Apply streamed activity fetches to the current activities table (latest fetch wins)."""
     root = _state_root(spark, "activity_upserts", base_dir, state_path)
     target = VersionedTable(spark, f"{root}/table")
@@ -102,8 +105,9 @@ def _prev(target: VersionedTable, epoch_id: int):
     return target.read(older[-1]) if older else None
 
 
-def stream_daily_distance(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                          state_path: str | None = None) -> DataFrame:
+def stream_daily_distance(
+        spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+        state_path: str | None = None) -> DataFrame:
     """Per-person daily distance totals kept current as records and revisions stream in.
 
     The record stream becomes a change stream (per uuid, the old version
@@ -143,8 +147,9 @@ def latest_weight_per_subject(current: DataFrame) -> DataFrame:
         (F.col("weight") * GRAMS_TO_POUNDS).alias("latest_weight_lbs"))
 
 
-def stream_latest_weight(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                         state_path: str | None = None) -> DataFrame:
+def stream_latest_weight(
+        spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+        state_path: str | None = None) -> DataFrame:
     """Each person's newest weight reading and that day's mean, kept current from a stream.
 
     As for daily distance, record versions become signed change rows landed
