@@ -13,6 +13,10 @@ Change rows of micro-batch ``n`` are written to ``changes/epoch=<n>``,
 replacing that folder when a batch is replayed, so summing ``sign``-weighted
 values over all change rows gives totals over current versions exactly once.
 Everything runs in the JVM, and a batch costs work in proportion to its size.
+
+Once more than ``COMPACT_AFTER`` epochs have landed since the last base, the
+net effect of all changes so far is written as ``base/upto=<n>`` (rows whose
+signs cancel drop out); readers take the newest base plus the epochs after it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+COMPACT_AFTER = 64
+
+
 def _payload(v: Column, names: list[str]) -> list[Column]:
     return [v[n].alias(n) for n in names]
 
@@ -62,4 +69,61 @@ def land_version_changes(stream: DataFrame, key: str, version: str, names: list[
     run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
     schema = change_schema(stream, key, names)
     spark = stream.sparkSession
-    return spark.read.schema(schema).parquet(f"{root}/changes")
+    log = ChangeLog(spark, root, schema, [key, *names])
+    if log.pending_epochs() > COMPACT_AFTER:
+        log.compact()
+    return log.read()
+
+
+class ChangeLog:
+    """The landed change rows of one stream: an optional compacted base plus later epochs."""
+
+    def __init__(self, spark, root: str, schema: T.StructType, identity: list[str]):
+        self.spark, self.root, self.schema, self.identity = spark, root, schema, identity
+
+    def _children(self, folder: str, prefix: str) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith(prefix) and fs.exists(done):
+                found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def base_epoch(self) -> int | None:
+        bases = self._children(f"{self.root}/base", "upto=")
+        return bases[-1] if bases else None
+
+    def pending_epochs(self) -> int:
+        base = self.base_epoch()
+        return len([e for e in self._children(f"{self.root}/changes", "epoch=")
+                    if base is None or e > base])
+
+    def read(self) -> DataFrame:
+        """All change rows not yet folded into the newest base, plus that base."""
+        epochs = self._children(f"{self.root}/changes", "epoch=")
+        base = self.base_epoch()
+        later = [e for e in epochs if base is None or e > base]
+        if later:
+            paths = [f"{self.root}/changes/epoch={e}" for e in later]
+            rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        else:
+            rows = self.spark.createDataFrame([], self.schema)
+        if base is not None:
+            rows = self.spark.read.schema(self.schema).parquet(
+                f"{self.root}/base/upto={base}").unionByName(rows)
+        return rows
+
+    def compact(self) -> None:
+        """Write the net effect of every landed change as a new base."""
+        epochs = self._children(f"{self.root}/changes", "epoch=")
+        if not epochs:
+            return
+        net = self.read().groupBy(*self.identity).agg(F.sum("sign").cast("int").alias("sign"))
+        net.where(F.col("sign") != 0).select(*self.schema.names).write.mode("overwrite").parquet(
+            f"{self.root}/base/upto={epochs[-1]}")
