@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.operators.versions import latest_per_key
+
 
 COMPACT_AFTER = 64
 
@@ -67,19 +69,59 @@ def land_version_changes(stream: DataFrame, key: str, version: str, names: list[
             f"{root}/changes/epoch={epoch_id}")
 
     run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
-    schema = change_schema(stream, key, names)
-    spark = stream.sparkSession
-    log = ChangeLog(spark, root, schema, [key, *names])
-    if log.pending_epochs() > COMPACT_AFTER:
-        log.compact()
+    identity = [key, *names]
+
+    def net(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*identity).agg(F.sum("sign").cast("int").alias("sign"))
+        return summed.where(F.col("sign") != 0)
+
+    log = EpochLog(stream.sparkSession, root, change_schema(stream, key, names), net)
+    log.compact_if_due()
     return log.read()
 
 
-class ChangeLog:
-    """The landed change rows of one stream: an optional compacted base plus later epochs."""
+def land_upserts(stream: DataFrame, key: str, version: str, root: str, run) -> DataFrame:
+    """Run the stream; return every landed copy that advanced its key (newest copy wins on read).
+
+    Streaming state keeps per key the newest copy and the (version, batch
+    time) pairs seen; a batch lands the newest copy of each key whose version
+    advanced, so copies and stale fetches are never landed.
+    """
+    cols = stream.columns
+    state = stream.withColumn("_arrival", F.current_timestamp()).groupBy(key).agg(
+        F.max_by(F.struct(*cols), F.col(version)).alias("_newest"),
+        F.collect_list(F.struct(F.col(version).alias("v"), "_arrival")).alias("_seen"),
+    )
 
-    def __init__(self, spark, root: str, schema: T.StructType, identity: list[str]):
-        self.spark, self.root, self.schema, self.identity = spark, root, schema, identity
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        now = F.array_max(F.col("_seen._arrival"))
+        before = F.array_max(F.transform(
+            F.filter("_seen", lambda x: x["_arrival"] < now), lambda x: x["v"]))
+        advanced = batch.where(before.isNull() | (F.col("_newest")[version] > before))
+        advanced.select("_newest.*").write.mode("overwrite").parquet(
+            f"{root}/changes/epoch={epoch_id}")
+
+    run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [key], [F.col(version).desc()], cols)
+
+    log = EpochLog(stream.sparkSession, root, stream.schema, newest)
+    log.compact_if_due()
+    return newest(log.read())
+
+
+class EpochLog:
+    """Rows landed per micro-batch under ``changes/epoch=<n>``, plus an optional folded base.
+
+    ``fold`` turns any set of landed rows into the equivalent smaller set (net
+    signed changes, or the newest copy per key); compaction writes the fold of
+    everything landed as ``base/upto=<n>``, and readers take the newest base
+    plus the epochs after it.
+    """
+
+    def __init__(self, spark, root: str, schema: T.StructType, fold):
+        self.spark, self.root, self.schema, self.fold = spark, root, schema, fold
 
     def _children(self, folder: str, prefix: str) -> list[int]:
         jvm = self.spark.sparkContext._jvm
@@ -99,31 +141,28 @@ class ChangeLog:
         bases = self._children(f"{self.root}/base", "upto=")
         return bases[-1] if bases else None
 
-    def pending_epochs(self) -> int:
+    def _later_epochs(self) -> list[int]:
         base = self.base_epoch()
-        return len([e for e in self._children(f"{self.root}/changes", "epoch=")
-                    if base is None or e > base])
+        return [e for e in self._children(f"{self.root}/changes", "epoch=")
+                if base is None or e > base]
 
     def read(self) -> DataFrame:
-        """All change rows not yet folded into the newest base, plus that base."""
-        epochs = self._children(f"{self.root}/changes", "epoch=")
-        base = self.base_epoch()
-        later = [e for e in epochs if base is None or e > base]
+        """Rows of the newest base plus every epoch landed after it."""
+        later = self._later_epochs()
         if later:
             paths = [f"{self.root}/changes/epoch={e}" for e in later]
             rows = self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
         else:
             rows = self.spark.createDataFrame([], self.schema)
+        base = self.base_epoch()
         if base is not None:
             rows = self.spark.read.schema(self.schema).parquet(
-                f"{self.root}/base/upto={base}").unionByName(rows)
+                f"{self.root}/base/upto={base}").select(*self.schema.names).unionByName(rows)
         return rows
 
-    def compact(self) -> None:
-        """Write the net effect of every landed change as a new base."""
-        epochs = self._children(f"{self.root}/changes", "epoch=")
-        if not epochs:
-            return
-        net = self.read().groupBy(*self.identity).agg(F.sum("sign").cast("int").alias("sign"))
-        net.where(F.col("sign") != 0).select(*self.schema.names).write.mode("overwrite").parquet(
-            f"{self.root}/base/upto={epochs[-1]}")
+    def compact_if_due(self) -> None:
+        """Fold everything landed into a new base once enough epochs have accumulated."""
+        later = self._later_epochs()
+        if len(later) > COMPACT_AFTER:
+            self.fold(self.read()).select(*self.schema.names).write.mode("overwrite").parquet(
+                f"{self.root}/base/upto={later[-1]}")

@@ -8,9 +8,11 @@ operator state) below the shared checkpoint folder.
   versions in the state store and land signed change rows
   (``paceline.streaming.changes``), so a micro-batch costs work in
   proportion to its own size.
-* The activities upsert writes one immutable version of the target table per
-  micro-batch, numbered by the batch id; a batch replayed after a failure
-  rewrites the same version from the same predecessor.
+* The activities upsert lands only the copies that advance an activity and
+  reads the newest landed copy per activity (merge on read, with periodic
+  folding into a base).
+* Landed batches go to ``epoch=<n>`` folders numbered by the batch id; a batch
+  replayed after a failure rewrites its own folder.
 """
 
 from __future__ import annotations
@@ -18,15 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline import schemas
 from paceline.functions import decode_epoch_ms, nan_to_null, wall_clock_date
 from paceline.functions import GRAMS_TO_POUNDS
-from paceline.operators.versions import latest_per_key, merge_latest
+from paceline.operators.versions import latest_per_key
 from paceline.plans import sqlparts as Q
 from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
 from paceline.session import dataset_path
-from paceline.sinks.versioned import VersionedTable
-from paceline.streaming.changes import land_version_changes
+from paceline.streaming.changes import land_upserts, land_version_changes
 from paceline.streaming.sources import stream_table
 
 INGEST_COLUMNS = ["uuid", "row_id", "subject_id", "last_modified_time", "start_time", "end_time",
@@ -71,38 +71,20 @@ def stream_ingest_distance_records(
     return spark.read.schema(rows.schema).parquet(f"{root}/table").select(*INGEST_COLUMNS)
 
 
-def _foreach_versioned(stream: DataFrame, checkpoint: str, apply_batch) -> None:
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        apply_batch(batch, epoch_id)
-
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
-
-
 def stream_activity_upserts(
         spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
         state_path: str | None = None) -> DataFrame:
-    """Apply streamed activity fetches to the current activities table (latest fetch wins)."""
+    """Apply streamed activity fetches to the current activities table (latest fetch wins).
+
+    Each micro-batch lands only the copies that advance their activity, so a
+    batch costs work in proportion to its size; the current table is the
+    newest landed copy per activity, and landed epochs are folded into a new
+    base once enough accumulate (merge on read).
+    """
     root = _state_root(spark, "activity_upserts", base_dir, state_path)
-    target = VersionedTable(spark, f"{root}/table")
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        previous = _prev(target, epoch_id)
-        merged = merge_latest(previous, batch.select(*ACTIVITY_COLUMNS), ["activity_id"],
-                              [F.col("fetched_at").desc()])
-        target.commit(merged, epoch_id)
-
-    _foreach_versioned(stream_table(spark, base_dir, "activities", max_files_per_trigger),
-                       f"{root}/checkpoint", apply)
-    table = target.read()
-    if table is None:
-        return spark.createDataFrame([], schemas.ACTIVITIES)
-    return table.select(*ACTIVITY_COLUMNS)
-
-
-def _prev(target: VersionedTable, epoch_id: int):
-    versions = target.versions()
-    older = [v for v in versions if v < epoch_id]
-    return target.read(older[-1]) if older else None
+    fetches = stream_table(spark, base_dir, "activities", max_files_per_trigger).select(
+        *ACTIVITY_COLUMNS)
+    return land_upserts(fetches, "activity_id", "fetched_at", root, _run).select(*ACTIVITY_COLUMNS)
 
 
 def stream_daily_distance(

@@ -59,17 +59,20 @@ def test_stream_restart_in_batches(spark, scratch_dir, job, table, sql, key, new
     check_against_sql(again, staged, sql, key)
 
 
-def test_change_log_compaction_keeps_results(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("job,table,sql,key", [
+    ("stream_daily_distance", "distance_records", STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"]),
+    ("stream_activity_upserts", "activities", UPSERT_ACTIVITIES_SQL, ["activity_id"]),
+])
+def test_compaction_keeps_results(spark, scratch_dir, monkeypatch, job, table, sql, key):
     from paceline.streaming import changes
     monkeypatch.setattr(changes, "COMPACT_AFTER", 1)
     src = data_dir("odd")
     staged = os.path.join(scratch_dir, "in")
     state = os.path.join(scratch_dir, "state")
-    split_table(src, "distance_records", staged, parts=6, upto=3)
-    J.stream_daily_distance(spark, staged, max_files_per_trigger=1, state_path=state).count()
-    split_table(src, "distance_records", staged, parts=6)
-    got = J.stream_daily_distance(spark, staged, max_files_per_trigger=1, state_path=state)
-    check_against_sql(got, staged, STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"])
+    fn = getattr(J, job)
+    split_table(src, table, staged, parts=6, upto=3)
+    fn(spark, staged, max_files_per_trigger=1, state_path=state).count()
+    split_table(src, table, staged, parts=6)
+    check_against_sql(fn(spark, staged, max_files_per_trigger=1, state_path=state), staged, sql, key)
     assert os.path.isdir(os.path.join(state, "base"))
-    again = J.stream_daily_distance(spark, staged, max_files_per_trigger=1, state_path=state)
-    check_against_sql(again, staged, STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"])
+    check_against_sql(fn(spark, staged, max_files_per_trigger=1, state_path=state), staged, sql, key)
