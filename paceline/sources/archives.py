@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import io
 import sqlite3
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -61,8 +63,8 @@ def open_database(content: bytes | None) -> tuple[str, sqlite3.Connection | None
             if DATABASE_MEMBER not in zf.namelist():
                 return MISSING_DATABASE, None
             data = zf.read(DATABASE_MEMBER)
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, RuntimeError):
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, struct.error, EOFError,
+            OSError, ValueError, NotImplementedError, RuntimeError):
         return BAD_ZIP, None
     image = bytearray(data)
     if len(image) >= 20 and image[18:20] == b"\x02\x02":

@@ -224,3 +224,21 @@ def test_archive_files_round_trip(spark, scratch_dir):
     counts = S.table_row_counts(files).where("table_name = 'weight_record_table'").collect()
     by_file = {os.path.basename(r.archive_path): r.row_count for r in counts}
     assert by_file["a_new.zip"] == 2 and by_file["empty.zip"] == 0
+
+
+def test_corrupt_compressed_data_is_a_bad_zip(spark):
+    # Archives made up for the test: intact directory, damaged compressed bytes.
+    good = _zip({MEMBER: _db_bytes(lambda c: _schema(
+        c, weights=[(U1, T0, 1, T0, 0, T0, 80000.0)] * 50))})
+    damaged = []
+    for offset in (60, len(good) // 3, len(good) // 2):
+        b = bytearray(good)
+        for i in range(offset, offset + 16):
+            b[i] ^= 0xFF
+        damaged.append(bytes(b))
+    for content in damaged:
+        assert S.archive_status(content) in ("bad_zip", "bad_database")
+    rows = [(f"exports/9/d{i}.zip", 9, dt.datetime(2025, 1, 1), c) for i, c in enumerate(damaged)]
+    df = spark.createDataFrame(rows, "archive_path string, subject_id bigint, exported_at timestamp, content binary")
+    assert P.health_check(df).count() == len(rows)
+    assert S.decode_archive_table(df, "weight_record_table").count() >= 0
