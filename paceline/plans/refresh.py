@@ -133,7 +133,11 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     3. upsert the activity fetches into the current activities table;
     4. build the log from table and archive records and publish it per person.
     """
-    as_of_key = str(as_of) if as_of is not None else dt.date.today().isoformat()
+    if as_of is None:
+        # Today in the session's time zone, resolved once so the run folder and
+        # the activity bound agree even across midnight.
+        as_of = spark.range(1).select(F.current_date()).first()[0]
+    as_of_key = str(as_of)
     root = state_path or dataset_path(spark, base_dir, "refresh")
     run = f"{root}/runs/{as_of_key}"
     refuse_input_overlap(root, [tables.table_path(base_dir, n) for n in
