@@ -71,7 +71,7 @@ def backfill_range(stats: DataFrame, from_date: str, to_date: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; the tests
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return; the tests
 # compare each job with it on the sample tables.
 CURRENT_RECORDS_CTE = """
 cw AS (SELECT * FROM weight_records

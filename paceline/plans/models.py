@@ -41,7 +41,7 @@ def activity_features(activities: DataFrame) -> DataFrame:
     ).withColumn("has_hr", F.col("average_heartrate").isNotNull().cast("double"))
 
 
-def type_pipeline(seed: int = 7) -> Pipeline:
+def type_estimator(seed: int = 7) -> Pipeline:
     imputed = [f"{c}_f" for c in FEATURES]
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="label", handleInvalid="keep"),
@@ -63,7 +63,7 @@ def activity_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     # keep them in executor memory (spilling to disk) for the fit only.
     train = data.where(~F.col("is_holdout")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = type_pipeline().fit(train)
+        model = type_estimator().fit(train)
     finally:
         train.unpersist()
     labels = model.stages[0].labels

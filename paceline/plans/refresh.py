@@ -184,6 +184,6 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
 
 
 def backfill_daily_stats_sql(from_date: str = "2025-01-01", to_date: str = "2025-06-30") -> str:
-    """Reference SQL (DuckDB dialect) for the rows a backfill returns."""
+    """Expected-result SQL (DuckDB dialect) for the rows a backfill returns."""
     return (f"WITH s AS ({DAILY_STATS_SQL}) SELECT * FROM s "
             f"WHERE local_date BETWEEN DATE '{from_date}' AND DATE '{to_date}'")

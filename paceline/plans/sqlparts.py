@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) used to test the jobs."""
+"""Shared fragments of the expected-result SQL (DuckDB dialect) used to test the jobs."""
 
 from __future__ import annotations
 

@@ -299,7 +299,7 @@ def training_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("balance", F.col("chronic") - F.col("acute"))
 
 
-# Reference SQL (DuckDB dialect) for the summaries; the tests compare each job with it.
+# Expected-result SQL (DuckDB dialect) for the summaries; the tests compare each job with it.
 
 _RUNS = "WITH " + _Q.RUNS + ", " + _CR
 _OKPACE = ("sum(minutes) FILTER (WHERE miles > 0 AND minutes IS NOT NULL) / "

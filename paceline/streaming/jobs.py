@@ -149,7 +149,7 @@ def stream_latest_weight(
     return latest_weight_per_subject(current)
 
 
-# Reference SQL (DuckDB dialect) for the final state of each stream over all input rows.
+# Expected-result SQL (DuckDB dialect) for the final state of each stream over all input rows.
 STREAM_DAILY_DISTANCE_SQL = f"""
 WITH cd AS (SELECT * FROM distance_records
             QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1)

@@ -43,10 +43,10 @@ def test_race_forecast_matches_brute_force(spark):
 def test_classifier_keeps_activities_of_unseen_types(spark, scratch_dir):
     import os
     from pyspark.sql import functions as F
-    from paceline.plans.models import activity_features, type_pipeline
+    from paceline.plans.models import activity_features, type_estimator
     base = data_dir("odd")
     data = activity_features(spark.read.parquet(os.path.join(base, "activities.parquet")))
     train = data.where(~F.col("is_holdout") & (F.col("type") != "Yoga"))
-    model = type_pipeline().fit(train)
+    model = type_estimator().fit(train)
     scored = model.transform(data)
     assert scored.count() == data.count()
