@@ -444,3 +444,32 @@ o AS (SELECT subject_id, local_date,
              weight IS NOT NULL AS measured FROM f)
 SELECT subject_id, local_date, weight, weight * 0.00220462e0 AS weight_lbs, measured FROM o
 """
+
+WEIGHT_TREND_SMOOTHING_SQL = "WITH RECURSIVE " + _CR + f""",
+d AS (SELECT subject_id, local_date, weight,
+             row_number() OVER (PARTITION BY subject_id ORDER BY local_date) AS rn
+      FROM dw WHERE weight IS NOT NULL),
+t AS (SELECT subject_id, rn, local_date, weight, weight AS trend FROM d WHERE rn = 1
+      UNION ALL
+      SELECT d.subject_id, d.rn, d.local_date, d.weight, t.trend + {TREND_ALPHA}e0 * (d.weight - t.trend)
+      FROM t JOIN d ON d.subject_id = t.subject_id AND d.rn = t.rn + 1)
+SELECT subject_id, local_date, weight, trend, trend * 0.00220462e0 AS trend_lbs FROM t
+"""
+
+TRAINING_LOAD_SQL = "WITH RECURSIVE " + _Q.RUNS + f""",
+l AS (SELECT subject_id, local_date, coalesce(sum(miles), 0e0) AS load FROM runs GROUP BY ALL),
+b AS (SELECT subject_id, min(local_date) AS lo, max(local_date) AS hi FROM l GROUP BY subject_id),
+days AS (SELECT subject_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS local_date FROM b),
+d AS (SELECT days.subject_id, days.local_date, coalesce(l.load, 0e0) AS load_miles,
+             row_number() OVER (PARTITION BY days.subject_id ORDER BY days.local_date) AS rn
+      FROM days LEFT JOIN l USING (subject_id, local_date)),
+t AS (SELECT subject_id, rn, local_date, load_miles,
+             {ACUTE_ALPHA!r}e0 * load_miles AS acute, {CHRONIC_ALPHA!r}e0 * load_miles AS chronic
+      FROM d WHERE rn = 1
+      UNION ALL
+      SELECT d.subject_id, d.rn, d.local_date, d.load_miles,
+             t.acute + {ACUTE_ALPHA!r}e0 * (d.load_miles - t.acute),
+             t.chronic + {CHRONIC_ALPHA!r}e0 * (d.load_miles - t.chronic)
+      FROM t JOIN d ON d.subject_id = t.subject_id AND d.rn = t.rn + 1)
+SELECT subject_id, local_date, load_miles, acute, chronic, chronic - acute AS balance FROM t
+"""

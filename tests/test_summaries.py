@@ -20,6 +20,8 @@ CASES = [
     ("multi_run_days", S.MULTI_RUN_DAYS_SQL, ["subject_id", "local_date"]),
     ("weekly_mileage_change", S.WEEKLY_MILEAGE_CHANGE_SQL, ["subject_id", "week_start"]),
     ("interpolated_daily_weight", S.INTERPOLATED_DAILY_WEIGHT_SQL, ["subject_id", "local_date"]),
+    ("weight_trend_smoothing", S.WEIGHT_TREND_SMOOTHING_SQL, ["subject_id", "local_date"]),
+    ("training_load", S.TRAINING_LOAD_SQL, ["subject_id", "local_date"]),
 ]
 
 
