@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.functions import decode_epoch_ms
 from paceline.operators import daily as D
@@ -47,7 +48,6 @@ MERGE_COLUMNS = {
                               "source_archive"],
 }
 
-READABLE = (S.OK, S.MISSING_TABLE)
 
 
 def health_check(archives: DataFrame) -> DataFrame:
@@ -68,11 +68,19 @@ def archive_health_check(spark: SparkSession, base_dir: str,
     return report
 
 
-def archive_table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count of every table in every readable archive; unreadable archives yield no rows."""
-    return S.table_row_counts(tables.export_archives(spark, base_dir)).select(
-        "archive_path", "subject_id", "table_name", "row_count"
-    )
+def archive_table_row_counts(spark: SparkSession, base_dir: str,
+                             output_path: str | None = None) -> DataFrame:
+    """Row count of every table in every readable archive; unreadable ones are reported apart.
+
+    One pass over the archives writes the counts and the unreadable-archive
+    report together, split by outcome; the counts are returned.
+    """
+    out = output_path or dataset_path(spark, base_dir, "archives", "row_counts")
+    tagged = S.table_row_counts_with_status(tables.export_archives(spark, base_dir))
+    tagged.withColumn("outcome", F.when(F.col("status").isNull(), "counted").otherwise("unreadable")) \
+        .write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.schema(S.COUNT_SCHEMA).parquet(f"{out}/outcome=counted").select(
+        "archive_path", "subject_id", "table_name", "row_count")
 
 
 def decoded_records(archives: DataFrame, table: str) -> DataFrame:
@@ -85,17 +93,34 @@ def ingest_table(spark: SparkSession, base_dir: str, table: str,
                  output_path: str | None = None) -> DataFrame:
     """Land one record table of every readable archive as Parquet; quarantine the rest.
 
-    The decoded table is written once and read back, so later stages never
-    reopen the archives.
+    A single pass over the archives writes ``outcome=records`` (decoded rows,
+    times as wall-clock timestamps) and ``outcome=quarantine`` (one row per
+    unreadable archive with its reason); the landed records are read back, so
+    later stages never reopen the archives.
     """
     out = output_path or dataset_path(spark, base_dir, "archives", "ingest", table)
-    archives = tables.export_archives(spark, base_dir)
-    decoded_records(archives, table).select(*INGEST_COLUMNS[table]).write.mode(
-        "overwrite").parquet(f"{out}/records")
-    S.archive_statuses(archives).where(~F.col("status").isin(*READABLE)).select(
-        "archive_path", "subject_id", "exported_at", F.col("status").alias("reason")
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/records").select(*INGEST_COLUMNS[table])
+    tagged = S.decode_archive_table_with_status(tables.export_archives(spark, base_dir), table)
+    tagged = tagged.withColumns({c: decode_epoch_ms(F.col(c)) for c in TIME_COLUMNS[table]})
+    tagged.withColumn("outcome", F.when(F.col("status").isNull(), "records").otherwise("quarantine")) \
+        .withColumnRenamed("status", "reason").write.mode("overwrite").partitionBy("outcome") \
+        .parquet(out)
+    return read_ingested(spark, out, table)
+
+
+def read_ingested(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The landed records of an ingest written to ``out``."""
+    schema = S.decoded_schema(table, with_status=True)
+    schema = T.StructType([
+        T.StructField(f.name, T.TimestampNTZType()) if f.name in TIME_COLUMNS[table]
+        else T.StructField("reason" if f.name == "status" else f.name, f.dataType)
+        for f in schema.fields])
+    return spark.read.schema(schema).parquet(f"{out}/outcome=records").select(*INGEST_COLUMNS[table])
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Unreadable archives of an ingest written to ``out``, with their reason."""
+    return spark.read.parquet(f"{out}/outcome=quarantine").select(
+        "archive_path", "subject_id", "exported_at", "reason")
 
 
 def ingest_archive_weight_records(spark: SparkSession, base_dir: str,

@@ -118,26 +118,34 @@ def _select_sql(con: sqlite3.Connection, table: str, fields) -> str:
     return f"SELECT {', '.join(parts)} FROM {_quote(table)} t{join}"
 
 
-def decoded_schema(table: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField("archive_path", _S), T.StructField("subject_id", _L),
-         T.StructField("exported_at", T.TimestampType())]
-        + [T.StructField(n, t) for n, t in RECORD_TABLES[table]]
-    )
+def decoded_schema(table: str, with_status: bool = False) -> T.StructType:
+    fields = ([T.StructField("archive_path", _S), T.StructField("subject_id", _L),
+               T.StructField("exported_at", T.TimestampType())]
+              + [T.StructField(n, t) for n, t in RECORD_TABLES[table]])
+    if with_status:
+        fields.append(T.StructField("status", _S))
+    return T.StructType(fields)
 
 
 def _decoder(table: str):
+    """Per archive: its decoded rows (status NULL), or one status row if it cannot be read."""
     fields = RECORD_TABLES[table]
     names = [n for n, _ in fields]
-    out_cols = ARCHIVE_COLUMNS + names
+    out_cols = ARCHIVE_COLUMNS + names + ["status"]
+
+    def failed(path, subject, exported, status):
+        row = {c: None for c in out_cols}
+        row.update(archive_path=path, subject_id=subject, exported_at=exported, status=status)
+        return pd.DataFrame([row], columns=out_cols)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, subject, exported, content in zip(
                 pdf["archive_path"], pdf["subject_id"], pdf["exported_at"], pdf["content"]
             ):
-                _, con = open_database(content)
+                status, con = open_database(content)
                 if con is None:
+                    yield failed(path, subject, exported, status)
                     continue
                 try:
                     if table not in set(_tables(con)):
@@ -151,9 +159,10 @@ def _decoder(table: str):
                         chunk.insert(0, "exported_at", exported)
                         chunk.insert(0, "subject_id", subject)
                         chunk.insert(0, "archive_path", path)
+                        chunk["status"] = None
                         yield chunk[out_cols]
                 except sqlite3.DatabaseError:
-                    continue
+                    yield failed(path, subject, exported, BAD_DATABASE)
                 finally:
                     con.close()
 
@@ -165,6 +174,15 @@ def _spread(archives: DataFrame) -> DataFrame:
     return archives.select(*ARCHIVE_COLUMNS, "content").repartition("archive_path")
 
 
+def decode_archive_table_with_status(archives: DataFrame, table: str) -> DataFrame:
+    """Decoded rows of ``table`` (``status`` NULL) plus one status row per unreadable archive.
+
+    One pass over the archives serves both the record table and the
+    quarantine list.
+    """
+    return _spread(archives).mapInPandas(_decoder(table), decoded_schema(table, True))
+
+
 def decode_archive_table(archives: DataFrame, table: str) -> DataFrame:
     """Rows of one record table from every readable archive, times still epoch ms.
 
@@ -172,7 +190,8 @@ def decode_archive_table(archives: DataFrame, table: str) -> DataFrame:
     package matched on ``app_info_id``. Archives that cannot be read, or lack
     the table, contribute no rows.
     """
-    return _spread(archives).mapInPandas(_decoder(table), decoded_schema(table))
+    tagged = decode_archive_table_with_status(archives, table)
+    return tagged.where(F.col("status").isNull()).drop("status")
 
 
 def _status_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,7 +219,7 @@ def archive_statuses(archives: DataFrame) -> DataFrame:
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("archive_path", _S), T.StructField("subject_id", _L),
-    T.StructField("table_name", _S), T.StructField("row_count", _L),
+    T.StructField("table_name", _S), T.StructField("row_count", _L), T.StructField("status", _S),
 ])
 
 
@@ -208,24 +227,30 @@ def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, subject, content in zip(pdf["archive_path"], pdf["subject_id"], pdf["content"]):
-            _, con = open_database(content)
+            status, con = open_database(content)
             if con is None:
+                out.append((path, subject, None, None, status))
                 continue
             try:
-                for name in _tables(con):
-                    n = con.execute(f"SELECT count(*) FROM {_quote(name)}").fetchone()[0]
-                    out.append((path, subject, name, n))
+                counts = [(name, con.execute(f"SELECT count(*) FROM {_quote(name)}").fetchone()[0])
+                          for name in _tables(con)]
+                out.extend((path, subject, name, n, None) for name, n in counts)
             except sqlite3.DatabaseError:
-                continue
+                out.append((path, subject, None, None, BAD_DATABASE))
             finally:
                 con.close()
         if out:
             yield pd.DataFrame.from_records(out, columns=[f.name for f in COUNT_SCHEMA.fields])
 
 
+def table_row_counts_with_status(archives: DataFrame) -> DataFrame:
+    """Per archive, one row per table with its row count, or one status row if unreadable."""
+    return _spread(archives).mapInPandas(_count_rows, COUNT_SCHEMA)
+
+
 def table_row_counts(archives: DataFrame) -> DataFrame:
     """Rows of every table (including empty and ``sqlite_*`` tables, not views) per archive."""
-    return _spread(archives).mapInPandas(_count_rows, COUNT_SCHEMA)
+    return table_row_counts_with_status(archives).where(F.col("status").isNull()).drop("status")
 
 
 def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:

@@ -184,7 +184,7 @@ def test_ingest_matches_brute_force(spark, scratch_dir, table):
     cols = P.INGEST_COLUMNS[table]
     assert list(got.columns) == cols
     assert_same_rows(got, exp[cols], key=["archive_path", "row_id"])
-    quarantine = spark.read.parquet(os.path.join(scratch_dir, table, "quarantine")).toPandas()
+    quarantine = P.read_quarantine(spark, os.path.join(scratch_dir, table)).toPandas()
     assert set(quarantine.reason) <= {"bad_zip", "missing_database", "bad_database"}
     assert len(quarantine) >= 1
 
