@@ -15,6 +15,7 @@ from paceline.functions import decode_epoch_ms
 from paceline.operators import daily as D
 from paceline.operators.versions import latest_per_key
 from paceline.session import dataset_path
+from paceline.sinks.snapshots import read_or_empty
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
 from paceline.sources import tables
@@ -79,7 +80,7 @@ def archive_table_row_counts(spark: SparkSession, base_dir: str,
     tagged = S.table_row_counts_with_status(tables.export_archives(spark, base_dir))
     tagged.withColumn("outcome", F.when(F.col("status").isNull(), "counted").otherwise("unreadable")) \
         .write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.schema(S.COUNT_SCHEMA).parquet(f"{out}/outcome=counted").select(
+    return read_or_empty(spark, f"{out}/outcome=counted", S.COUNT_SCHEMA).select(
         "archive_path", "subject_id", "table_name", "row_count")
 
 
@@ -114,13 +115,15 @@ def read_ingested(spark: SparkSession, out: str, table: str) -> DataFrame:
         T.StructField(f.name, T.TimestampNTZType()) if f.name in TIME_COLUMNS[table]
         else T.StructField("reason" if f.name == "status" else f.name, f.dataType)
         for f in schema.fields])
-    return spark.read.schema(schema).parquet(f"{out}/outcome=records").select(*INGEST_COLUMNS[table])
+    return read_or_empty(spark, f"{out}/outcome=records", schema).select(*INGEST_COLUMNS[table])
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Unreadable archives of an ingest written to ``out``, with their reason."""
-    return spark.read.parquet(f"{out}/outcome=quarantine").select(
-        "archive_path", "subject_id", "exported_at", "reason")
+    schema = T.StructType([
+        T.StructField("archive_path", T.StringType()), T.StructField("subject_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampType()), T.StructField("reason", T.StringType())])
+    return read_or_empty(spark, f"{out}/outcome=quarantine", schema)
 
 
 def ingest_archive_weight_records(spark: SparkSession, base_dir: str,

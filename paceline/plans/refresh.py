@@ -18,18 +18,14 @@ from paceline.plans.daily import DAILY_STATS_COLUMNS, DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
 from paceline.session import dataset_path, fresh_work_path
-from paceline.sinks.snapshots import read_partitioned, refuse_input_overlap, write_partitioned
+from paceline.sinks.snapshots import (
+    path_exists, read_partitioned, refuse_input_overlap, write_partitioned,
+)
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
 from paceline.sources import tables
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _months(from_date: str, to_date: str) -> list[str]:
     start = dt.date.fromisoformat(str(from_date)).replace(day=1)
     end = dt.date.fromisoformat(str(to_date))
@@ -58,7 +54,7 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
     fresh = stats.where(F.col("local_date").between(lo, hi)).withColumn(
         "month", month_start(F.col("local_date")))
     staged = fresh
-    if _exists(spark, out):
+    if path_exists(spark, out):
         months = [F.lit(m).cast("date") for m in _months(from_date, to_date)]
         kept = spark.read.parquet(out).where(
             F.col("month").isin(*months) & ~F.col("local_date").between(lo, hi))
@@ -95,7 +91,7 @@ def current_health_records(spark: SparkSession, base_dir: str,
 
 
 def _step_done(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def _land_archives_once(spark: SparkSession, archives: DataFrame, latest: DataFrame, path: str,
@@ -111,7 +107,7 @@ def _land_archives_once(spark: SparkSession, archives: DataFrame, latest: DataFr
     schema = S.decoded_schema(table)
     if not _step_done(spark, target):
         todo = archives.join(latest, "archive_path", "left_semi")
-        if _exists(spark, path):
+        if path_exists(spark, path):
             done = spark.read.schema(schema).parquet(path).select("archive_path").distinct()
             todo = todo.join(done, "archive_path", "left_anti")
         S.decode_archive_table(todo, table).write.mode("overwrite").parquet(target)

@@ -70,3 +70,19 @@ def read_partitioned(spark, path: str, schema: T.StructType, fmt: str,
     if fmt == "csv":
         reader = reader.option("header", header).option("nullValue", "")
     return reader.load(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet at ``path`` with ``schema``, or no rows when nothing was written there.
+
+    A partitioned write creates no folder for an outcome that has no rows.
+    """
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.createDataFrame([], schema)
