@@ -12,7 +12,6 @@ from paceline.operators import daily as D
 from paceline.operators.calendar import month_start
 from paceline.operators.logs import LOG_COLUMNS, merge_sources
 from paceline.operators.versions import latest_per_key
-from paceline.plans import archives as PA
 from paceline.plans.activities import ACTIVITY_COLUMNS, upsert_activity_batch
 from paceline.plans.daily import DAILY_STATS_COLUMNS, DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
@@ -94,24 +93,28 @@ def _step_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _land_archives_once(spark: SparkSession, archives: DataFrame, latest: DataFrame, path: str,
-                        batch: str, table: str) -> DataFrame:
-    """Decode ``table`` of the newest usable archives not landed by an earlier run.
+LANDED_TABLES = ("weight_record_table", "distance_record_table")
 
-    Landed rows accumulate under ``<path>/batch=<run>``; a run's batch counts
-    once complete, so a restart neither repeats nor loses an archive. Returns
-    the landed rows of the archives in ``latest`` only, since a person's
-    records come from their newest usable export.
+
+def land_archives_once(spark: SparkSession, archives: DataFrame, path: str,
+                       batch: str) -> DataFrame:
+    """Open every archive not landed by an earlier run once; return everything landed so far.
+
+    Each archive contributes one status row and its weight and distance rows
+    (``sources.archives.decode_archives``) under ``<path>/batch=<run>``; a
+    run's batch counts once complete, so a restart neither repeats nor loses
+    an archive, and later runs never reopen it.
     """
+    schema = S.multi_table_schema(LANDED_TABLES)
     target = f"{path}/batch={batch}"
-    schema = S.decoded_schema(table)
     if not _step_done(spark, target):
-        todo = archives.join(latest, "archive_path", "left_semi")
+        todo = archives
         if path_exists(spark, path):
-            done = spark.read.schema(schema).parquet(path).select("archive_path").distinct()
-            todo = todo.join(done, "archive_path", "left_anti")
-        S.decode_archive_table(todo, table).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(path).join(latest, "archive_path", "left_semi")
+            done = spark.read.schema(schema).parquet(path).where(
+                F.col("part") == "status").select("archive_path")
+            todo = archives.join(done, "archive_path", "left_anti")
+        S.decode_archives(todo, LANDED_TABLES).write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None,
@@ -123,9 +126,10 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     done once its ``_SUCCESS`` marker exists, so a restart after a stop skips
     finished steps and a rerun reproduces the same output:
 
-    1. health-check archives; unusable ones land in a quarantine list;
-    2. decode weight and distance records of each person's newest usable
-       archive; an archive landed by an earlier run is not decoded again;
+    1. open each archive not seen by an earlier run once, landing its health
+       status and its weight and distance records;
+    2. list unusable archives in a quarantine list, and take each person's
+       records from their newest usable archive;
     3. upsert the activity fetches into the current activities table;
     4. build the log from table and archive records and publish it per person.
     """
@@ -140,19 +144,13 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
                                 ("export_archives", "weight_records", "distance_records",
                                  "activities")])
     archives = tables.export_archives(spark, base_dir)
-
-    health = f"{run}/archive_health"
-    if not _step_done(spark, health):
-        PA.health_check(archives).write.mode("overwrite").parquet(health)
-    report = spark.read.parquet(health)
+    landed = land_archives_once(spark, archives, f"{root}/landed", as_of_key)
+    report = S.with_status_latest(landed.where(F.col("part") == "status").select(
+        "archive_path", "subject_id", "exported_at", "status"))
     if not _step_done(spark, f"{run}/quarantine"):
         report.where(F.col("status") != S.OK).write.mode("overwrite").parquet(f"{run}/quarantine")
-
     latest = report.where("is_latest").select("archive_path")
-    landed = {}
-    for table in ("weight_record_table", "distance_record_table"):
-        landed[table] = _land_archives_once(spark, archives, latest, f"{root}/landed/{table}",
-                                            as_of_key, table)
+    newest = landed.join(latest, "archive_path", "left_semi")
 
     acts_path = f"{run}/current_activities"
     if not _step_done(spark, acts_path):
@@ -164,9 +162,9 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     wcols = ["uuid", "subject_id", "last_modified_time", "local_date_time", "weight"]
     dcols = ["uuid", "subject_id", "last_modified_time", "local_date_time_start_time", "distance"]
     weights = tables.weight_records(spark, base_dir).select(*wcols).unionByName(
-        landed["weight_record_table"].select(*wcols))
+        newest.where(F.col("part") == "weight_record_table").select(*wcols))
     distances = tables.distance_records(spark, base_dir).select(*dcols).unionByName(
-        landed["distance_record_table"].select(*dcols))
+        newest.where(F.col("part") == "distance_record_table").select(*dcols))
     log = merge_sources(D.daily_stats(weights, distances),
                         A.run_metrics(current_acts, as_of, limit), since)
 

@@ -194,6 +194,77 @@ def decode_archive_table(archives: DataFrame, table: str) -> DataFrame:
     return tagged.where(F.col("status").isNull()).drop("status")
 
 
+def multi_table_schema(tables: Sequence[str]) -> T.StructType:
+    """Archive columns, ``part`` (``status`` or a table name), ``status``, then every table's columns."""
+    fields = [T.StructField("archive_path", _S), T.StructField("subject_id", _L),
+              T.StructField("exported_at", T.TimestampType()), T.StructField("part", _S),
+              T.StructField("status", _S)]
+    seen = {f.name for f in fields}
+    for table in tables:
+        for name, dtype in RECORD_TABLES[table]:
+            if name not in seen:
+                fields.append(T.StructField(name, dtype))
+                seen.add(name)
+    return T.StructType(fields)
+
+
+def _multi_decoder(tables: Sequence[str]):
+    """Per archive: one status row, then the rows of each requested table it holds."""
+    out_cols = multi_table_schema(tables).names
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, subject, exported, content in zip(
+                pdf["archive_path"], pdf["subject_id"], pdf["exported_at"], pdf["content"]
+            ):
+                status, con = open_database(content)
+                present = set()
+                if con is not None:
+                    try:
+                        present = set(_tables(con))
+                        if not all(t in present for t in REQUIRED_TABLES):
+                            status = MISSING_TABLE
+                    except sqlite3.DatabaseError:
+                        con.close()
+                        status, con = BAD_DATABASE, None
+                head = {c: None for c in out_cols}
+                head.update(archive_path=path, subject_id=subject, exported_at=exported,
+                            part="status", status=status)
+                yield pd.DataFrame([head], columns=out_cols)
+                if con is None:
+                    continue
+                try:
+                    for table in tables:
+                        if table not in present:
+                            continue
+                        fields = RECORD_TABLES[table]
+                        names = [n for n, _ in fields]
+                        cur = con.execute(_select_sql(con, table, fields))
+                        while True:
+                            rows = cur.fetchmany(CHUNK_ROWS)
+                            if not rows:
+                                break
+                            chunk = pd.DataFrame.from_records(rows, columns=names)
+                            chunk["archive_path"], chunk["subject_id"] = path, subject
+                            chunk["exported_at"], chunk["part"], chunk["status"] = exported, table, None
+                            yield chunk.reindex(columns=out_cols)
+                except sqlite3.DatabaseError:
+                    continue
+                finally:
+                    con.close()
+
+    return decode
+
+
+def decode_archives(archives: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Status of every archive and the rows of several record tables, opening each archive once.
+
+    ``part`` tells the row kind: ``status`` rows carry the archive's health
+    status; table rows carry that table's columns (others NULL).
+    """
+    return _spread(archives).mapInPandas(_multi_decoder(tables), multi_table_schema(tables))
+
+
 def _status_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         if pdf.empty:

@@ -242,3 +242,17 @@ def test_corrupt_compressed_data_is_a_bad_zip(spark):
     df = spark.createDataFrame(rows, "archive_path string, subject_id bigint, exported_at timestamp, content binary")
     assert P.health_check(df).count() == len(rows)
     assert S.decode_archive_table(df, "weight_record_table").count() >= 0
+
+
+def test_single_open_decoder_matches_per_table_decoding(spark):
+    arch = odd_archives(spark)
+    tables = ("weight_record_table", "distance_record_table")
+    both = S.decode_archives(arch, tables).cache()
+    statuses = {r.archive_path: r.status for r in both.where("part = 'status'").collect()}
+    assert statuses == EXPECTED_STATUS
+    for table in tables:
+        cols = [n for n, _ in S.RECORD_TABLES[table]] + ["archive_path", "subject_id"]
+        got = both.where(both.part == table).select(*cols).toPandas()
+        exp = S.decode_archive_table(arch, table).select(*cols).toPandas()
+        assert_same_rows(got, exp, key=["archive_path", "row_id"])
+    both.unpersist()

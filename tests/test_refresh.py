@@ -57,9 +57,8 @@ def test_daily_refresh_resumes_and_is_idempotent(spark, scratch_dir):
     state = os.path.join(scratch_dir, "refresh")
     archive_subjects = set(
         duck(base).execute("SELECT DISTINCT subject_id FROM export_archives").df().subject_id)
-    # A stop after the first step: only the archive report exists.
-    R.PA.health_check(R.tables.export_archives(spark, base)).write.parquet(
-        f"{state}/runs/{AS_OF}/archive_health")
+    # A stop after the first step: the archives are landed, nothing else ran.
+    R.land_archives_once(spark, R.tables.export_archives(spark, base), f"{state}/landed", AS_OF)
     got = R.daily_refresh(spark, base, AS_OF, state_path=state).toPandas()
     expected = duck(base).execute(training_log_sql(AS_OF)).df()
     assert_same_rows(_non_archive(got, archive_subjects), _non_archive(expected, archive_subjects),
@@ -71,5 +70,8 @@ def test_daily_refresh_resumes_and_is_idempotent(spark, scratch_dir):
     assert os.path.exists(f"{state}/runs/{AS_OF}/quarantine/_SUCCESS")
     later = R.daily_refresh(spark, base, "2025-07-01", state_path=state).toPandas()
     assert_same_rows(later, got, key=["subject_id", "local_date", "activity_id"])
-    second_batch = spark.read.parquet(f"{state}/landed/weight_record_table/batch=2025-07-01")
+    second_batch = spark.read.parquet(f"{state}/landed/batch=2025-07-01")
     assert second_batch.count() == 0
+    first_batch = spark.read.parquet(f"{state}/landed/batch={AS_OF}")
+    statuses = first_batch.where("part = 'status'").toPandas()
+    assert len(statuses) == duck(base).execute("SELECT count(*) FROM export_archives").fetchone()[0]
