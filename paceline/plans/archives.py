@@ -196,16 +196,21 @@ def merge_archive_distance_records(spark: SparkSession, base_dir: str,
         tables.export_archives(spark, base_dir), table), table)
 
 
-def latest_usable_archives(archives: DataFrame) -> DataFrame:
-    """Each person's newest archive that passes the health check."""
-    latest = health_check(archives).where("is_latest").select("archive_path")
-    return archives.join(latest, "archive_path", "left_semi")
-
-
 def archive_daily_stats_from(archives: DataFrame) -> DataFrame:
-    usable = latest_usable_archives(archives)
-    weights = S.decode_archive_table(usable, "weight_record_table")
-    distances = S.decode_archive_table(usable, "distance_record_table")
+    """Daily stats from each person's newest usable archive, opening every archive once.
+
+    The decoded statuses and records are checkpointed to the shared
+    checkpoint folder, so choosing the newest usable archive and reading its
+    weights and distances do not reopen any archive.
+    """
+    tables_needed = ("weight_record_table", "distance_record_table")
+    landed = S.decode_archives(archives, tables_needed).checkpoint()
+    statuses = landed.where(F.col("part") == "status").select(
+        "archive_path", "subject_id", "exported_at", "status")
+    latest = S.with_status_latest(statuses).where("is_latest").select("archive_path")
+    newest = landed.join(latest, "archive_path", "left_semi")
+    weights = newest.where(F.col("part") == "weight_record_table")
+    distances = newest.where(F.col("part") == "distance_record_table")
     return D.daily_stats(weights, distances).select(
         "subject_id", "local_date", "weight", "distance", "weight_lbs", "distance_miles",
         "distance_miles_7d_sum",

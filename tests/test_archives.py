@@ -256,3 +256,47 @@ def test_single_open_decoder_matches_per_table_decoding(spark):
         exp = S.decode_archive_table(arch, table).select(*cols).toPandas()
         assert_same_rows(got, exp, key=["archive_path", "row_id"])
     both.unpersist()
+
+
+def _has_both_tables(content) -> bool:
+    try:
+        data = zipfile.ZipFile(io.BytesIO(content)).read(MEMBER)
+    except Exception:
+        return False
+    path = os.path.join(tempfile.mkdtemp(prefix="paceline-bf-"), "db")
+    with open(path, "wb") as fh:
+        fh.write(data)
+    try:
+        con = sqlite3.connect(path)
+        names = {r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
+        con.close()
+    except sqlite3.DatabaseError:
+        return False
+    return {"weight_record_table", "distance_record_table"} <= names
+
+
+def test_archive_daily_stats_matches_brute_force(spark):
+    base = data_dir("sf0.001")
+    arch = pd.read_parquet(os.path.join(base, "export_archives.parquet"))
+    w = _brute_force(base, "weight_record_table")
+    d = _brute_force(base, "distance_record_table")
+    usable = arch[[_has_both_tables(c) for c in arch.content]]
+    latest = usable.sort_values("exported_at").groupby("subject_id").tail(1).archive_path
+    w, d = w[w.archive_path.isin(latest)], d[d.archive_path.isin(latest)]
+    day = 86_400_000
+    w = w[w.local_date_time.notna()].assign(day=lambda x: x.local_date_time // day)
+    d = d[d.local_date_time_start_time.notna()].assign(
+        day=lambda x: x.local_date_time_start_time // day)
+    dw = w.groupby(["subject_id", "day"]).weight.mean()
+    dd = d.groupby(["subject_id", "day"]).distance.sum(min_count=0)
+    j = pd.concat([dw, dd], axis=1).reset_index().sort_values(["subject_id", "day"])
+    j["miles"] = j.distance * 0.000621371
+    j["sum7"] = j.groupby("subject_id").miles.transform(lambda s: s.rolling(7).sum())
+    got = P.archive_daily_stats(spark, base).toPandas().sort_values(["subject_id", "local_date"])
+    assert len(got) == len(j)
+    for (g, e) in zip(got.itertuples(), j.itertuples()):
+        assert g.subject_id == e.subject_id
+        assert (g.local_date - dt.date(1970, 1, 1)).days == e.day
+        for a, b in ((g.weight, e.weight), (g.distance, e.distance),
+                     (g.distance_miles_7d_sum, e.sum7)):
+            assert (pd.isna(a) and pd.isna(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
