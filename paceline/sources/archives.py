@@ -6,6 +6,10 @@ Each archive is opened whole by one Python task; the database is loaded into
 an in-memory SQLite connection (no local scratch files), its tables are read
 with a cursor and emitted in bounded chunks, and Spark does everything after
 that. Unreadable archives never fail a task: they get a status instead.
+
+Archives reach Python in Arrow batches bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a task
+holds at most that much archive content at once (or one larger archive).
 """
 
 from __future__ import annotations
