@@ -18,7 +18,7 @@ from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
 from paceline.session import dataset_path, fresh_work_path
 from paceline.sinks.snapshots import (
-    path_exists, read_partitioned, refuse_input_overlap, write_partitioned,
+    path_exists, read_partitioned, refuse_input_overlap, remove_own_folder, write_partitioned,
 )
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
@@ -62,6 +62,7 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
     staged.write.mode("overwrite").parquet(stage_path)
     (spark.read.parquet(stage_path).repartition("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out))
+    remove_own_folder(spark, stage_path)
     return spark.read.parquet(out).where(F.col("local_date").between(lo, hi)).select(
         *DAILY_STATS_COLUMNS)
 

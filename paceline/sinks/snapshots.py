@@ -86,3 +86,12 @@ def read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
     return spark.createDataFrame([], schema)
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
