@@ -66,6 +66,28 @@ def weekly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def weekly_steps_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and Monday week: total steps, days with steps, mean daily steps, run miles.
+
+    One row per person and week with any step record or run; the mean is over
+    the days that have step records.
+    """
+    wk = ["subject_id", "week_start"]
+    steps = (D.daily_steps(tables.steps_records(spark, base_dir))
+             .withColumn("week_start", week_start(F.col("local_date")))
+             .groupBy(*wk).agg(F.sum("steps").alias("total_steps"),
+                               F.count(F.lit(1)).alias("step_days")))
+    runs = (runs_table(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
+            .groupBy(*wk).agg(F.sum("distance_miles").alias("miles")))
+    return steps.join(runs, wk, "full").select(
+        *wk,
+        F.coalesce("total_steps", F.lit(0)).cast("bigint").alias("total_steps"),
+        F.coalesce("step_days", F.lit(0)).cast("bigint").alias("step_days"),
+        (F.col("total_steps") / F.col("step_days")).alias("mean_daily_steps"),
+        F.coalesce("miles", F.lit(0.0)).alias("run_miles"),
+    )
+
+
 def monthly_training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person and month: runs, miles, longest run, mean pace, first and last daily weight."""
     mk = ["subject_id", "month"]
@@ -473,3 +495,19 @@ t AS (SELECT subject_id, rn, local_date, load_miles,
       FROM t JOIN d ON d.subject_id = t.subject_id AND d.rn = t.rn + 1)
 SELECT subject_id, local_date, load_miles, acute, chronic, chronic - acute AS balance FROM t
 """
+
+WEEKLY_STEPS_SUMMARY_SQL = "WITH " + _Q.RUNS + """,
+cs AS (SELECT * FROM steps_records
+       QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY last_modified_time DESC) = 1),
+ds AS (SELECT subject_id, DATE '1970-01-01' + CAST(floor(local_date_time_start_time / 86400000) AS INTEGER) AS d,
+              coalesce(sum("count"), 0) AS steps
+       FROM cs WHERE local_date_time_start_time IS NOT NULL GROUP BY ALL),
+sw AS (SELECT subject_id, CAST(date_trunc('week', d) AS DATE) AS week_start, sum(steps) AS total_steps,
+              count(*) AS step_days FROM ds GROUP BY ALL),
+rw AS (SELECT subject_id, CAST(date_trunc('week', local_date) AS DATE) AS week_start, sum(miles) AS miles
+       FROM runs GROUP BY ALL)
+SELECT coalesce(sw.subject_id, rw.subject_id) AS subject_id, coalesce(sw.week_start, rw.week_start) AS week_start,
+       CAST(coalesce(total_steps, 0) AS BIGINT) AS total_steps, coalesce(step_days, 0) AS step_days,
+       total_steps / step_days AS mean_daily_steps, coalesce(miles, 0e0) AS run_miles
+FROM sw FULL OUTER JOIN rw ON sw.subject_id = rw.subject_id AND sw.week_start = rw.week_start
+"""

@@ -9,6 +9,7 @@ from tests.helpers import check_against_sql, data_dir, duck
 CASES = [
     ("weekly_training_summary", S.WEEKLY_TRAINING_SUMMARY_SQL, ["subject_id", "week_start"]),
     ("monthly_training_summary", S.MONTHLY_TRAINING_SUMMARY_SQL, ["subject_id", "month"]),
+    ("weekly_steps_summary", S.WEEKLY_STEPS_SUMMARY_SQL, ["subject_id", "week_start"]),
     ("calendar_7day_distance", S.CALENDAR_7DAY_DISTANCE_SQL, ["subject_id", "local_date"]),
     ("lifetime_run_totals", S.LIFETIME_RUN_TOTALS_SQL, ["subject_id"]),
     ("top_runs_by_distance", S.TOP_RUNS_BY_DISTANCE_SQL, ["subject_id", "rank"]),
