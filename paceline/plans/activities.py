@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions import parse_utc_instant
 from paceline.operators import activities as A
-from paceline.operators.versions import merge_latest
+from paceline.operators.versions import has_newer, merge_latest
 from paceline.plans import sqlparts as Q
 from paceline.session import dataset_path
 from paceline.sinks.versioned import VersionedTable
@@ -62,9 +62,13 @@ def upsert_activity_batch(target: VersionedTable, batch: DataFrame,
     """Merge one batch of fetched activities into the current-activities table.
 
     The latest ``fetched_at`` per ``activity_id`` wins; applying a batch twice
-    or out of order leaves the same table.
+    or out of order leaves the same table, and a batch with nothing newer
+    writes no new version.
     """
-    merged = merge_latest(target.read(), batch.select(*ACTIVITY_COLUMNS), ["activity_id"],
+    current = target.read()
+    if version is None and not has_newer(current, batch, ["activity_id"], "fetched_at"):
+        return current
+    merged = merge_latest(current, batch.select(*ACTIVITY_COLUMNS), ["activity_id"],
                           [F.col("fetched_at").desc()])
     target.commit(merged, version)
     return target.read()

@@ -11,7 +11,7 @@ from paceline.operators import activities as A
 from paceline.operators import daily as D
 from paceline.operators.calendar import month_start
 from paceline.operators.logs import LOG_COLUMNS, merge_sources
-from paceline.operators.versions import latest_per_key
+from paceline.operators.versions import has_newer, latest_per_key
 from paceline.plans.activities import ACTIVITY_COLUMNS, upsert_activity_batch
 from paceline.plans.daily import DAILY_STATS_COLUMNS, DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
@@ -70,6 +70,8 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
 def upsert_current_records(target: VersionedTable, batch: DataFrame) -> DataFrame:
     """Merge record rows keyed by (record_type, uuid); only a later version replaces a stored one."""
     current = target.read()
+    if not has_newer(current, batch, ["record_type", "uuid"], "last_modified_time"):
+        return current
     rows = batch.select(*CURRENT_COLUMNS)
     if current is not None:
         rows = current.select(*CURRENT_COLUMNS).unionByName(rows)

@@ -120,3 +120,12 @@ def test_shoe_mileage(spark, scale):
     base = data_dir(scale)
     check_against_sql(training_log.shoe_mileage(spark, base), base, training_log.SHOE_MILEAGE_SQL,
                       ["subject_id", "shoe"])
+
+
+def test_reapplying_a_batch_writes_no_new_version(spark, scratch_dir):
+    from paceline.sinks.versioned import VersionedTable
+    base = data_dir("odd")
+    target = os.path.join(scratch_dir, "acts")
+    activities.upsert_activities(spark, base, target)
+    activities.upsert_activities(spark, base, target)
+    assert VersionedTable(spark, target).versions() == [0]
