@@ -79,7 +79,10 @@ def sessions(intervals: DataFrame, start: str = "start", end: str = "end",
     iv = intervals.withColumn("_day", _bucket(F.col(start), DAY_MS))
     in_day = Window.partitionBy(key, "_day").orderBy(F.col(start), F.col(end))
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(before, -1)
-    iv = iv.withColumn("_prev_end", F.max(end).over(in_day.rowsBetween(before, -1)))
+    # Both the day summaries and the numbering read these rows: materialise them
+    # once in the shared checkpoint folder instead of re-reading and
+    # re-deduplicating the raw records for each branch.
+    iv = iv.withColumn("_prev_end", F.max(end).over(in_day.rowsBetween(before, -1))).checkpoint()
     carry = iv.groupBy(key, "_day").agg(F.max(end).alias("_day_end")).withColumn(
         "_carry", F.max("_day_end").over(earlier_days)).select(key, "_day", "_carry")
     reach = F.greatest(F.col("_prev_end"), F.col("_carry"))
