@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions import nan_to_null
 from paceline.operators import activities as A
+from paceline.operators.calendar import materialize
 from paceline.sources import tables
 
 FEATURES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
@@ -109,8 +110,8 @@ def race_time_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(qualifies, best)).alias("best"),
         F.collect_list("projection").alias("projections"),
     ).withColumn("last_run_date", F.max("local_date").over(Window.partitionBy("subject_id")))
-    recent = daily.where(
-        (F.col("n") > 0) & (F.col("local_date") > F.date_sub(F.col("last_run_date"), RECENT_DAYS)))
+    recent = materialize(daily.where(
+        (F.col("n") > 0) & (F.col("local_date") > F.date_sub(F.col("last_run_date"), RECENT_DAYS))))
     per_person = recent.groupBy("subject_id", "last_run_date").agg(
         F.sum("n").alias("runs_considered"), F.min("best").alias("b"))
     medians = recent.select("subject_id", F.explode("projections").alias("p")).groupBy(

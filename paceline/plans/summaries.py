@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paceline.functions import GRAMS_TO_POUNDS, METERS_TO_MILES
 from paceline.operators import activities as A
 from paceline.operators import daily as D
-from paceline.operators.calendar import dense_range, month_start, week_start
+from paceline.operators.calendar import dense_range, materialize, month_start, week_start
 from paceline.operators.smoothing import smooth_per_key
 from paceline.operators.windows import top_n_per_key
 from paceline.plans import sqlparts as _Q
@@ -247,7 +247,8 @@ def multi_run_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_mileage_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run miles per calendar week (empty weeks included) and the change on the week before."""
     runs = runs_table(spark, base_dir).withColumn("week_start", week_start(F.col("local_date")))
-    weekly = runs.groupBy("subject_id", "week_start").agg(F.sum("distance_miles").alias("miles"))
+    weekly = materialize(
+        runs.groupBy("subject_id", "week_start").agg(F.sum("distance_miles").alias("miles")))
     bounds = weekly.groupBy("subject_id").agg(F.min("week_start").alias("lo"),
                                               F.max("week_start").alias("hi"))
     weeks = dense_range(bounds, "lo", "hi", 7, "week_start")
@@ -263,8 +264,8 @@ def weekly_mileage_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def interpolated_daily_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     """A weight for every day between a person's first and last reading, filled linearly."""
-    measured = D.daily_weight(tables.weight_records(spark, base_dir)).where(
-        F.col("weight").isNotNull()).select(*K, "weight")
+    measured = materialize(D.daily_weight(tables.weight_records(spark, base_dir)).where(
+        F.col("weight").isNotNull()).select(*K, "weight"))
     bounds = measured.groupBy("subject_id").agg(F.min("local_date").alias("lo"),
                                                 F.max("local_date").alias("hi"))
     days = dense_range(bounds, "lo", "hi", 1, "local_date")
@@ -309,7 +310,8 @@ CHRONIC_ALPHA = 1 - math.exp(-1 / 42)
 def training_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acute (7-day) and chronic (42-day) exponentially weighted daily run miles."""
     runs = runs_table(spark, base_dir)
-    load = runs.groupBy(*K).agg(F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("load"))
+    load = materialize(
+        runs.groupBy(*K).agg(F.coalesce(F.sum("distance_miles"), F.lit(0.0)).alias("load")))
     bounds = load.groupBy("subject_id").agg(F.min("local_date").alias("lo"),
                                             F.max("local_date").alias("hi"))
     days = dense_range(bounds, "lo", "hi", 1, "local_date").join(load, K, "left").select(
