@@ -27,11 +27,3 @@ def dense_range(bounds: DataFrame, start: str, end: str, step_days: int, out: st
            else F.sequence(F.col(start), F.col(end), step))
     return bounds.select(*keys, F.explode(seq).alias(out))
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table once to the shared checkpoint folder and read it from there.
-
-    Used where one per-person daily (or weekly) table feeds two branches of a
-    plan, so the raw records behind it are scanned and deduplicated once.
-    """
-    return df.checkpoint()

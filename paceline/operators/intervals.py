@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.session import materialize
+
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
@@ -82,7 +84,7 @@ def sessions(intervals: DataFrame, start: str = "start", end: str = "end",
     # Both the day summaries and the numbering read these rows: materialise them
     # once in the shared checkpoint folder instead of re-reading and
     # re-deduplicating the raw records for each branch.
-    iv = iv.withColumn("_prev_end", F.max(end).over(in_day.rowsBetween(before, -1))).checkpoint()
+    iv = materialize(iv.withColumn("_prev_end", F.max(end).over(in_day.rowsBetween(before, -1))))
     carry = iv.groupBy(key, "_day").agg(F.max(end).alias("_day_end")).withColumn(
         "_carry", F.max("_day_end").over(earlier_days)).select(key, "_day", "_carry")
     reach = F.greatest(F.col("_prev_end"), F.col("_carry"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from paceline.functions import decode_epoch_ms
 from paceline.operators import daily as D
 from paceline.operators.versions import latest_per_key
-from paceline.session import dataset_path
+from paceline.session import dataset_path, materialize
 from paceline.sinks.snapshots import read_or_empty
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
@@ -204,7 +204,7 @@ def archive_daily_stats_from(archives: DataFrame) -> DataFrame:
     weights and distances do not reopen any archive.
     """
     tables_needed = ("weight_record_table", "distance_record_table")
-    landed = S.decode_archives(archives, tables_needed).checkpoint()
+    landed = materialize(S.decode_archives(archives, tables_needed))
     statuses = landed.where(F.col("part") == "status").select(
         "archive_path", "subject_id", "exported_at", "status")
     latest = S.with_status_latest(statuses).where("is_latest").select("archive_path")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions import nan_to_null
 from paceline.operators import activities as A
-from paceline.operators.calendar import materialize
+from paceline.session import materialize
 from paceline.sources import tables
 
 FEATURES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed",

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from paceline.functions import GRAMS_TO_POUNDS, METERS_TO_MILES
 from paceline.operators import activities as A
 from paceline.operators import daily as D
-from paceline.operators.calendar import dense_range, materialize, month_start, week_start
+from paceline.operators.calendar import dense_range, month_start, week_start
 from paceline.operators.smoothing import smooth_per_key
 from paceline.operators.windows import top_n_per_key
 from paceline.plans import sqlparts as _Q
 from paceline.plans.daily import CURRENT_RECORDS_CTE as _CR
+from paceline.session import materialize
 from paceline.sources import tables
 
 K = ["subject_id", "local_date"]

@@ -12,7 +12,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     # Jobs never depend on the zone (times are decoded as wall clock), but
@@ -55,6 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table once to the shared checkpoint folder and read it from there.
+
+    Used where one derived table feeds several branches of a plan, so the
+    records behind it are read and shuffled once; also cuts lineage. When the
+    folder is configured only on the session, the context is pointed at it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable path below the shared checkpoint folder (same path on every run)."""
     return "/".join([checkpoint_root(spark), "paceline", *parts])
