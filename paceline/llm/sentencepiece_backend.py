@@ -79,7 +79,7 @@ def parse_model(data: bytes) -> Model:
 
 
 def build_tokenizer(model: Model):
-    """The tokenizers pipeline that encodes as the model does."""
+    """The tokenizers pipeline that encodes texts as the model does, once they have their markers."""
     from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 
     ids = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
@@ -99,9 +99,8 @@ def build_tokenizer(model: Model):
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
     if model.squeeze_spaces:
         steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
-    if model.dummy_prefix:
-        steps.append(normalizers.Prepend(MARK))
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
+    if steps:
+        tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == _USER])
     return tokenizer
 
@@ -112,7 +111,7 @@ def word_pattern(model: Model) -> str:
     return f"{MARK}*[^{MARK}]+|{MARK}+" if apart else "(?s).+"
 
 
-def batch_encoder(built: str, words: str) -> Callable[[list[str]], list[list[int]]]:
+def batch_encoder(built: str, words: str, dummy_prefix: bool) -> Callable[[list[str]], list[list[int]]]:
     """Encodes batches of texts with a serialised tokenizer.
 
     Each distinct word is encoded once, in batches over several threads, and
@@ -122,12 +121,18 @@ def batch_encoder(built: str, words: str) -> Callable[[list[str]], list[list[int
     from tokenizers import Tokenizer, normalizers
 
     tokenizer = Tokenizer.from_str(built)
-    normalizer, tokenizer.normalizer = tokenizer.normalizer, normalizers.Sequence([])
+    normalizer = tokenizer.normalizer
+    if normalizer:
+        tokenizer.normalizer = normalizers.Sequence([])
     find, known, held = re.compile(words).findall, {}, 0
 
+    def marked(text: str) -> str:
+        text = normalizer.normalize_str(text) if normalizer else text
+        return (MARK * dummy_prefix + text).replace(" ", MARK) if text else ""
+
     def encode(texts: list[str]) -> list[list[int]]:
         nonlocal held
-        split = [find(normalizer.normalize_str(text)) if text else [] for text in texts]
+        split = [find(marked(text)) for text in texts]
         if held > _KNOWN_CHARS:
             known.clear()
             held = 0
@@ -171,7 +176,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_batch = batch_encoder(built, words)
+        encode_batch = batch_encoder(built, words, dummy_prefix)
         for batch in batches:
             at = 0
             for chunk in text_chunks(batch.column(1).to_pylist()):
