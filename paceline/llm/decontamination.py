@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.shingles import windows, word_hashes
-from paceline.llm.tables import read
+from paceline.llm.tables import read, rows_of
 from paceline.llm.token_blocks import text_chunks
 
 WINDOW = 5
@@ -137,8 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, perc
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return rows_of(docs, find_leaks(docs, benchmark).select("doc_id"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

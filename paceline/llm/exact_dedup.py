@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm.tables import read, stored
+from paceline.llm.tables import read, rows_of, stored
 from paceline.session import fresh_work_path
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # Each batch saves what it changed, not the whole state again.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -30,7 +34,7 @@ def text_digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def register(fingerprints: DataFrame, state_dir: str, files_per_batch: int = 64) -> DataFrame:
+def register(fingerprints: DataFrame, state_dir: str, files_per_batch: int = 4096) -> DataFrame:
     """Stream fingerprints into the keyed state below ``state_dir`` and return the state.
 
     ``fingerprints`` (doc_id, digest, locator) is a table of files; calling
@@ -43,14 +47,16 @@ def register(fingerprints: DataFrame, state_dir: str, files_per_batch: int = 64)
                 .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
     known = arriving.groupBy("digest").agg(F.min(F.struct("doc_id", "locator")).alias("first"),
                                            F.count("*").alias("copies"))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         (known.writeStream.outputMode("update").format("noop")
          .option("checkpointLocation", state_dir).trigger(availableNow=True)
          .start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(state_dir)
     first, copies = (F.col("value").getField(f.name)
                      for f in state.schema["value"].dataType.fields)
@@ -80,7 +86,9 @@ def duplicate_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
     found = keys.join(known.select("digest", "copies", F.col("first.doc_id").alias("keep_id")), "digest")
     alone = found.where("copies = 1").select("doc_id", "keep_id", F.col("copies").alias("group_size"), "text_sha256")
 
-    hits = stored(found.where("copies > 1").distinct().join(texts, "doc_id"), "hits")
+    repeated = stored(found.where("copies > 1").distinct(), "repeated")
+    hits = stored(rows_of(texts, repeated.select("doc_id")).join(repeated, "doc_id")
+                  .where(digest(F.col("normal")) == F.col("digest")), "hits")
     keepers = (hits.where("doc_id = keep_id").groupBy("digest")
                .agg(F.min("normal").alias("kept_text")))
     # The other text is null but for digests that two texts share.
@@ -99,7 +107,7 @@ def duplicate_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those whose text a smaller doc_id has too."""
     dropped = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows_of(docs, dropped, "left_anti")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.components import connected_components
 from paceline.llm.shingles import mix, windows, word_hashes
-from paceline.llm.tables import read, stored
+from paceline.llm.tables import read, rows_of, stored
 from paceline.llm.token_blocks import text_chunks
 
 SHINGLE = 5
@@ -133,9 +133,9 @@ def similar_pairs(docs: DataFrame, found: DataFrame, words: int, percent: int) -
                 batch.column(0), pa.array([x.view(np.int64) for x in _shingle_sets(batch, words)],
                                           pa.list_(pa.int64()))], ["id", "shingles"])
 
-    ends = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(ends, "doc_id").dropDuplicates(["doc_id"])
-                  .select("doc_id", "text").mapInArrow(full_sets, f"id {kind}, shingles array<long>"), "shingle-sets")
+    ends = found.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(rows_of(docs.select("doc_id", "text"), ends)
+                  .mapInArrow(full_sets, f"id {kind}, shingles array<long>"), "shingle-sets")
     both = (found.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b")
             .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
@@ -170,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE, percent: int =
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, for each group of near copies."""
     dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows_of(docs, dropped, "left_anti")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceline.session import fresh_work_path
 from paceline.sources.tables import table_path
@@ -22,3 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: So many identifiers fit any executor many times over.
+BROADCAST_ROWS = 1 << 20
+
+
+def rows_of(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose identifier is in ``ids`` (one column), or not in it (``left_anti``).
+
+    Long texts stay where they are if the identifiers are few enough to send to
+    every task; beyond that number both sides are shuffled.
+    """
+    ids = stored(ids.distinct(), "ids")
+    side = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return df.join(side, ids.columns[0], how).select(*df.columns)
