@@ -42,8 +42,9 @@ def _trigrams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.nda
     A word is a run of letters in lower case between two word ends, so every
     letter is the middle of one trigram.
     """
-    codes = np.frombuffer("\0".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    text = np.cumsum(codes == 0) if len(texts) > 1 else np.zeros(len(codes), int)
+    texts = [f"{text} ".lower() for text in texts]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    text = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
     codes = np.where(letters[codes], codes, np.uint32(0)).astype(np.uint64)
     codes = np.concatenate([[np.uint64(0)], codes, [np.uint64(0)]])
     middle = np.flatnonzero(codes[1:-1])
@@ -134,11 +135,10 @@ def identify(docs: DataFrame, model: Model, column: str = "identified") -> DataF
         for batch in batches:
             shares = np.concatenate([language_shares(chunk, model, letters) for chunk in text_chunks(batch.tolist())]
                                     or [np.zeros((0, len(model.languages)))])
-            shares = np.column_stack([shares, np.where(shares.sum(axis=1) > 0, -1.0, 0.0)])
-            score = shares.max(axis=1)
-            yield pd.DataFrame({"lang_pred": names[shares.argmax(axis=1)] if len(shares) else [],
-                                "score": np.clip(score, 0, 1),
-                                "languages": [list(names[:-1][row[:-1] > 0.01]) for row in shares]})
+            # The last column is one where no language has a share.
+            labels = np.column_stack([shares, shares.sum(axis=1) == 0]).argmax(axis=1)
+            yield pd.DataFrame({"lang_pred": names[labels], "score": shares.max(axis=1, initial=0).clip(0, 1),
+                                "languages": [list(names[:-1][row > 0.01]) for row in shares]})
 
     return docs.withColumn(column, predict("text"))
 

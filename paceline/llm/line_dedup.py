@@ -18,7 +18,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-@F.pandas_udf("text string, removed int")
 def _cut_lines(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Each text without the lines in its spans (first, last), and how many those were."""
     out = []
@@ -74,7 +73,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # A document has no more spans than lines, so they are no larger than its text.
     spans = (stored(repeated_lines(docs, window), "repeated-lines").groupBy("doc_id")
              .agg(F.collect_list(F.array("first_line", "last_line")).alias("_spans")))
-    cut = docs.join(spans, "doc_id", "left").withColumn("_cut", _cut_lines("text", "_spans"))
+    cut_lines = F.pandas_udf(_cut_lines, "text string, removed int")
+    cut = docs.join(spans, "doc_id", "left").withColumn("_cut", cut_lines("text", "_spans"))
     changed = F.col("_spans").isNotNull()
     return cut.withColumn("text", F.when(changed, F.col("_cut.text")).otherwise(F.col("text"))).select(
         *docs.columns, F.when(changed, F.col("_cut.removed")).otherwise(0).alias("removed_lines"))
