@@ -38,8 +38,9 @@ def parse_wall_clock(text: Column) -> Column:
 
 
 def parse_utc_instant(text: Column) -> Column:
-    """Read ISO text with a Z or offset as an instant; NULL when unparseable."""
-    return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp"))
+    """Read ISO text as an instant, in UTC where it has no Z or offset; NULL when unparseable."""
+    zoned = F.when(F.length(text) == 19, F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def nan_to_null(c: Column) -> Column:

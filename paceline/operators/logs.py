@@ -38,11 +38,6 @@ def merge_sources(stats: DataFrame, runs: DataFrame, since: str | None = None) -
     return left.join(right, K, "full").select(*LOG_COLUMNS)
 
 
-def since_date(log: DataFrame, since: str) -> DataFrame:
-    """Rows on or after ``since``."""
-    return log.where(F.col("local_date") >= F.lit(str(since)).cast("date"))
-
-
 def order_by_date(df: DataFrame) -> DataFrame:
     """Output order: person, date, then activity where present."""
     cols = [c for c in ("subject_id", "local_date", "activity_id") if c in df.columns]

@@ -21,13 +21,10 @@ from paceline.plans.summaries import runs_table
 from paceline.sources import tables
 
 # log2 of the HLL register count (relative standard error about 1.04 / 2^(k/2):
-# 0.8% at 14, 0.4% at 16) and the accuracy parameter of the quantile
+# 0.4% at 16) and the accuracy parameter of the quantile
 # summaries (rank error about 1 / accuracy).
-ACTIVE_LG_K = 14
 RECORDS_LG_K = 16
 QUANTILE_ACCURACY = 10_000
-# Dates whose estimate falls below this are recounted exactly.
-EXACT_BELOW = 1_000
 
 
 def active_subject_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,20 +38,13 @@ def active_subject_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_active_subjects_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct active people per local date; exact for small dates.
+    """Distinct active people per local date.
 
-    Dates whose sketch estimate is below ``EXACT_BELOW`` are recounted exactly
-    from their distinct (date, person) pairs; only those dates' pairs are
-    shuffled for the recount.
+    Pairs of date and person are combined before the shuffle, so the exact
+    count costs no more than a sketch and small dates need no second look.
     """
-    days = active_subject_days(spark, base_dir)
-    est = days.groupBy("local_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", ACTIVE_LG_K)).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("local_date")
-    exact = days.join(F.broadcast(small), "local_date", "left_semi").groupBy("local_date").agg(
-        F.countDistinct("subject_id").alias("exact"))
-    return est.join(exact, "local_date", "left").select(
-        "local_date", F.coalesce("exact", "estimate").cast("double").alias("active_subjects"))
+    return active_subject_days(spark, base_dir).groupBy("local_date").agg(
+        F.countDistinct("subject_id").cast("double").alias("active_subjects"))
 
 
 def approx_daily_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def archive_table_row_counts(spark: SparkSession, base_dir: str,
     out = output_path or dataset_path(spark, base_dir, "archives", "row_counts")
     tagged = S.table_row_counts_with_status(tables.export_archives(spark, base_dir))
     tagged.withColumn("outcome", F.when(F.col("status").isNull(), "counted").otherwise("unreadable")) \
-        .write.mode("overwrite").partitionBy("outcome").parquet(out)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("outcome").parquet(out)
     return read_or_empty(spark, f"{out}/outcome=counted", S.COUNT_SCHEMA).select(
         "archive_path", "subject_id", "table_name", "row_count")
 
@@ -103,7 +104,8 @@ def ingest_table(spark: SparkSession, base_dir: str, table: str,
     tagged = S.decode_archive_table_with_status(tables.export_archives(spark, base_dir), table)
     tagged = tagged.withColumns({c: decode_epoch_ms(F.col(c)) for c in TIME_COLUMNS[table]})
     tagged.withColumn("outcome", F.when(F.col("status").isNull(), "records").otherwise("quarantine")) \
-        .withColumnRenamed("status", "reason").write.mode("overwrite").partitionBy("outcome") \
+        .withColumnRenamed("status", "reason").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("outcome") \
         .parquet(out)
     return read_ingested(spark, out, table)
 

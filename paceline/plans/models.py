@@ -27,9 +27,8 @@ from paceline.sources import tables
 FEATURES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
             "total_elevation_gain", "average_heartrate"]
 HOLDOUT_BUCKETS = 5
-# Forest size: held-out accuracy is flat from 20 trees of depth 8 upward.
-NUM_TREES = 20
-MAX_DEPTH = 8
+NUM_TREES = 60
+MAX_DEPTH = 10
 
 
 def activity_features(activities: DataFrame) -> DataFrame:
@@ -42,29 +41,31 @@ def activity_features(activities: DataFrame) -> DataFrame:
     ).withColumn("has_hr", F.col("average_heartrate").isNotNull().cast("double"))
 
 
-def type_estimator(seed: int = 7) -> Pipeline:
+def type_estimator(seed: int = 7, trees: int = NUM_TREES, depth: int = MAX_DEPTH) -> Pipeline:
     imputed = [f"{c}_f" for c in FEATURES]
     return Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="label", handleInvalid="keep"),
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed + ["has_hr"], outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=NUM_TREES,
-                               maxDepth=MAX_DEPTH, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
+                               maxDepth=depth, seed=seed),
     ])
 
 
-def activity_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+def activity_type_classifier(spark: SparkSession, base_dir: str, trees: int = NUM_TREES,
+                             depth: int = MAX_DEPTH) -> DataFrame:
     """Predicted type of every activity from a model trained on the non-held-out ones.
 
     Columns: activity_id, subject_id, type (fetched label), predicted_type,
-    confidence (probability of the predicted type), is_holdout.
+    confidence (probability of the predicted type), is_holdout. The forest has
+    ``trees`` trees of at most ``depth`` levels.
     """
     data = activity_features(tables.activities(spark, base_dir))
     # The indexer, imputer and every tree level pass over the training rows;
     # keep them in executor memory (spilling to disk) for the fit only.
     train = data.where(~F.col("is_holdout")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = type_estimator().fit(train)
+        model = type_estimator(trees=trees, depth=depth).fit(train)
     finally:
         train.unpersist()
     labels = model.stages[0].labels

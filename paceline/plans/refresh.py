@@ -18,7 +18,7 @@ from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
 from paceline.session import dataset_path, fresh_work_path
 from paceline.sinks.snapshots import (
-    path_exists, read_partitioned, refuse_input_overlap, remove_own_folder, write_partitioned,
+    path_exists, read_partitioned, refuse_input_overlap, remove_own_folder, write_snapshot,
 )
 from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
@@ -52,16 +52,24 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
                           tables.distance_records(spark, base_dir)).select(*DAILY_STATS_COLUMNS)
     fresh = stats.where(F.col("local_date").between(lo, hi)).withColumn(
         "month", month_start(F.col("local_date")))
-    staged = fresh
-    if path_exists(spark, out):
-        months = [F.lit(m).cast("date") for m in _months(from_date, to_date)]
+    staged, months = fresh, _months(from_date, to_date)
+    replaces = path_exists(spark, out)
+    if replaces:
         kept = spark.read.parquet(out).where(
-            F.col("month").isin(*months) & ~F.col("local_date").between(lo, hi))
+            F.col("month").isin(*(F.lit(m).cast("date") for m in months)) & ~F.col("local_date").between(lo, hi))
         staged = fresh.unionByName(kept.select(*fresh.columns))
     stage_path = fresh_work_path(spark, "staging", "daily_stats_by_month")
     staged.write.mode("overwrite").parquet(stage_path)
-    (spark.read.parquet(stage_path).repartition("month").write.mode("overwrite")
+    staged = spark.read.parquet(stage_path)
+    # Large months are split over several tasks and files.
+    (staged.hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out))
+    if replaces:
+        # A month that has lost all its rows has nothing to replace its partition.
+        filled = {str(row[0]) for row in staged.select("month").distinct().collect()}
+        for month in set(months) - filled:
+            if path_exists(spark, f"{out}/month={month}"):
+                staged.drop("month").limit(0).write.mode("overwrite").parquet(f"{out}/month={month}")
     remove_own_folder(spark, stage_path)
     return spark.read.parquet(out).where(F.col("local_date").between(lo, hi)).select(
         *DAILY_STATS_COLUMNS)
@@ -92,32 +100,29 @@ def current_health_records(spark: SparkSession, base_dir: str,
     return upsert_current_records(target, batch)
 
 
-def _step_done(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 LANDED_TABLES = ("weight_record_table", "distance_record_table")
 
 
-def land_archives_once(spark: SparkSession, archives: DataFrame, path: str,
-                       batch: str) -> DataFrame:
+def land_archives_once(spark: SparkSession, archives: DataFrame, path: str) -> DataFrame:
     """Open every archive not landed by an earlier run once; return everything landed so far.
 
     Each archive contributes one status row and its weight and distance rows
-    (``sources.archives.decode_archives``) under ``<path>/batch=<run>``; a
-    run's batch counts once complete, so a restart neither repeats nor loses
-    an archive, and later runs never reopen it.
+    (``sources.archives.decode_archives``). The archives of one run form a
+    version below ``path`` that counts once complete, so a stop neither repeats
+    nor loses an archive, and later runs never reopen it.
     """
     schema = S.multi_table_schema(LANDED_TABLES)
-    target = f"{path}/batch={batch}"
-    if not _step_done(spark, target):
-        todo = archives
-        if path_exists(spark, path):
-            done = spark.read.schema(schema).parquet(path).where(
-                F.col("part") == "status").select("archive_path")
-            todo = archives.join(done, "archive_path", "left_anti")
-        S.decode_archives(todo, LANDED_TABLES).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    batches = VersionedTable(spark, path)
+
+    def landed() -> DataFrame:
+        paths = [batches.version_path(v) for v in batches.versions()]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    known = landed().where(F.col("part") == "status").select("archive_path")
+    todo = archives.join(known, "archive_path", "left_anti")
+    if not todo.select("archive_path").isEmpty():
+        S.decode_archives(todo, LANDED_TABLES).write.parquet(batches.next_path())
+    return landed().select(*schema.names)
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None,
@@ -125,42 +130,36 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
                   state_path: str | None = None) -> DataFrame:
     """The scheduled refresh: ingest archives, merge fetches, rebuild and publish every log.
 
-    Each step writes its output under ``<state>/runs/<as_of>/`` and counts as
-    done once its ``_SUCCESS`` marker exists, so a restart after a stop skips
-    finished steps and a rerun reproduces the same output:
-
     1. open each archive not seen by an earlier run once, landing its health
        status and its weight and distance records;
     2. list unusable archives in a quarantine list, and take each person's
        records from their newest usable archive;
     3. upsert the activity fetches into the current activities table;
     4. build the log from table and archive records and publish it per person.
+
+    Each step commits a complete version of its table. A run after a stop
+    reuses the archives landed before it, and every run takes in all that has
+    arrived and its own parameters, so a rerun on the same inputs publishes the
+    same log.
     """
     if as_of is None:
         # Today in the session's time zone, resolved once so the run folder and
         # the activity bound agree even across midnight.
         as_of = spark.range(1).select(F.current_date()).first()[0]
-    as_of_key = str(as_of)
     root = state_path or dataset_path(spark, base_dir, "refresh")
-    run = f"{root}/runs/{as_of_key}"
     refuse_input_overlap(root, [tables.table_path(base_dir, n) for n in
                                 ("export_archives", "weight_records", "distance_records",
                                  "activities")])
     archives = tables.export_archives(spark, base_dir)
-    landed = land_archives_once(spark, archives, f"{root}/landed", as_of_key)
+    landed = land_archives_once(spark, archives, f"{root}/landed")
     report = S.with_status_latest(landed.where(F.col("part") == "status").select(
         "archive_path", "subject_id", "exported_at", "status"))
-    if not _step_done(spark, f"{run}/quarantine"):
-        report.where(F.col("status") != S.OK).write.mode("overwrite").parquet(f"{run}/quarantine")
+    VersionedTable(spark, f"{root}/quarantine").commit(report.where(F.col("status") != S.OK))
     latest = report.where("is_latest").select("archive_path")
     newest = landed.join(latest, "archive_path", "left_semi")
 
-    acts_path = f"{run}/current_activities"
-    if not _step_done(spark, acts_path):
-        merged = upsert_activity_batch(VersionedTable(spark, f"{root}/current_activities"),
-                                       tables.activities(spark, base_dir))
-        merged.write.mode("overwrite").parquet(acts_path)
-    current_acts = spark.read.parquet(acts_path).select(*ACTIVITY_COLUMNS)
+    current_acts = upsert_activity_batch(VersionedTable(spark, f"{root}/current_activities"),
+                                         tables.activities(spark, base_dir)).select(*ACTIVITY_COLUMNS)
 
     wcols = ["uuid", "subject_id", "last_modified_time", "local_date_time", "weight"]
     dcols = ["uuid", "subject_id", "last_modified_time", "local_date_time_start_time", "distance"]
@@ -171,12 +170,8 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     log = merge_sources(D.daily_stats(weights, distances),
                         A.run_metrics(current_acts, as_of, limit), since)
 
-    published = f"{root}/published/training_log"
-    marker = f"{run}/published"
-    if not _step_done(spark, marker):
-        write_partitioned(log.select(*LOG_COLUMNS), published, "subject_id", "parquet",
-                          ["local_date", "activity_id"])
-        spark.createDataFrame([(as_of_key,)], "as_of string").write.mode("overwrite").parquet(marker)
+    published = write_snapshot(log.select(*LOG_COLUMNS), f"{root}/published/training_log", "subject_id",
+                               "parquet", ["local_date", "activity_id"])
     return read_partitioned(spark, published, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
 
 

@@ -265,30 +265,19 @@ def weekly_mileage_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def interpolated_daily_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     """A weight for every day between a person's first and last reading, filled linearly."""
-    measured = materialize(D.daily_weight(tables.weight_records(spark, base_dir)).where(
-        F.col("weight").isNotNull()).select(*K, "weight"))
-    bounds = measured.groupBy("subject_id").agg(F.min("local_date").alias("lo"),
-                                                F.max("local_date").alias("hi"))
-    days = dense_range(bounds, "lo", "hi", 1, "local_date")
-    j = days.join(measured, K, "left").withColumn(
-        "_d", F.when(F.col("weight").isNotNull(), F.col("local_date")))
-    before = Window.partitionBy("subject_id").orderBy("local_date").rowsBetween(
-        Window.unboundedPreceding, 0)
-    after = Window.partitionBy("subject_id").orderBy("local_date").rowsBetween(
-        0, Window.unboundedFollowing)
-    j = j.select(
-        *K, "weight",
-        F.last("weight", ignorenulls=True).over(before).alias("w0"),
-        F.last("_d", ignorenulls=True).over(before).alias("d0"),
-        F.first("weight", ignorenulls=True).over(after).alias("w1"),
-        F.first("_d", ignorenulls=True).over(after).alias("d1"),
-    )
-    span = F.datediff("d1", "d0")
-    frac = F.datediff("local_date", "d0") / span
-    w = F.when(F.col("weight").isNotNull(), F.col("weight")).otherwise(
-        F.col("w0") + (F.col("w1") - F.col("w0")) * frac)
-    return j.select(*K, w.alias("weight"), (w * GRAMS_TO_POUNDS).alias("weight_lbs"),
-                    F.col("weight").isNotNull().alias("measured"))
+    following = Window.partitionBy("subject_id").orderBy("local_date")
+    measured = D.daily_weight(tables.weight_records(spark, base_dir)).where(
+        F.col("weight").isNotNull()).select(
+        "subject_id", F.col("local_date").alias("d0"), F.col("weight").alias("w0"),
+        F.lead("local_date").over(following).alias("d1"), F.lead("weight").over(following).alias("w1"))
+    # Each reading brings the days up to the next one.
+    last_day = F.coalesce(F.date_sub("d1", 1), F.col("d0"))
+    days = measured.withColumn("local_date", F.explode(F.sequence("d0", last_day)))
+    read = F.col("local_date") == F.col("d0")
+    share = F.datediff("local_date", "d0") / F.datediff("d1", "d0")
+    w = F.when(read, F.col("w0")).otherwise(F.col("w0") + (F.col("w1") - F.col("w0")) * share)
+    return days.select(*K, w.alias("weight"), (w * GRAMS_TO_POUNDS).alias("weight_lbs"),
+                       read.alias("measured"))
 
 
 TREND_ALPHA = 0.1

@@ -16,7 +16,7 @@ from paceline.plans import sqlparts as Q
 from paceline.plans.daily import DAILY_STATS_SQL
 from paceline.session import dataset_path
 from paceline.sinks.snapshots import (
-    export_rows, read_partitioned, refuse_input_overlap, write_partitioned,
+    export_rows, read_partitioned, refuse_input_overlap, write_snapshot,
 )
 from paceline.sources import tables
 
@@ -76,11 +76,11 @@ def _input_paths(base_dir: str, names) -> list[str]:
     return [tables.table_path(base_dir, n) for n in names]
 
 
-def publish_csv(log: DataFrame, output_path: str) -> None:
-    """Write one headed CSV snapshot per person, replacing that person's previous one."""
+def publish_csv(log: DataFrame, output_path: str) -> str:
+    """Write one headed CSV file per person as the next version; return that version's folder."""
     rows = export_rows(log).select(*[f.name for f in CSV_SCHEMA.fields])
-    write_partitioned(rows, output_path, "subject_id", "csv", ["local_date", "activity_id"],
-                      header=True)
+    return write_snapshot(rows, output_path, "subject_id", "csv", ["local_date", "activity_id"],
+                          header=True)
 
 
 def publish_training_log(spark: SparkSession, base_dir: str, as_of: str | dt.date | None = None,
@@ -95,8 +95,8 @@ def publish_training_log(spark: SparkSession, base_dir: str, as_of: str | dt.dat
     out = output_path or dataset_path(spark, base_dir, "published", "training_log_csv")
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities"]))
-    publish_csv(training_log(spark, base_dir, as_of, since, limit), out)
-    written = read_partitioned(spark, out, CSV_SCHEMA, "csv", header=True)
+    version = publish_csv(training_log(spark, base_dir, as_of, since, limit), out)
+    written = read_partitioned(spark, version, CSV_SCHEMA, "csv", header=True)
     return written.select("subject_id", *[c for c in LOG_COLUMNS if c != "subject_id"])
 
 
@@ -108,9 +108,9 @@ def publish_training_log_parquet(spark: SparkSession, base_dir: str,
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities"]))
     log = training_log(spark, base_dir, as_of, since, limit)
-    write_partitioned(log.select(*LOG_COLUMNS), out, "subject_id", "parquet",
-                      ["local_date", "activity_id"])
-    return read_partitioned(spark, out, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
+    version = write_snapshot(log.select(*LOG_COLUMNS), out, "subject_id", "parquet",
+                             ["local_date", "activity_id"])
+    return read_partitioned(spark, version, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
 
 
 def current_notes(log_notes: DataFrame) -> DataFrame:
@@ -152,12 +152,12 @@ def merge_log_with_notes(spark: SparkSession, base_dir: str, as_of: str | dt.dat
     out = output_path or dataset_path(spark, base_dir, "published", "training_log_with_notes")
     refuse_input_overlap(out, _input_paths(base_dir, ["weight_records", "distance_records",
                                                       "activities", "log_notes"]))
-    write_partitioned(merged, out, "subject_id", "parquet", ["local_date", "activity_id"])
+    version = write_snapshot(merged, out, "subject_id", "parquet", ["local_date", "activity_id"])
     schema = T.StructType(LOG_SCHEMA.fields + [
         T.StructField("note", T.StringType()), T.StructField("effort", T.IntegerType()),
         T.StructField("shoe", T.StringType()),
     ])
-    return read_partitioned(spark, out, schema, "parquet").select(*LOG_COLUMNS, *NOTE_COLUMNS)
+    return read_partitioned(spark, version, schema, "parquet").select(*LOG_COLUMNS, *NOTE_COLUMNS)
 
 
 def _log_sql(as_of, limit: int) -> str:

@@ -1,33 +1,33 @@
-"""Partition-replacing snapshot writers.
+"""Writers of published snapshots, partitioned by person.
 
-A published log is written partitioned by person with dynamic partition
-overwrite: the people present in the written rows get their folder replaced
-entirely, everyone else's folder is left alone.
+Each publication is a complete new version below the output folder. Readers see
+the previous one until the new one is whole, and nothing of an earlier
+publication remains in a later one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.sinks.versioned import VersionedTable
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file://"):
-        p = p[len("file://"):]
-    elif p.startswith("file:"):
-        p = p[len("file:"):]
-    return p
+
+def _resolved(path: str) -> str:
+    """The path with its file system and without relative parts."""
+    spark = SparkSession.active()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
 def refuse_input_overlap(output_path: str, input_paths: Iterable[str]) -> None:
     """Raise if the output would overwrite (or sit inside) one of the job's inputs."""
-    out = _norm(output_path)
+    out = _resolved(output_path)
     for src in input_paths:
-        s = _norm(src)
+        s = _resolved(src)
         if out == s or out.startswith(s + "/") or s.startswith(out + "/"):
             raise ValueError(f"output path {output_path!r} overlaps input {src!r}")
 
@@ -47,7 +47,7 @@ def export_rows(df: DataFrame, date_col: str = "local_date") -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str,
                       sort_cols: Sequence[str] = (), header: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions written.
+    """Write ``df`` partitioned by ``partition_col`` into a new folder.
 
     Rows are hash-distributed on the partition column first, so each partition
     folder is written by one task as one file (a person's log is bounded by
@@ -56,13 +56,20 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str,
     out = df.repartition(partition_col)
     if sort_cols:
         out = out.sortWithinPartitions(partition_col, *sort_cols)
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(partition_col))
+    writer = out.write.partitionBy(partition_col)
     if fmt == "csv":
         writer = writer.option("header", header).option("nullValue", "").option("emptyValue", "")
     writer.format(fmt).save(path)
 
 
+def write_snapshot(df: DataFrame, path: str, partition_col: str, fmt: str,
+                   sort_cols: Sequence[str] = (), header: bool = False) -> str:
+    """Write ``df`` as the next version below ``path`` and return that version's folder."""
+    version = VersionedTable(df.sparkSession, path).next_path()
+    write_partitioned(df, version, partition_col, fmt, sort_cols, header)
+    return version
+
+
 def read_partitioned(spark, path: str, schema: T.StructType, fmt: str,
                      header: bool = False) -> DataFrame:
     """Read a table written by :func:`write_partitioned` with a declared schema."""

@@ -47,6 +47,14 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:010d}"
 
+    def next_path(self) -> str:
+        """A folder for the next version that holds nothing, not even a version left unfinished."""
+        fs, jvm = self._fs()
+        number = (self.latest_version() or 0) + 1
+        while fs.exists(jvm.org.apache.hadoop.fs.Path(self.version_path(number))):
+            number += 1
+        return self.version_path(number)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
         if v is None:

@@ -77,7 +77,9 @@ def open_database(content: bytes | None) -> tuple[str, sqlite3.Connection | None
     con = sqlite3.connect(":memory:")
     try:
         con.deserialize(bytes(image))
-        con.execute("SELECT name, type FROM sqlite_master").fetchall()
+        # Damaged pages are found before any row is read, so no part of an archive passes for all of it.
+        if con.execute("PRAGMA quick_check(1)").fetchone() != ("ok",):
+            raise sqlite3.DatabaseError("damaged pages")
     except (sqlite3.DatabaseError, ValueError, OverflowError):
         con.close()
         return BAD_DATABASE, None

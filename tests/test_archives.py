@@ -300,3 +300,18 @@ def test_archive_daily_stats_matches_brute_force(spark):
         for a, b in ((g.weight, e.weight), (g.distance, e.distance),
                      (g.distance_miles_7d_sum, e.sum7)):
             assert (pd.isna(a) and pd.isna(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_damaged_inner_pages_give_no_rows(spark):
+    weights = [(i.to_bytes(16, "big"), 1, 1, i, 0, i, 80000.0) for i in range(5000)]
+    data = bytearray(_db_bytes(lambda con: _schema(con, weights)))
+    # Deliberately corrupted for the test: a page in the middle of the weight records.
+    middle = len(data) // 2 // 4096 * 4096
+    data[middle:middle + 4096] = b"\xff" * 4096
+    archives = spark.createDataFrame(
+        [("a.zip", 1, dt.datetime(2025, 1, 1), bytearray(_zip({MEMBER: bytes(data)})))],
+        "archive_path string, subject_id long, exported_at timestamp, content binary")
+    assert S.archive_status(archives.first()["content"]) == S.BAD_DATABASE
+    assert S.decode_archive_table(archives, "weight_record_table").count() == 0
+    landed = S.decode_archives(archives, ("weight_record_table",)).select("part", "status").collect()
+    assert [tuple(row) for row in landed] == [("status", S.BAD_DATABASE)]

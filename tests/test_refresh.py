@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.plans import refresh as R
+from paceline.plans.archives import archive_daily_stats
 from paceline.plans.daily import DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_HEALTH_RECORDS_SQL
 from paceline.plans.training_log import training_log_sql
@@ -52,26 +53,49 @@ def _non_archive(df_pd, archive_subjects):
     return df_pd[~df_pd.subject_id.isin(archive_subjects)].reset_index(drop=True)
 
 
-def test_daily_refresh_resumes_and_is_idempotent(spark, scratch_dir):
-    base = data_dir("sf0.001")
-    state = os.path.join(scratch_dir, "refresh")
-    archive_subjects = set(
-        duck(base).execute("SELECT DISTINCT subject_id FROM export_archives").df().subject_id)
-    # A stop after the first step: the archives are landed, nothing else ran.
-    R.land_archives_once(spark, R.tables.export_archives(spark, base), f"{state}/landed", AS_OF)
-    got = R.daily_refresh(spark, base, AS_OF, state_path=state).toPandas()
-    expected = duck(base).execute(training_log_sql(AS_OF)).df()
-    assert_same_rows(_non_archive(got, archive_subjects), _non_archive(expected, archive_subjects),
-                     key=["subject_id", "local_date", "activity_id"])
-    archive_rows = got[got.subject_id.isin(archive_subjects)]
-    assert len(archive_rows) > 0
-    again = R.daily_refresh(spark, base, AS_OF, state_path=state).toPandas()
-    assert_same_rows(again, got, key=["subject_id", "local_date", "activity_id"])
-    assert os.path.exists(f"{state}/runs/{AS_OF}/quarantine/_SUCCESS")
-    later = R.daily_refresh(spark, base, "2025-07-01", state_path=state).toPandas()
-    assert_same_rows(later, got, key=["subject_id", "local_date", "activity_id"])
-    second_batch = spark.read.parquet(f"{state}/landed/batch=2025-07-01")
-    assert second_batch.count() == 0
-    first_batch = spark.read.parquet(f"{state}/landed/batch={AS_OF}")
-    statuses = first_batch.where("part = 'status'").toPandas()
-    assert len(statuses) == duck(base).execute("SELECT count(*) FROM export_archives").fetchone()[0]
+def test_backfill_empties_months_without_rows(spark, scratch_dir):
+    base, small = data_dir("sf0.001"), os.path.join(scratch_dir, "in")
+    out = os.path.join(scratch_dir, "stats")
+    R.backfill_daily_stats(spark, base, "2025-01-01", "2025-03-31", out)
+    in_february = "from_unixtime({} / 1000) LIKE '2025-02%'"
+    for name, column in (("weight_records", "local_date_time"),
+                         ("distance_records", "local_date_time_start_time")):
+        records = R.tables.read_table(spark, base, name)
+        records.where("NOT coalesce(" + in_february.format(column) + ", false)").write.parquet(
+            os.path.join(small, f"{name}.parquet"))
+    got = R.backfill_daily_stats(spark, small, "2025-01-01", "2025-03-31", out)
+    fresh = R.backfill_daily_stats(spark, small, "2025-01-01", "2025-03-31", os.path.join(scratch_dir, "fresh"))
+    assert got.where("month(local_date) = 2").count() == 0
+    assert_same_rows(got.toPandas(), fresh.toPandas(), key=["subject_id", "local_date"])
+
+
+def test_daily_refresh_takes_in_changes_on_the_same_day(spark, scratch_dir):
+    base, inputs = data_dir("sf0.001"), os.path.join(scratch_dir, "in")
+    state, key = os.path.join(scratch_dir, "refresh"), ["subject_id", "local_date", "activity_id"]
+    os.makedirs(inputs)
+    for name in ("weight_records", "distance_records"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(inputs, f"{name}.parquet"))
+    archives, activities = R.tables.export_archives(spark, base), R.tables.activities(spark, base)
+    held_back = archives.agg(F.max("archive_path")).first()[0]
+    archives.where(F.col("archive_path") != held_back).write.parquet(f"{inputs}/export_archives.parquet")
+    activities.where("activity_id % 2 = 0").write.parquet(f"{inputs}/activities.parquet")
+    # A stop after the first step, and a batch that was never finished.
+    R.land_archives_once(spark, R.tables.export_archives(spark, inputs), f"{state}/landed")
+    os.makedirs(f"{state}/landed/v=0000000009")
+    R.daily_refresh(spark, inputs, AS_OF, state_path=state)
+
+    archives.where(F.col("archive_path") == held_back).write.mode("append").parquet(f"{inputs}/export_archives.parquet")
+    activities.where("activity_id % 2 = 1").write.mode("append").parquet(f"{inputs}/activities.parquet")
+    got = R.daily_refresh(spark, inputs, AS_OF, "2025-03-01", 20, state).toPandas()
+    expected = R.daily_refresh(spark, base, AS_OF, "2025-03-01", 20, os.path.join(scratch_dir, "fresh")).toPandas()
+    assert_same_rows(got, expected, key=key)
+
+    # People whose data comes only from archives have the daily stats of their newest usable one.
+    stats = archive_daily_stats(spark, base).where("local_date >= '2025-03-01'").toPandas()
+    people = set(duck(base).execute("SELECT DISTINCT subject_id FROM export_archives").df().subject_id)
+    days = got[got.subject_id.isin(people) & got.distance_miles_7d_sum.notna()]
+    sums = stats.set_index(["subject_id", "local_date"]).distance_miles_7d_sum
+    assert len(days) and all(abs(sums[(r.subject_id, r.local_date)] - r.distance_miles_7d_sum) < 1e-9
+                             for r in days.itertuples())
+    others = duck(base).execute(training_log_sql(AS_OF, "2025-03-01", 20)).df()
+    assert_same_rows(_non_archive(got, people), _non_archive(others, people), key=key)

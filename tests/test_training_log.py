@@ -4,7 +4,7 @@ import os
 import pytest
 
 from paceline.plans import activities, training_log
-from tests.helpers import check_against_sql, data_dir
+from tests.helpers import assert_same_rows, check_against_sql, data_dir
 
 AS_OF = "2025-06-30"
 
@@ -112,7 +112,6 @@ def test_publish_training_log_parquet_replaces_partitions(spark, scratch_dir):
     rows = got.count()
     again = training_log.publish_training_log_parquet(spark, base, AS_OF, output_path=out)
     assert again.count() == rows
-    assert sorted(os.listdir(out)) == sorted(set(os.listdir(out)))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -129,3 +128,14 @@ def test_reapplying_a_batch_writes_no_new_version(spark, scratch_dir):
     activities.upsert_activities(spark, base, target)
     activities.upsert_activities(spark, base, target)
     assert VersionedTable(spark, target).versions() == [0]
+
+
+@pytest.mark.parametrize("publish", [
+    training_log.publish_training_log, training_log.publish_training_log_parquet,
+    training_log.merge_log_with_notes])
+def test_publishing_later_rows_leaves_none_of_the_earlier(spark, scratch_dir, publish):
+    base, out = data_dir("sf0.001"), os.path.join(scratch_dir, "log")
+    publish(spark, base, "2025-07-01", "2025-01-01", output_path=out)
+    again = publish(spark, base, "2025-07-01", "2025-06-28", output_path=out).toPandas()
+    fresh = publish(spark, base, "2025-07-01", "2025-06-28", output_path=os.path.join(scratch_dir, "fresh")).toPandas()
+    assert_same_rows(again, fresh)
