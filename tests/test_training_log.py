@@ -86,7 +86,7 @@ def test_publish_training_log_csv(spark, scratch_dir):
     got = training_log.publish_training_log(spark, base, AS_OF, output_path=out)
     check_against_sql(got, base, training_log.publish_training_log_sql(AS_OF),
                       ["subject_id", "local_date", "activity_id"])
-    folders = glob.glob(os.path.join(out, "subject_id=*"))
+    folders = glob.glob(os.path.join(out, "v=*", "subject_id=*"))
     assert folders
     for folder in folders:
         files = [f for f in glob.glob(os.path.join(folder, "*.csv"))]
