@@ -21,6 +21,8 @@ _STATE = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     # Each batch saves what it changed, not the whole state again.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Space set aside for logs would outweigh the state of a small partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm.tables import read, stored
+from paceline.llm.tables import read, rows_of, stored
 
 WINDOW = 3
 
@@ -74,10 +74,12 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     spans = (stored(repeated_lines(docs, window), "repeated-lines").groupBy("doc_id")
              .agg(F.collect_list(F.array("first_line", "last_line")).alias("_spans")))
     cut_lines = F.pandas_udf(_cut_lines, "text string, removed int")
-    cut = docs.join(spans, "doc_id", "left").withColumn("_cut", cut_lines("text", "_spans"))
-    changed = F.col("_spans").isNotNull()
-    return cut.withColumn("text", F.when(changed, F.col("_cut.text")).otherwise(F.col("text"))).select(
-        *docs.columns, F.when(changed, F.col("_cut.removed")).otherwise(0).alias("removed_lines"))
+    spans = stored(spans, "repeated-spans")
+    ids = spans.select("doc_id")
+    cut = (rows_of(docs, ids).join(spans, "doc_id").withColumn("_cut", cut_lines("text", "_spans"))
+           .withColumns({"text": F.col("_cut.text"), "removed_lines": F.col("_cut.removed")}))
+    whole = rows_of(docs, ids, "left_anti").withColumn("removed_lines", F.lit(0))
+    return whole.unionByName(cut.select(whole.columns))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_secrets(spark):
     key = "AKIA" + "Q7" * 8
     random64 = "kJ8vQz2LxW9mTfR4bYh7NcPdGs5eUa3X"
     texts = {1: f"é password = 'hunter22' {key} " + "0f" * 12, 2: "Passwort: geheim, ſecret=abcdefg token=abc", 3: None, 4: "",
-             5: f"see {random64} there", 6: "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa Donaudampfschifffahrtsgesellschaftskapitaen"}
+             5: f"see {random64} there", 6: "zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz Donaudampfschifffahrtsgesellschaftskapitaen"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r for r in secret_scan.find_secrets(docs).collect()}
     base = "assign:2:22,access:24:44,hex:45:69"
