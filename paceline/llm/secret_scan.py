@@ -54,9 +54,13 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _poisson_up_to(count: int, mean: float) -> float:
-    """P(X <= count) for a Poisson variable."""
-    logs = np.arange(count + 1) * math.log(mean) - np.array([math.lgamma(i + 1) for i in range(count + 1)]) - mean
-    return float(min(1.0, np.exp(logs).sum()))
+    """P(X <= count) for a Poisson variable, from the terms that are large enough to matter."""
+    reach = int(12 * math.sqrt(mean)) + 40
+    last = min(count, int(mean) + reach)
+    first = max(0, min(last, int(mean)) - reach)
+    start = first * math.log(mean) - math.lgamma(first + 1) - mean
+    steps = np.log(mean / np.arange(first + 1, last + 1))
+    return float(min(1.0, np.exp(start + np.cumsum([0.0, *steps])).sum()))
 
 
 def _two_sided(z: float) -> float:
@@ -66,7 +70,7 @@ def _two_sided(z: float) -> float:
 def ordinary_chance(token: str) -> float:
     """The chance that ordinary writing looks as random as ``token``; 1 if a test shows that it isn't random."""
     alphabet = min((a for a in _ALPHABETS if set(token) <= set(a)), key=len)
-    codes = np.array([alphabet.index(c) for c in token[:4096]], dtype=float)
+    codes = np.array([alphabet.index(c) for c in token], dtype=float)
     n, k = len(codes), len(alphabet)
     counts = np.bincount(codes.astype(int))
     equal_pairs, pairs = int((counts * (counts - 1)).sum()) // 2, n * (n - 1) / 2

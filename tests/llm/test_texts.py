@@ -51,6 +51,13 @@ def test_secrets(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_randomness_is_judged_over_the_whole_string():
+    # Both strings are made up for the test.
+    letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"), 20_000)
+    assert secret_scan.ordinary_chance("".join(letters)) < 1e-9
+    assert secret_scan.ordinary_chance("".join(letters[:5000]) + "a" * 20_000) == 1
+
+
 def test_leaks_with_other_numbers(spark):
     item = "A train leaves at 9:30 with 120 people and 14 km later, when Anna boards, 120 people get off before noon"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
