@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     jobs = catalogue()
     parser = argparse.ArgumentParser(prog="python -m paceline")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("base_dir", nargs="?", help="folder with one Parquet table per input")
+    parser.add_argument("base_dir", nargs="?", help="folder with one Parquet table per input, or of export archives")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")

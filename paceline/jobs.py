@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from paceline.plans import (
-    activities, approx, archives, daily, intervals, models, quality, refresh, summaries,
-    training_log,
+    accounts, activities, approx, archives, daily, intervals, models, publishing, quality, refresh, samples,
+    summaries, training_log,
 )
 from paceline.streaming import jobs as streams
 
 _MODULES = [daily, activities, training_log, archives, quality, refresh, summaries, intervals,
-            approx, models, streams]
+            approx, models, streams, samples, accounts, publishing]
 
 _EXCLUDE = {"build_training_log", "health_check", "ingest_table", "read_ingested",
             "read_quarantine", "upsert_records", "upsert_activity_batch", "upsert_current_records",
@@ -26,7 +26,7 @@ _EXCLUDE = {"build_training_log", "health_check", "ingest_table", "read_ingested
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """Every job taking ``(spark, base_dir, ...)``, by name."""
+    """Every job taking ``(spark, base_dir, ...)``, or a folder of archives in its place, by name."""
     found = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
@@ -35,6 +35,6 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
             if fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            if params[:2] in (["spark", "base_dir"], ["spark", "archives_dir"]):
                 found[name] = fn
     return dict(sorted(found.items()))

@@ -61,6 +61,15 @@ def overlap_pairs(left: DataFrame, right: DataFrame, keys: list[str], width: int
             .drop("_l_bucket", "_r_bucket", *[f"_r_{k}" for k in keys]))
 
 
+def covered_time(pairs: DataFrame, key: str) -> DataFrame:
+    """(key, covered_ms): how much of each ``l_`` interval of :func:`overlap_pairs` its partners cover together."""
+    start, end = F.greatest("l_start", "r_start"), F.least("l_end", "r_end")
+    before = Window.partitionBy(key).orderBy("_start", "_end").rowsBetween(Window.unboundedPreceding, -1)
+    parts = pairs.select(key, start.alias("_start"), end.alias("_end")).withColumn("_upto", F.max("_end").over(before))
+    fresh = F.greatest(F.lit(0), F.col("_end") - F.greatest("_start", "_upto"))
+    return parts.groupBy(key).agg(F.sum(fresh).alias("covered_ms"))
+
+
 def sessions(intervals: DataFrame, start: str = "start", end: str = "end",
              key: str = "subject_id") -> DataFrame:
     """Merge each key's overlapping or touching ``[start, end]`` intervals into sessions.

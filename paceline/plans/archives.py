@@ -7,7 +7,7 @@ through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,6 +198,74 @@ def merge_archive_distance_records(spark: SparkSession, base_dir: str,
         tables.export_archives(spark, base_dir), table), table)
 
 
+# What a change feed compares: record type and value column of each table.
+FEED_TABLES = {
+    "weight_record_table": ("weight", "weight"),
+    "distance_record_table": ("distance", "distance"),
+    "steps_record_table": ("steps", "count"),
+}
+
+
+def changes_between_exports(landed: DataFrame) -> DataFrame:
+    """Records added, changed or removed in each usable export since the person's previous one.
+
+    ``landed`` comes from ``decode_archives``. Every record takes part twice:
+    as new in its own export and as old in the next, so one aggregation finds
+    all differences.
+    """
+    usable = landed.where((F.col("part") == "status") & (F.col("status") == S.OK))
+    order = Window.partitionBy("subject_id").orderBy("exported_at", "archive_path")
+    following = usable.select("archive_path", F.lead("archive_path").over(order).alias("next_path"))
+    kind, value = F.lit(None).cast("string"), F.lit(None).cast("double")
+    for table, (name, column) in FEED_TABLES.items():
+        here = F.col("part") == table
+        kind, value = F.when(here, name).otherwise(kind), F.when(here, F.col(column).cast("double")).otherwise(value)
+    records = landed.where(F.col("part") != "status").join(following, "archive_path").select(
+        "archive_path", "next_path", "subject_id", kind.alias("record_type"), "uuid",
+        F.struct("last_modified_time", value.alias("value")).alias("record"))
+    nothing = F.lit(None).cast(records.schema["record"].dataType)
+    key = ["archive_path", "subject_id", "record_type", "uuid"]
+    both = records.select(*key, F.col("record").alias("new"), nothing.alias("old")).unionByName(
+        records.where("next_path is not null").select(
+            F.col("next_path").alias("archive_path"), *key[1:], nothing.alias("new"), F.col("record").alias("old")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return both.groupBy(*key).agg(F.max("new").alias("new"), F.max("old").alias("old")).select(
+        *key, change.alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
+    ).where("change is not null")
+
+
+def export_change_feed(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write and return what each full export changes against the person's previous usable one.
+
+    ``changes`` below the output folder holds the feed, ``quarantine`` the
+    unusable exports with their status.
+    """
+    out = output_path or dataset_path(spark, base_dir, "archives", "change_feed")
+    landed = materialize(S.decode_archives(tables.export_archives(spark, base_dir), tuple(FEED_TABLES),
+                                           required=tuple(FEED_TABLES)))
+    write_quarantine(landed, f"{out}/quarantine")
+    changes = changes_between_exports(landed)
+    changes.write.mode("overwrite").parquet(f"{out}/changes")
+    return spark.read.schema(changes.schema).parquet(f"{out}/changes")
+
+
+def write_quarantine(landed: DataFrame, path: str) -> None:
+    """List the unusable archives among ``landed`` (from ``decode_archives``) with their status."""
+    landed.where((F.col("part") == "status") & (F.col("status") != S.OK)).select(
+        "archive_path", "subject_id", "exported_at", "status").write.mode("overwrite").parquet(path)
+
+
+def newest_exports(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weight and distance records of each person's newest usable archive among ``landed``."""
+    statuses = landed.where(F.col("part") == "status").select(
+        "archive_path", "subject_id", "exported_at", "status")
+    latest = S.with_status_latest(statuses).where("is_latest").select("archive_path")
+    newest = landed.join(latest, "archive_path", "left_semi")
+    return (newest.where(F.col("part") == "weight_record_table"),
+            newest.where(F.col("part") == "distance_record_table"))
+
+
 def archive_daily_stats_from(archives: DataFrame) -> DataFrame:
     """Daily stats from each person's newest usable archive, opening every archive once.
 
@@ -207,13 +275,7 @@ def archive_daily_stats_from(archives: DataFrame) -> DataFrame:
     """
     tables_needed = ("weight_record_table", "distance_record_table")
     landed = materialize(S.decode_archives(archives, tables_needed))
-    statuses = landed.where(F.col("part") == "status").select(
-        "archive_path", "subject_id", "exported_at", "status")
-    latest = S.with_status_latest(statuses).where("is_latest").select("archive_path")
-    newest = landed.join(latest, "archive_path", "left_semi")
-    weights = newest.where(F.col("part") == "weight_record_table")
-    distances = newest.where(F.col("part") == "distance_record_table")
-    return D.daily_stats(weights, distances).select(
+    return D.daily_stats(*newest_exports(landed)).select(
         "subject_id", "local_date", "weight", "distance", "weight_lbs", "distance_miles",
         "distance_miles_7d_sum",
     )

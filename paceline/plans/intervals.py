@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.functions import decode_epoch_ms, nan_to_null
+from paceline.functions import decode_epoch_ms, meters_to_miles, nan_to_null, wall_clock_date
 from paceline.operators import activities as A
 from paceline.operators import intervals as I
 from paceline.operators.versions import current_records, latest_fetch
 from paceline.plans import sqlparts as Q
+from paceline.session import materialize
 from paceline.sources import tables
 
 
@@ -78,6 +79,39 @@ def double_counted_distance(spark: SparkSession, base_dir: str,
                         "distance_a", "distance_b")
 
 
+def daily_distance_counted_once(spark: SparkSession, base_dir: str, bucket_ms: int = I.HOUR_MS) -> DataFrame:
+    """Daily distance per person, with what several apps recorded at the same time counted once.
+
+    A person's apps are ranked by their number of records. Of a record, only the
+    time that no higher-ranked app covers counts, in proportion.
+    """
+    cur = _current_distance(spark, base_dir, [
+        "subject_id", "start_time", "end_time", "local_date_time_start_time", "distance", "data_origin"])
+    used = materialize(cur.select(
+        "uuid", "subject_id", "data_origin", "start_time", "end_time",
+        wall_clock_date(F.col("local_date_time_start_time")).alias("local_date"),
+        nan_to_null(F.col("distance")).alias("distance"),
+    ).where("end_time > start_time and local_date is not null and distance is not null"))
+    order = Window.partitionBy("subject_id").orderBy(F.col("n").desc(), "data_origin")
+    ranks = used.groupBy("subject_id", "data_origin").agg(F.count(F.lit(1)).alias("n")).select(
+        "subject_id", "data_origin", F.row_number().over(order).alias("rank"))
+    ranked = used.join(ranks, ["subject_id", "data_origin"])
+    left = ranked.where("rank > 1").select(
+        "subject_id", "uuid", F.col("rank").alias("l_rank"), F.col("start_time").alias("l_start"),
+        F.col("end_time").alias("l_end"))
+    right = ranked.select("subject_id", F.col("rank").alias("r_rank"), F.col("start_time").alias("r_start"),
+                          F.col("end_time").alias("r_end"))
+    pairs = I.overlap_pairs(left, right, ["subject_id"], bucket_ms, F.col("r_rank") < F.col("l_rank"))
+    covered = I.covered_time(pairs, "uuid")
+    covered_ms = F.coalesce("covered_ms", F.lit(0))
+    length = F.col("end_time") - F.col("start_time")
+    return used.join(covered, "uuid", "left").groupBy("subject_id", "local_date").agg(
+        F.sum(F.col("distance") * (length - covered_ms) / length).alias("distance"),
+        F.sum(F.col("distance") * covered_ms / length).alias("double_counted"),
+    ).select("subject_id", "local_date", "distance",
+             meters_to_miles(F.col("distance")).alias("distance_miles"), "double_counted")
+
+
 def run_interval_coverage(spark: SparkSession, base_dir: str,
                           bucket_ms: int = I.HOUR_MS) -> DataFrame:
     """For each run, the phone-recorded distance inside its elapsed time span."""
@@ -149,6 +183,24 @@ FROM iv a JOIN iv b ON a.subject_id = b.subject_id AND a.uuid < b.uuid
      AND a.data_origin <> b.data_origin AND least(a.e, b.e) - greatest(a.s, b.s) >= 1
 """
 
+DAILY_DISTANCE_COUNTED_ONCE_SQL = f"""
+WITH {_CUR_D},
+u AS (SELECT uuid, subject_id, data_origin, start_time AS s, end_time AS e, distance AS d,
+             {Q.ms_date('local_date_time_start_time')} AS local_date
+      FROM cd WHERE end_time > start_time AND local_date_time_start_time IS NOT NULL AND {Q.nan_null('distance')} IS NOT NULL),
+r AS (SELECT subject_id, data_origin, row_number() OVER (PARTITION BY subject_id ORDER BY count(*) DESC, data_origin) AS rank
+      FROM u GROUP BY subject_id, data_origin),
+x AS (SELECT * FROM u JOIN r USING (subject_id, data_origin)),
+o AS (SELECT a.uuid, greatest(a.s, b.s) AS s, least(a.e, b.e) AS e
+      FROM x a JOIN x b ON a.subject_id = b.subject_id AND b.rank < a.rank AND a.s < b.e AND b.s < a.e),
+g AS (SELECT *, max(e) OVER (PARTITION BY uuid ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS upto FROM o),
+c AS (SELECT uuid, sum(greatest(0, e - greatest(s, coalesce(upto, s)))) AS covered FROM g GROUP BY uuid)
+SELECT subject_id, local_date, sum(d * (e - s - coalesce(covered, 0)) / (e - s)) AS distance,
+       sum(d * (e - s - coalesce(covered, 0)) / (e - s)) * 0.000621371e0 AS distance_miles,
+       sum(d * coalesce(covered, 0) / (e - s)) AS double_counted
+FROM u LEFT JOIN c USING (uuid) GROUP BY subject_id, local_date
+"""
+
 RUN_INTERVAL_COVERAGE_SQL = f"""
 WITH {_CUR_D},
 ra AS (SELECT * FROM activities QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY fetched_at DESC) = 1),

@@ -42,6 +42,10 @@ ACTIVITIES = _struct(
     ("description", _S), ("fetched_at", _TS),
 )
 
+ACTIVITY_STREAMS = _struct(
+    ("activity_id", _L), ("offset_s", _L), ("distance", _D), ("speed", _D), ("heart_rate", _I)
+)
+
 LOG_NOTES = _struct(
     ("subject_id", _L), ("local_date", _DATE), ("note", _S), ("effort", _I), ("shoe", _S),
     ("edited_at", _TS),
@@ -57,6 +61,7 @@ TABLES = {
     "distance_records": DISTANCE_RECORDS,
     "steps_records": STEPS_RECORDS,
     "activities": ACTIVITIES,
+    "activity_streams": ACTIVITY_STREAMS,
     "log_notes": LOG_NOTES,
     "export_archives": EXPORT_ARCHIVES,
 }

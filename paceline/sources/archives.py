@@ -214,7 +214,7 @@ def multi_table_schema(tables: Sequence[str]) -> T.StructType:
     return T.StructType(fields)
 
 
-def _multi_decoder(tables: Sequence[str]):
+def _multi_decoder(tables: Sequence[str], required: Sequence[str]):
     """Per archive: one status row, then the rows of each requested table it holds."""
     out_cols = multi_table_schema(tables).names
 
@@ -228,7 +228,7 @@ def _multi_decoder(tables: Sequence[str]):
                 if con is not None:
                     try:
                         present = set(_tables(con))
-                        if not all(t in present for t in REQUIRED_TABLES):
+                        if not all(t in present for t in required):
                             status = MISSING_TABLE
                     except sqlite3.DatabaseError:
                         con.close()
@@ -262,13 +262,15 @@ def _multi_decoder(tables: Sequence[str]):
     return decode
 
 
-def decode_archives(archives: DataFrame, tables: Sequence[str]) -> DataFrame:
+def decode_archives(archives: DataFrame, tables: Sequence[str],
+                    required: Sequence[str] = REQUIRED_TABLES) -> DataFrame:
     """Status of every archive and the rows of several record tables, opening each archive once.
 
     ``part`` tells the row kind: ``status`` rows carry the archive's health
-    status; table rows carry that table's columns (others NULL).
+    status (usable ones hold all ``required`` tables); table rows carry that
+    table's columns (others NULL).
     """
-    return _spread(archives).mapInPandas(_multi_decoder(tables), multi_table_schema(tables))
+    return _spread(archives).mapInPandas(_multi_decoder(tables, required), multi_table_schema(tables))
 
 
 def _status_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -333,15 +335,17 @@ def table_row_counts(archives: DataFrame) -> DataFrame:
 def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """Archives stored as files under ``exports/<subject_id>/...zip``.
 
-    The person comes from the folder name and the export time from the file's
-    modification time.
+    The person comes from the folder name and the export date from the
+    ``yyyymmdd`` at the end of the file name. Only files without such a date
+    count as exported when they were last modified.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path))
     return files.select(
         F.col("path").alias("archive_path"),
         F.regexp_extract("path", r"/(\d+)/[^/]+$", 1).try_cast("bigint").alias("subject_id"),
-        F.col("modificationTime").alias("exported_at"),
+        F.coalesce(F.try_to_timestamp(F.regexp_extract("path", r"(\d{8})\.zip$", 1), F.lit("yyyyMMdd")),
+                   "modificationTime").alias("exported_at"),
         "content",
     )
 

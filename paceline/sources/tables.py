@@ -42,6 +42,10 @@ def activities(spark, base_dir):
     return read_table(spark, base_dir, "activities")
 
 
+def activity_streams(spark, base_dir):
+    return read_table(spark, base_dir, "activity_streams")
+
+
 def log_notes(spark, base_dir):
     return read_table(spark, base_dir, "log_notes")
 

@@ -1,123 +1,52 @@
-"""Turn a stream of record versions into a stream of signed changes.
-
-A streaming aggregation in update mode keeps, per record id, the versions
-seen so far together with the time of the micro-batch that brought each one
-(``current_timestamp()`` is fixed per micro-batch and recorded in the offset
-log, so a replayed batch sees the same value). For every record a batch
-touches, the latest version before the batch and the latest version after it
-are compared; when the version advanced, the batch emits the old version with
-``sign = -1`` and the new one with ``sign = +1``. Copies and stale versions
-emit nothing.
-
-Change rows of micro-batch ``n`` are written to ``changes/epoch=<n>``,
-replacing that folder when a batch is replayed, so summing ``sign``-weighted
-values over all change rows gives totals over current versions exactly once.
-Everything runs in the JVM, and a batch costs work in proportion to its size.
-
-Once more than ``COMPACT_AFTER`` epochs have landed since the last base, the
-net effect of all changes so far is written as ``base/upto=<n>`` (rows whose
-signs cancel drop out); readers take the newest base plus the epochs after it.
+"""Keep a table of the newest copy of every record up to date from a stream.
+
+A streaming aggregation keeps one row per key in its state: the copy with the
+greatest version so far. For every key that a micro-batch touches, that copy is
+landed in ``changes/epoch=<n>``, which a replayed batch writes again. Readers
+take the newest landed copy per key, so results depend on versions alone, never
+on when or in which order copies arrived. A batch costs work in proportion to
+its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.operators.versions import latest_per_key
 
-
 COMPACT_AFTER = 64
 
 
-def _payload(v: Column, names: list[str]) -> list[Column]:
-    return [v[n].alias(n) for n in names]
-
-
-def changes_of_batch(touched: DataFrame, key: str, version: str, names: list[str]) -> DataFrame:
-    """Signed change rows for one micro-batch of ``key, _versions`` state rows."""
-    now = F.array_max(F.col("_versions._arrival"))
-    x = touched.select(key, now.alias("_now"), F.explode("_versions").alias("v"))
-    earlier = F.col("v._arrival") < F.col("_now")
-    per_key = x.groupBy(key).agg(
-        F.max_by("v", F.col("v")[version]).alias("new"),
-        F.max_by(F.when(earlier, F.col("v")), F.when(earlier, F.col("v")[version])).alias("old"),
-    )
-    moved = per_key.where(F.col("old").isNull() | (F.col("old")[version] < F.col("new")[version]))
-    retract = moved.where(F.col("old").isNotNull()).select(
-        key, F.lit(-1).alias("sign"), *_payload(F.col("old"), names))
-    add = moved.select(key, F.lit(1).alias("sign"), *_payload(F.col("new"), names))
-    return retract.unionByName(add)
-
-
-def change_schema(stream: DataFrame, key: str, names: list[str]) -> T.StructType:
-    fields = {f.name: f for f in stream.schema.fields}
-    return T.StructType([fields[key], T.StructField("sign", T.IntegerType())]
-                        + [fields[n] for n in names])
-
-
-def land_version_changes(stream: DataFrame, key: str, version: str, names: list[str],
-                         root: str, run) -> DataFrame:
-    """Run the stream and return every change row landed under ``root`` so far."""
-    state = stream.select(key, version, *names).withColumn("_arrival", F.current_timestamp())
-    state = state.groupBy(key).agg(
-        F.collect_list(F.struct(version, "_arrival", *names)).alias("_versions"))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        changes_of_batch(batch, key, version, names).write.mode("overwrite").parquet(
-            f"{root}/changes/epoch={epoch_id}")
-
-    run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
-    identity = [key, *names]
-
-    def net(rows: DataFrame) -> DataFrame:
-        summed = rows.groupBy(*identity).agg(F.sum("sign").cast("int").alias("sign"))
-        return summed.where(F.col("sign") != 0)
-
-    log = EpochLog(stream.sparkSession, root, change_schema(stream, key, names), net)
-    log.compact_if_due()
-    return log.read()
-
-
-def land_upserts(stream: DataFrame, key: str, version: str, root: str, run) -> DataFrame:
-    """Run the stream; return every landed copy that advanced its key (newest copy wins on read).
+def land_newest(stream: DataFrame, key: str, version: str, root: str, run,
+                compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Run the stream; return the newest copy of every key landed under ``root`` so far.
 
-    Streaming state keeps per key the newest copy and the (version, batch
-    time) pairs seen; a batch lands the newest copy of each key whose version
-    advanced, so copies and stale fetches are never landed.
+    Once more than ``compact_after`` epochs have landed since the last base,
+    they are folded into a new one, so readers open a bounded number of epochs.
     """
-    cols = stream.columns
-    state = stream.withColumn("_arrival", F.current_timestamp()).groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.col(version)).alias("_newest"),
-        F.collect_list(F.struct(F.col(version).alias("v"), "_arrival")).alias("_seen"),
-    )
+    state = stream.groupBy(key).agg(F.max_by(F.struct(*stream.columns), F.col(version)).alias("_newest"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        now = F.array_max(F.col("_seen._arrival"))
-        before = F.array_max(F.transform(
-            F.filter("_seen", lambda x: x["_arrival"] < now), lambda x: x["v"]))
-        advanced = batch.where(before.isNull() | (F.col("_newest")[version] > before))
-        advanced.select("_newest.*").write.mode("overwrite").parquet(
-            f"{root}/changes/epoch={epoch_id}")
+        batch.select("_newest.*").write.mode("overwrite").parquet(f"{root}/changes/epoch={epoch_id}")
 
     run(state.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
 
     def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [key], [F.col(version).desc()], cols)
+        return latest_per_key(rows, [key], [F.col(version).desc()], stream.columns)
 
     log = EpochLog(stream.sparkSession, root, stream.schema, newest)
-    log.compact_if_due()
+    log.compact_if_due(compact_after)
     return newest(log.read())
 
 
 class EpochLog:
     """Rows landed per micro-batch under ``changes/epoch=<n>``, plus an optional folded base.
 
-    ``fold`` turns any set of landed rows into the equivalent smaller set (net
-    signed changes, or the newest copy per key); compaction writes the fold of
-    everything landed as ``base/upto=<n>``, and readers take the newest base
-    plus the epochs after it.
+    ``fold`` turns any set of landed rows into the equivalent smaller set (the
+    newest copy per key); compaction writes the fold of everything landed as
+    ``base/upto=<n>``, and readers take the newest base plus the epochs after it.
     """
 
     def __init__(self, spark, root: str, schema: T.StructType, fold):
@@ -160,9 +89,9 @@ class EpochLog:
                 f"{self.root}/base/upto={base}").select(*self.schema.names).unionByName(rows)
         return rows
 
-    def compact_if_due(self) -> None:
-        """Fold everything landed into a new base once enough epochs have accumulated."""
+    def compact_if_due(self, compact_after: int) -> None:
+        """Fold everything landed into a new base once more than ``compact_after`` epochs follow the last."""
         later = self._later_epochs()
-        if len(later) > COMPACT_AFTER:
+        if len(later) > compact_after:
             self.fold(self.read()).select(*self.schema.names).write.mode("overwrite").parquet(
                 f"{self.root}/base/upto={later[-1]}")

@@ -4,13 +4,11 @@ Progress lives in each query's checkpoint (source offsets, commits and
 operator state) below the shared checkpoint folder.
 
 * Record ingest appends typed rows through the exactly-once file sink.
-* Revisable aggregates (daily distance, latest weight) keep each record's
-  versions in the state store and land signed change rows
-  (``paceline.streaming.changes``), so a micro-batch costs work in
-  proportion to its own size.
-* The activities upsert lands only the copies that advance an activity and
-  reads the newest landed copy per activity (merge on read, with periodic
-  folding into a base).
+* Revisable tables (daily distance, latest weight, current activities) keep
+  each record's newest version in the state store and land it whenever the
+  record arrives again (``paceline.streaming.changes``), so a micro-batch
+  costs work in proportion to its own size. Readers take the newest landed
+  version; landed batches are folded into a base now and then.
 * Landed batches go to ``epoch=<n>`` folders numbered by the batch id; a batch
   replayed after a failure rewrites its own folder.
 """
@@ -26,7 +24,7 @@ from paceline.operators.versions import latest_per_key
 from paceline.plans import sqlparts as Q
 from paceline.plans.activities import ACTIVITY_COLUMNS, UPSERT_ACTIVITIES_SQL
 from paceline.session import dataset_path
-from paceline.streaming.changes import land_upserts, land_version_changes
+from paceline.streaming.changes import COMPACT_AFTER, land_newest
 from paceline.streaming.sources import stream_table
 
 INGEST_COLUMNS = ["uuid", "row_id", "subject_id", "last_modified_time", "start_time", "end_time",
@@ -73,44 +71,33 @@ def stream_ingest_distance_records(
 
 def stream_activity_upserts(
         spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-        state_path: str | None = None) -> DataFrame:
+        state_path: str | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Apply streamed activity fetches to the current activities table (latest fetch wins).
 
-    Each micro-batch lands only the copies that advance their activity, so a
-    batch costs work in proportion to its size; the current table is the
-    newest landed copy per activity, and landed epochs are folded into a new
-    base once enough accumulate (merge on read).
+    The current table is the newest landed copy per activity (merge on read).
     """
     root = _state_root(spark, "activity_upserts", base_dir, state_path)
     fetches = stream_table(spark, base_dir, "activities", max_files_per_trigger).select(
         *ACTIVITY_COLUMNS)
-    return land_upserts(fetches, "activity_id", "fetched_at", root, _run).select(*ACTIVITY_COLUMNS)
+    return land_newest(fetches, "activity_id", "fetched_at", root, _run, compact_after)
 
 
 def stream_daily_distance(
         spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-        state_path: str | None = None) -> DataFrame:
+        state_path: str | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Per-person daily distance totals kept current as records and revisions stream in.
 
-    The record stream becomes a change stream (per uuid, the old version
-    retracted and the new one added when a newer version arrives), landed
-    once per micro-batch; totals are the signed sums of the changes, so a revision
-    that moves a record to another date updates both dates and repeats count
-    once. Work per micro-batch is proportional to the batch, not the history.
+    Totals are sums over the newest version of every record, so a revision that
+    moves a record to another date updates both dates and repeats count once.
     """
     root = _state_root(spark, "daily_distance", base_dir, state_path)
     records = stream_table(spark, base_dir, "distance_records", max_files_per_trigger).select(
         "uuid", "last_modified_time", "subject_id",
         wall_clock_date(F.col("local_date_time_start_time")).alias("local_date"),
         nan_to_null(F.col("distance")).alias("distance"))
-    landed = land_version_changes(records, "uuid", "last_modified_time",
-                                  ["subject_id", "local_date", "distance"], root, _run).where(
-        F.col("local_date").isNotNull())
-    totals = landed.groupBy("subject_id", "local_date").agg(
-        F.sum(F.col("sign") * F.coalesce(F.col("distance"), F.lit(0.0))).alias("distance"),
-        F.sum("sign").alias("record_count"))
-    return totals.where(F.col("record_count") > 0).select(
-        "subject_id", "local_date", "distance", F.col("record_count").cast("bigint"))
+    current = land_newest(records, "uuid", "last_modified_time", root, _run, compact_after)
+    return current.where("local_date is not null").groupBy("subject_id", "local_date").agg(
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance"), F.count(F.lit(1)).alias("record_count"))
 
 
 def latest_weight_per_subject(current: DataFrame) -> DataFrame:
@@ -131,22 +118,18 @@ def latest_weight_per_subject(current: DataFrame) -> DataFrame:
 
 def stream_latest_weight(
         spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-        state_path: str | None = None) -> DataFrame:
+        state_path: str | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Each person's newest weight reading and that day's mean, kept current from a stream.
 
-    As for daily distance, record versions become signed change rows landed
-    exactly once; the current readings are the (uuid, version) rows whose
-    signs sum to one, and a late reading only replaces the latest if newer.
+    As for daily distance, only the newest version of every record counts; a
+    late reading replaces the latest only if it was taken later.
     """
     root = _state_root(spark, "latest_weight", base_dir, state_path)
     records = stream_table(spark, base_dir, "weight_records", max_files_per_trigger).select(
         "uuid", "last_modified_time", "subject_id", "local_date_time",
         nan_to_null(F.col("weight")).alias("weight"))
-    landed = land_version_changes(records, "uuid", "last_modified_time",
-                                  ["subject_id", "local_date_time", "weight"], root, _run)
-    current = landed.groupBy("uuid", "subject_id", "local_date_time", "weight").agg(
-        F.sum("sign").alias("n")).where(F.col("n") > 0)
-    return latest_weight_per_subject(current)
+    return latest_weight_per_subject(
+        land_newest(records, "uuid", "last_modified_time", root, _run, compact_after))
 
 
 # Expected-result SQL (DuckDB dialect) for the final state of each stream over all input rows.

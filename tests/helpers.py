@@ -10,6 +10,7 @@ import pandas as pd
 
 TABLE_NAMES = [
     "subjects", "weight_records", "distance_records", "steps_records", "activities",
+    "activity_streams",
     "log_notes", "export_archives",
 ]
 

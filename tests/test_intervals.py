@@ -8,6 +8,7 @@ CASES = [
     ("distance_sessions", P.DISTANCE_SESSIONS_SQL, ["subject_id", "session_start"]),
     ("distance_by_day_prorated", P.DISTANCE_BY_DAY_PRORATED_SQL, ["subject_id", "local_date"]),
     ("double_counted_distance", P.DOUBLE_COUNTED_DISTANCE_SQL, ["uuid_a", "uuid_b"]),
+    ("daily_distance_counted_once", P.DAILY_DISTANCE_COUNTED_ONCE_SQL, ["subject_id", "local_date"]),
     ("run_interval_coverage", P.RUN_INTERVAL_COVERAGE_SQL, ["activity_id"]),
 ]
 
@@ -84,3 +85,10 @@ def test_sessions_match_brute_force_on_random_intervals(spark):
     got = sorted((r.subject_id, r.session_start, r.session_end, r.record_count, r.total_value or 0.0,
                   len(r.origins)) for r in I.sessions(df).collect())
     assert got == _brute_sessions(rows)
+
+
+def test_covered_time_counts_each_moment_once(spark):
+    pairs = spark.createDataFrame([("a", 0, 100, -5, 20), ("a", 0, 100, 10, 30), ("a", 0, 100, 12, 15),
+                                   ("a", 0, 100, 90, 200), ("b", 5, 6, 0, 9)],
+                                  "id string, l_start long, l_end long, r_start long, r_end long")
+    assert {r.id: r.covered_ms for r in I.covered_time(pairs, "id").collect()} == {"a": 40, "b": 1}

@@ -63,16 +63,15 @@ def test_stream_restart_in_batches(spark, scratch_dir, job, table, sql, key, new
     ("stream_daily_distance", "distance_records", STREAM_DAILY_DISTANCE_SQL, ["subject_id", "local_date"]),
     ("stream_activity_upserts", "activities", UPSERT_ACTIVITIES_SQL, ["activity_id"]),
 ])
-def test_compaction_keeps_results(spark, scratch_dir, monkeypatch, job, table, sql, key):
-    from paceline.streaming import changes
-    monkeypatch.setattr(changes, "COMPACT_AFTER", 1)
+def test_compaction_keeps_results(spark, scratch_dir, job, table, sql, key):
     src = data_dir("odd")
     staged = os.path.join(scratch_dir, "in")
     state = os.path.join(scratch_dir, "state")
     fn = getattr(J, job)
+    options = {"max_files_per_trigger": 1, "state_path": state, "compact_after": 1}
     split_table(src, table, staged, parts=6, upto=3)
-    fn(spark, staged, max_files_per_trigger=1, state_path=state).count()
+    fn(spark, staged, **options).count()
     split_table(src, table, staged, parts=6)
-    check_against_sql(fn(spark, staged, max_files_per_trigger=1, state_path=state), staged, sql, key)
+    check_against_sql(fn(spark, staged, **options), staged, sql, key)
     assert os.path.isdir(os.path.join(state, "base"))
-    check_against_sql(fn(spark, staged, max_files_per_trigger=1, state_path=state), staged, sql, key)
+    check_against_sql(fn(spark, staged, **options), staged, sql, key)
