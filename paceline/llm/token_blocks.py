@@ -14,9 +14,11 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from paceline.session import fresh_work_path
 BLOCK = 1024
 PAGE = 1 << 18
 PERCENTILE = 95
+_KNOWN_IDS = 1 << 22
+_JOINED = 200
 _HEAD = "<IHHB"  # smallest id, ids, exceptions, bits an id
 
 
@@ -67,26 +71,96 @@ def text_chunks(texts: list[str | None], most_chars: int = 1 << 20) -> Iterator[
         yield chunk
 
 
+def _load(model: str):
+    """A tokenizer from JSON text, to which strings of special tokens within a text are ordinary text."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def library_encoder(path: str) -> Callable[[], Callable[[list[str]], Iterable[list[int]]]]:
     """Makes, in a task, the function that encodes texts by a tokenizers JSON file.
 
-    The file is read here and travels with the tasks. Strings of special tokens
-    within a text are ordinary text.
+    The file is read here and travels with the tasks.
     """
     with open(path, encoding="utf-8") as file:
         model = file.read()
 
     def make():
-        os.environ.setdefault("RAYON_NUM_THREADS", "2")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
+        tokenizer = _load(model)
         return lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     return make
 
 
+def _ids_of_words(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes words: all their ids one after the other, and where those of each word end.
+
+    Many words go through the library as one text, which saves most of its time.
+    Their tokens stand for as many bytes as they have once they are normalised.
+    """
+    suffix, bytes_of = tokenizer.model.end_of_word_suffix or "", np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        bytes_of[i] = len(token.removesuffix(suffix))
+
+    def length(word: str) -> int:
+        if word.isascii() or not tokenizer.normalizer:
+            return len(word.encode())
+        return len("".join(tokenizer.normalizer.normalize_str(word).split(" ")).encode())
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [" ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        tokens, ends = np.cumsum(bytes_of[ids]), np.cumsum(np.fromiter(map(length, words), np.int64, len(words)))
+        last = np.searchsorted(tokens, ends, "right")
+        if not np.array_equal(np.concatenate([[0], tokens])[last], ends):
+            raise ValueError("the tokenizer is not byte-level, or keeps white space")
+        return ids, last
+
+    return encode
+
+
+def word_encoder(path: str) -> Callable[[], Callable[[list[str]], Iterable[np.ndarray]]]:
+    """As :func:`library_encoder`, for byte-level tokenizers that drop white space.
+
+    No token of theirs spans two words, so each distinct word is encoded once
+    and remembered until the memory for words is full.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = file.read()
+
+    def make():
+        ids_of, known = _ids_of_words(_load(model)), {}
+        # The ids of all known words one after the other, and where those of each word begin.
+        pool, starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+        def encode(texts: list[str]) -> list[np.ndarray]:
+            nonlocal pool, starts
+            if len(pool) > _KNOWN_IDS:
+                known.clear()
+                pool, starts = pool[:0], starts[:1]
+            split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+            words = split.flatten().dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            new = [word for word in distinct if word not in known]
+            ids, ends = ids_of(new)
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            pool, starts = np.concatenate([pool, ids]), np.concatenate([starts, len(pool) + ends])
+
+            word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+            ends = np.cumsum(np.concatenate([[0], starts[word + 1] - starts[word]]), dtype=np.int64)
+            ids = pool[np.repeat(starts[word] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+            return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+
+        return encode
+
+    return make
+
+
 def write_tokens(docs: DataFrame, path: str, make_encoder, end_id: int) -> None:
     """Encode the whole texts of ``docs`` (doc_id, text) in the order of doc_id into a new folder.
 
@@ -116,7 +190,7 @@ def write_tokens(docs: DataFrame, path: str, make_encoder, end_id: int) -> None:
             kind, keys, at = batch.column(0).type, batch.column(0).to_pylist(), 0
             for chunk in text_chunks(batch.column(1).to_pylist()):
                 for ids in encode(chunk):
-                    found.append(np.array([*ids, end_id], dtype=np.uint32))
+                    found.append(np.append(np.asarray(ids, np.uint32), np.uint32(end_id)))
                     names.append(keys[at])
                     at += 1
                     size += len(found[-1])
@@ -166,7 +240,7 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = fresh_work_path(spark, "tokens")
     write_tokens(read(spark, base_dir, "documents"), path,
-                 library_encoder(os.path.join(folder, "word_bpe_49k.json")), end_id=2)
+                 word_encoder(os.path.join(folder, "word_bpe_49k.json")), end_id=2)
     return read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"))

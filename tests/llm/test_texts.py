@@ -35,6 +35,15 @@ def test_language_shares_and_odd_texts(spark):
     assert {r.identified.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    by_word, whole = token_blocks.word_encoder(path)(), token_blocks.library_encoder(path)()
+    odd = ["", "  a b ", "It's J\u030c x\u00a0y \u00a0 z \x1c q <|endoftext|>", "a\x00b \u0301c e\u0301", "'s 't can't ' s",
+           "ΣΑΣ İI 3.14 \u2003x", "\n\t", "x" * 3000, ENGLISH * 50 + GERMAN, "\u00a0", "日本語 😀👍🏽 ok"]
+    for texts in (odd, odd[::-1], ["\u00a0 a"], [""]):
+        assert [list(ids) for ids in by_word(texts)] == list(whole(texts))
+
+
 def test_secrets(spark):
     # All of these credentials are made up for the test.
     key = "AKIA" + "Q7" * 8
@@ -85,7 +94,7 @@ def test_token_files(spark, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = {9: "Hello  world", 2: None, 4: "", 7: ENGLISH * 20_000, 5: "<|endoftext|> é 😀"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    token_blocks.write_tokens(docs, f"{scratch_dir}/ids", token_blocks.library_encoder(path), 2)
+    token_blocks.write_tokens(docs, f"{scratch_dir}/ids", token_blocks.word_encoder(path), 2)
     library, start = Tokenizer.from_file(path), 0
     library.encode_special_tokens = True
     for row in token_blocks.read_tokens(spark, f"{scratch_dir}/ids").orderBy("doc_id").collect():
