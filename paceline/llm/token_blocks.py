@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ from paceline.session import fresh_work_path
 BLOCK = 1024
 PAGE = 1 << 18
 PERCENTILE = 95
-_KNOWN_IDS = 1 << 22
+_KNOWN_IDS = 1 << 21
 _JOINED = 200
 _HEAD = "<IHHB"  # smallest id, ids, exceptions, bits an id
 
@@ -106,16 +107,19 @@ def _ids_of_words(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarr
     for token, i in tokenizer.get_vocab().items():
         bytes_of[i] = len(token.removesuffix(suffix))
 
-    def length(word: str) -> int:
-        if word.isascii() or not tokenizer.normalizer:
-            return len(word.encode())
-        return len("".join(tokenizer.normalizer.normalize_str(word).split(" ")).encode())
+    def lengths(words: list[str]) -> np.ndarray:
+        held = pa.array(words, pa.large_string())
+        sizes = pc.binary_length(held).to_numpy().copy()
+        if tokenizer.normalizer:
+            for i in np.flatnonzero(sizes != pc.utf8_length(held).to_numpy()):
+                sizes[i] = len(tokenizer.normalizer.normalize_str(words[i]).replace(" ", "").encode())
+        return sizes
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         texts = [" ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
-        tokens, ends = np.cumsum(bytes_of[ids]), np.cumsum(np.fromiter(map(length, words), np.int64, len(words)))
+        tokens, ends = np.cumsum(bytes_of[ids]), np.cumsum(lengths(words))
         last = np.searchsorted(tokens, ends, "right")
         if not np.array_equal(np.concatenate([[0], tokens])[last], ends):
             raise ValueError("the tokenizer is not byte-level, or keeps white space")
@@ -124,6 +128,34 @@ def _ids_of_words(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarr
     return encode
 
 
+@lru_cache(maxsize=1)
+def _remembering_encoder(model: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """The function that encodes texts word by word; later tasks of a Python worker go on with what it knows."""
+    ids_of, known = _ids_of_words(_load(model)), {}
+    # The ids of all known words one after the other, and where those of each word begin.
+    pool, starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        nonlocal pool, starts
+        if len(pool) > _KNOWN_IDS:
+            known.clear()
+            pool, starts = pool[:0].copy(), starts[:1].copy()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in known]
+        ids, ends = ids_of(new)
+        known.update(zip(new, range(len(known), len(known) + len(new))))
+        pool, starts = np.concatenate([pool, ids]), np.concatenate([starts, len(pool) + ends])
+
+        word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ends = np.cumsum(np.concatenate([[0], starts[word + 1] - starts[word]]), dtype=np.int64)
+        ids = pool[np.repeat(starts[word] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+
+    return encode
+
+
 def word_encoder(path: str) -> Callable[[], Callable[[list[str]], Iterable[np.ndarray]]]:
     """As :func:`library_encoder`, for byte-level tokenizers that drop white space.
 
@@ -132,33 +164,7 @@ def word_encoder(path: str) -> Callable[[], Callable[[list[str]], Iterable[np.nd
     """
     with open(path, encoding="utf-8") as file:
         model = file.read()
-
-    def make():
-        ids_of, known = _ids_of_words(_load(model)), {}
-        # The ids of all known words one after the other, and where those of each word begin.
-        pool, starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-        def encode(texts: list[str]) -> list[np.ndarray]:
-            nonlocal pool, starts
-            if len(pool) > _KNOWN_IDS:
-                known.clear()
-                pool, starts = pool[:0], starts[:1]
-            split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-            words = split.flatten().dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            new = [word for word in distinct if word not in known]
-            ids, ends = ids_of(new)
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            pool, starts = np.concatenate([pool, ids]), np.concatenate([starts, len(pool) + ends])
-
-            word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-            ends = np.cumsum(np.concatenate([[0], starts[word + 1] - starts[word]]), dtype=np.int64)
-            ids = pool[np.repeat(starts[word] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
-            return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
-
-        return encode
-
-    return make
+    return lambda: _remembering_encoder(model)
 
 
 def write_tokens(docs: DataFrame, path: str, make_encoder, end_id: int) -> None:
