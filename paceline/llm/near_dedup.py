@@ -6,18 +6,22 @@ token at a chosen coordinate of their signature meet in a child node. Small
 nodes are compared exhaustively; large ones branch again by other coordinates.
 
 A large node can also be a large family of near copies, which would never fall
-apart. Its members are compared with the most central one, and no longer with
-each other. Those that share a departure from the family's usual signature meet
-again in a child node, which finds copies made of an unusual copy.
+apart. Its members are compared with the most central one on the full sets, and
+those that are linked to it are no longer compared with each other. If few are
+left, each of them is compared with the whole node. If many are, members that
+share a departure from the family's usual signature meet again in a child node.
 
 Every pair found is confirmed on the full sets. Two sets with a similarity of
-0.8 miss each other in all trees about once in a million times.
+0.8 share no node to begin with about once in a million times. In a node where
+many members have no link to the centre, pairs without a common departure from
+the usual signature can be missed as well.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +84,22 @@ def _departure(node: str, draw: int) -> Column:
     return F.array_min(tokens)
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) for pairs of ``sets`` (id, n, signature) that may be similar."""
+def _may_be_similar(members: DataFrame, unlinked: DataFrame, percent: int) -> DataFrame:
+    """(a, b) for pairs within a node of one of ``members`` (node, id, n, open, signature) and an open one."""
+    columns = ("id", "n", "open", "signature")
+    return (members.select("node", *(F.col(c).alias(f"{c}_a") for c in columns))
+            .join(unlinked.select("node", *(F.col(c).alias(f"{c}_b") for c in columns)), "node")
+            .where("id_a < id_b or (id_a > id_b and not open_a)")
+            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .where(_agreement("signature_a", "signature_b") >= percent * _COORDINATES // 100 * 5 // 8)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
+
+
+def _linked_pairs(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) for similar pairs of ``sets`` (id, n, signature), enough of them to connect each group."""
     chosen = F.array(*(F.xxhash64(F.lit(i), F.col("signature")[i]) for i in range(_TREES * _BRANCHES)))
     nodes = sets.select(F.explode(chosen).alias("node"), "id", F.lit(True).alias("open"))
-    pairs = []
+    pairs, links = [], []
     near_enough = percent * _COORDINATES // 100
     while True:
         # Nodes without an open member hold only documents that are linked to one centre.
@@ -92,18 +107,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
                  .where("members > 1 and any").drop("any"))
         held = stored(nodes.join(sizes, "node").join(sets, "id"), "nodes")
         small = held.where(F.col("members") <= _SMALL)
-        left = small.select("node", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "open", "signature")))
-        right = small.select("node", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "open", "signature")))
-        pairs.append(left.join(right, "node").where("id_a < id_b and (open_a or open_b)")
-                     .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                     .where(_agreement("signature_a", "signature_b") >= near_enough * 5 // 8)
-                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+        pairs.append(_may_be_similar(small, small.where("open"), percent))
         large = held.where(F.col("members") > _SMALL)
         if large.isEmpty():
-            found = pairs[0]
-            for more in pairs[1:]:
-                found = found.union(more)
-            return found.distinct()
+            candidates = stored(reduce(DataFrame.union, pairs).distinct(), "candidates")
+            return reduce(DataFrame.union, links, similar_pairs(docs, candidates, words, percent))
 
         draw = F.xxhash64("id", "node")
         sample = (large.groupBy("node", F.pmod(draw, F.lit(_SAMPLE)).alias("slot"))
@@ -114,13 +122,23 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
         family = large.where(F.col("agree") >= near_enough * 5 // 8)
         centres = family.groupBy("node").agg(F.max_by("id", F.struct("agree", -F.col("id"))).alias("centre"))
-        pairs.append(family.join(centres, "node").where("id != centre").select(
-            F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
+        spokes = stored(family.join(centres, "node").where("id != centre").select(
+            "node", "id", F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")), "spokes")
+        links.append(stored(similar_pairs(docs, spokes.select("a", "b").distinct(), words, percent), "links"))
+        closed = (spokes.join(links[-1], ["a", "b"]).select("node", "id").union(centres.select("node", "centre"))
+                  .withColumn("closed", F.lit(True)))
+        large = stored(large.drop("open").join(closed, ["node", "id"], "left")
+                       .withColumn("open", F.col("closed").isNull()).drop("closed"), "nodes")
+
+        unlinked = large.where("open")
+        many = unlinked.groupBy("node").agg((F.count("*") > _SMALL).alias("many"))
+        few_left = unlinked.join(many.where("not many"), "node")
+        pairs.append(_may_be_similar(large, few_left, percent))
         # Fewer than half of a node share a token that isn't its usual one, so children shrink fast.
-        near = F.col("agree") >= near_enough
-        children = F.array(_departure("node", 0), *(F.when(~near, _departure("node", i)) for i in range(1, _BRANCHES)))
-        nodes = (large.select(F.explode(F.array_compact(children)).alias("node"), "id",
-                              (F.col("agree") < near_enough + 2).alias("open")).distinct())
+        settled = ~F.col("open") & (F.col("agree") >= near_enough)
+        children = F.array(_departure("node", 0), *(F.when(~settled, _departure("node", i)) for i in range(1, _BRANCHES)))
+        nodes = (large.join(many.where("many"), "node")
+                 .select(F.explode(F.array_compact(children)).alias("node"), "id", "open").distinct())
 
 
 def similar_pairs(docs: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
@@ -158,8 +176,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE, percent: int =
     copies = all_docs.where("n_shingles > 0")
     sets = stored(copies.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                F.first("signature").alias("signature")), "sets")
-    candidates = stored(_candidates(sets.drop("set_key"), percent), "candidates")
-    groups = connected_components(similar_pairs(docs, candidates, words, percent), "a", "b")
+    groups = connected_components(_linked_pairs(docs, sets.drop("set_key"), words, percent), "a", "b")
     of_set = (sets.join(groups, F.col("id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "id").alias("component_id")))
     grouped = copies.join(of_set, "set_key").select("doc_id", "n_shingles", "component_id")

@@ -95,6 +95,20 @@ def test_near_copies(spark, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _components(texts, words, 80)
 
 
+def test_near_copies_linked_only_through_a_member_of_a_large_family(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(1000)]
+    texts = [(i, " ".join([*base[:-1], f"end{i}"])) for i in range(60)]
+    # Changed copies are near enough to the family, and further changed ones only to the copy that they were made of.
+    for i in range(100, 130):
+        start = rng.randrange(800)
+        changed = [*base[:start], *(f"x{i}-{k}" for k in range(50)), *base[start + 50:]]
+        further = [*changed[:start + 50], *(f"y{i}-{k}" for k in range(75)), *changed[start + 125:]]
+        texts += [(i, " ".join(changed)), (i + 100, " ".join(further))]
+    got = near_dedup.near_duplicate_groups(_table(spark, texts), 2)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _components(texts, 2, 80)
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicate_groups(_table(spark, [(1, "a")]).limit(0)).count() == 0
 
