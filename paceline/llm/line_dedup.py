@@ -1,38 +1,84 @@
-"""Removal of passages that repeat across documents, found by windows of three lines."""
+"""Removal of passages that repeat across documents: runs of three lines or of fifty words.
+
+Word runs begin and end anywhere. Any two equal ones also share a shorter run
+that both texts pick as an anchor, so only the surroundings of anchors that
+repeat are compared window by window.
+"""
 
 from __future__ import annotations
 
 import itertools
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.llm.shingles import mix, word_hashes
 from paceline.llm.tables import read, rows_of, stored
+from paceline.llm.token_blocks import text_chunks
 
 WINDOW = 3
+WORDS = 50
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _cut_lines(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Each text without the lines in its spans (first, last), and how many those were."""
+def _covered(text: str, spans: np.ndarray) -> np.ndarray:
+    """Which characters belong to the words in ``spans`` (first, last) or to the blanks after them."""
+    out = np.zeros(len(text), dtype=bool)
+    places = [found.span() for found in _WORD.finditer(text)]
+    inside = np.zeros(len(places) + 2, dtype=bool)
+    for first, last in spans:
+        inside[first + 1:min(last + 2, len(places) + 1)] = True
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    for first, after in zip(edges[::2], edges[1::2]):
+        end = places[after - 1][1]
+        while end < len(text) and text[end] in " \t":
+            end += 1
+        out[places[first][0]:end] = True
+    return out
+
+
+def _cut_passages(texts: pd.Series, line_spans: pd.Series, word_spans: pd.Series) -> pd.DataFrame:
+    """Each text without the lines and words in its spans (first, last), and how many lines that changed."""
     out = []
-    for text, cuts in zip(texts, spans):
-        if text is None or cuts is None:
+    for text, cuts, words in zip(texts, line_spans, word_spans):
+        if text is None:
             out.append((None, 0))
             continue
         lines = text.split("\n")
-        keep = np.ones(len(lines), dtype=bool)
-        for first, last in cuts:
+        keep, changed = np.ones(len(lines), dtype=bool), np.zeros(len(lines), dtype=bool)
+        for first, last in cuts if cuts is not None else ():
             keep[first:last + 1] = False
-        out.append(("\n".join(itertools.compress(lines, keep)), int((~keep).sum())))
+        if words is not None:
+            covered, at = _covered(text, words), 0
+            for i, line in enumerate(lines):
+                part = covered[at:at + len(line)]
+                at += len(line) + 1
+                if keep[i] and part.any():
+                    lines[i] = "".join(itertools.compress(line, ~part))
+                    changed[i], keep[i] = True, bool(lines[i].strip())
+        out.append(("\n".join(itertools.compress(lines, keep)), int((changed | ~keep).sum())))
     return pd.DataFrame(out, columns=["text", "removed"])
 
 
+def _later_copies(places: DataFrame, size: int) -> DataFrame:
+    """(doc_id, first, last) of every window of ``places`` (doc_id, at, a, b) that an earlier one equals."""
+    first = (places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    later = places.join(first, ["a", "b"]).where(F.struct("doc_id", "at") > F.col("first"))
+    free = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.at") + size).otherwise(0)
+    return later.select("doc_id", F.greatest("at", free).alias("first"),
+                        (F.col("at") + size - 1).alias("last")).where("first <= last")
+
+
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, first_line, last_line) of every window that an earlier one equals.
 
@@ -52,31 +98,97 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             F.xxhash64(joined).alias("a"), F.xxhash64(F.lit(1), joined).alias("b")))
 
     starts = F.sequence(F.lit(0), F.size("lines") - window)
-    windows = (lines.select("doc_id", F.posexplode(F.transform(starts, key)).alias("line", "key"))
-               .where("key is not null").select("doc_id", "line", "key.a", "key.b"))
-    first = (windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
-    later = windows.join(first, ["a", "b"]).where(F.struct("doc_id", "line") > F.col("first"))
-    free = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.line") + window).otherwise(0)
-    return later.select("doc_id", F.greatest("line", free).alias("first_line"),
-                        (F.col("line") + window - 1).alias("last_line")).where("first_line <= last_line")
+    places = (lines.select("doc_id", F.posexplode(F.transform(starts, key)).alias("at", "key"))
+              .where("key is not null").select("doc_id", "at", "key.a", "key.b"))
+    return _later_copies(places, window).withColumnsRenamed({"first": "first_line", "last": "last_line"})
+
+
+def _over(values: np.ndarray, size: int, join) -> np.ndarray:
+    """``join`` over each run of ``size`` values, from runs that double in length and may overlap at last."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        values = join(values[:-step], values[step:])
+        length += step
+    return values
+
+
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    return _over(words, size, lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b))
+
+
+def repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """(doc_id, first, last) of runs of ``words`` words or more that repeat an earlier place.
+
+    Words are split at ASCII white space, and A-Z count as a-z. Order and
+    overlaps count as in :func:`repeated_lines`; word numbers start at 0.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    short = (words + 1) // 2
+    reach = words - short
+
+    def hashed(texts: list[str | None]) -> Iterator[np.ndarray]:
+        for chunk in text_chunks(texts):
+            yield from word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, keys = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0, np.uint64)]
+            for row, found in enumerate(hashed(batch.column(1).to_pylist())):
+                if len(found) >= words:
+                    runs = _run_hashes(found, short)
+                    least = np.pad(_over(runs, reach + 1, np.minimum), reach)
+                    # An anchor is the least of some neighbourhood that it is in.
+                    places.append(np.flatnonzero(_over(least, reach + 1, np.maximum) == runs))
+                    keys.append(runs[places[-1]])
+                    rows.append(np.full(len(places[-1]), row))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places), pa.int32()),
+                pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "at", "key"])
+
+    def near_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (found, near) in enumerate(zip(hashed(batch.column(1).to_pylist()), batch.column(2))):
+                if len(found) < words:
+                    continue
+                at = near.values.to_numpy()
+                at = at[at <= len(found) - short]
+                edges = (np.bincount(np.maximum(at - reach, 0), minlength=len(found) + 1)
+                         - np.bincount(at + 1, minlength=len(found) + 1))
+                starts = np.flatnonzero(np.cumsum(edges)[:len(found) - words + 1])
+                # Two independent 64-bit hashes, as one would collide over billions of windows.
+                a, b = (_run_hashes(w, words)[starts].view(np.int64) for w in (found, mix(found + np.uint64(1))))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(np.full(len(starts), row))), pa.array(starts, pa.int32()),
+                    pa.array(a), pa.array(b)], ["doc_id", "at", "a", "b"])
+
+    texts = docs.select("doc_id", "text").where("text is not null")
+    found = stored(texts.mapInArrow(anchors, f"doc_id {kind}, at int, key long"), "anchors")
+    again = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    near = stored(found.join(again, "key").groupBy("doc_id").agg(F.collect_set("at").alias("near")), "repeated-anchors")
+    places = stored(rows_of(texts, near.select("doc_id")).join(near, "doc_id").select("doc_id", "text", "near")
+                    .mapInArrow(near_anchors, f"doc_id {kind}, at int, a long, b long"), "word-windows")
+    return _later_copies(places, words)
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the later copies of repeated passages cut out, and removed_lines.
 
-    A passage is a run of ``window`` lines or more. Covered lines are merged, so
-    each is cut once. Null texts stay null, and texts of fewer lines than a
-    window stay as they are. Other columns are kept. Rows that repeat a doc_id
+    A passage is a run of ``window`` lines or of :data:`WORDS` words or more;
+    the latter may begin and end inside a line. removed_lines counts the lines
+    cut in whole or in part. Covered lines and words are merged, so each is cut
+    once. Null texts stay null, and texts shorter than both stay as they are. Other columns are kept. Rows that repeat a doc_id
     share the cuts found for any of them; an empty table gives no rows.
     """
-    # A document has no more spans than lines, so they are no larger than its text.
-    spans = (stored(repeated_lines(docs, window), "repeated-lines").groupBy("doc_id")
-             .agg(F.collect_list(F.array("first_line", "last_line")).alias("_spans")))
-    cut_lines = F.pandas_udf(_cut_lines, "text string, removed int")
-    spans = stored(spans, "repeated-spans")
+    # A document has no more spans than lines and words, so they are no larger than its text by much.
+    found = (repeated_lines(docs, window).select("doc_id", F.array("first_line", "last_line").alias("lines"),
+                                                 F.lit(None).cast("array<int>").alias("words"))
+             .union(repeated_words(docs).select("doc_id", F.lit(None), F.array("first", "last"))))
+    spans = stored(found.groupBy("doc_id").agg(F.collect_list("lines").alias("_lines"), F.collect_list("words").alias("_words")),
+                   "repeated-spans")
+    cut_passages = F.pandas_udf(_cut_passages, "text string, removed int")
     ids = spans.select("doc_id")
-    cut = (rows_of(docs, ids).join(spans, "doc_id").withColumn("_cut", cut_lines("text", "_spans"))
+    cut = (rows_of(docs, ids).join(spans, "doc_id").withColumn("_cut", cut_passages("text", "_lines", "_words"))
            .withColumns({"text": F.col("_cut.text"), "removed_lines": F.col("_cut.removed")}))
     whole = rows_of(docs, ids, "left_anti").withColumn("removed_lines", F.lit(0))
     return whole.unionByName(cut.select(whole.columns))

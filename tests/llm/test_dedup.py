@@ -125,3 +125,13 @@ def test_repeated_lines(spark):
     unchanged = got.where("removed_lines = 0").select(*docs.columns)
     assert unchanged.exceptAll(docs).count() == 0 and got.count() == docs.count()
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_words_within_lines(spark):
+    passage = [f"w{i}" for i in range(54)]
+    docs = _table(spark, [
+        (1, "Before it. " + " ".join(passage) + " after"), (2, "x\nhere " + " ".join(passage[:20]) + "\n" + " ".join(passage[20:]) + " there"),
+        (3, "other " + " ".join(passage[:49]) + " end"), (4, " ".join(passage[2:52])), (5, "é " + " ".join(passage * 2) + " z")])
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert got == {1: (texts[1], 0), 2: ("x\nhere \nthere", 2), 3: (texts[3], 0), 4: ("", 1), 5: ("é z", 1)}
