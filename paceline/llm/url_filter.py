@@ -59,14 +59,37 @@ def usual_address(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/+)$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    def step(done: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+
+    # A last segment of dots names a folder.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/", -1)
+    return F.array_join(F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step), "/")
+
+
+def resolved(source: Column, target: Column) -> Column:
+    """The full URL that a link to ``target`` on the page ``source`` leads to."""
+    root = F.regexp_extract(source, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_replace(path_of(source), "^$", "/")
+    query = F.regexp_extract(source, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    own_path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_replace(path, r"[^/]*$", "")
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(source, r"(?s)^(.*?:)//", 1), target))
+            .when(target.startswith("#"), F.concat(root, path, query, target))
+            .when(target.startswith("?"), F.concat(root, path, target))
+            .when(target.startswith("/"), F.concat(root, _without_dots(own_path), rest))
+            .otherwise(F.concat(root, _without_dots(F.concat(folder, own_path)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) for every canonical link and redirecting ``meta`` element of the pages."""
     target = F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)))
     found = pages.select(F.col("url").alias("source"), target.alias("target")).where("target != ''")
-    root = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    return found.withColumn("target", F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                            .when(F.col("target").startswith("/"), F.concat(root, "target"))
-                            .otherwise(F.col("target")))
+    return found.withColumn("target", resolved(F.col("source"), F.col("target")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -30,6 +30,19 @@ def test_rules_and_aliases(spark):
     assert url_filter.judge_urls(empty, url_filter.page_links(empty)).count() == 0
 
 
+def test_links_relative_to_the_page(spark):
+    targets = {"b.html": "http://a.io/x/b.html", "../b": "http://a.io/b", "../../../b/./c": "http://a.io/b/c", "?id=2": "http://a.io/x/y?id=2",
+               "/r/../s?t=/../u": "http://a.io/s?t=/../u", "//c.io/d": "http://c.io/d", "https://d.io/e": "https://d.io/e",
+               "#f": "http://a.io/x/y?q=1#f", ".": "http://a.io/x/"}
+    pages = spark.createDataFrame([(i, "http://a.io/x/y?q=1", f'<link rel="canonical" href="{t}">', "?") for i, t in enumerate(targets)], PAGES)
+    assert {r.target for r in url_filter.page_links(pages).collect()} == set(targets.values())
+    pages = spark.createDataFrame([(1, "http://example.com/en/a", '<link rel="canonical" href="../de/a">', "?"),
+                                   (2, "http://a.io", '<link rel="canonical" href="b">', "?")], PAGES)
+    links = url_filter.page_links(pages)
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, links).collect()} == {1: "block", 2: "allow"}
+    assert "http://a.io/b" in {r.target for r in links.collect()}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     pages = {5: "<p>é</p>", 2: "<p>é</p>", 3: None, 9: "", 7: "x" * 500_000}
     table = spark.createDataFrame([(i, None if i == 9 else f"http://a/{i}\n", t, "?") for i, t in pages.items()], PAGES)
