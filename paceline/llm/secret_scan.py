@@ -1,6 +1,7 @@
 """Secrets in texts: known shapes by pattern, others by how random they look.
 
-Every long run of token characters gets a battery of tests under the smallest
+Every long run of token characters, and every long part of it between slashes,
+hyphens and underscores, gets a battery of tests under the smallest
 alphabet that holds it (digits, hex, base 32, ... base 64). Uniform use of the
 alphabet is a chi-squared test, in the form that counts equal pairs of symbols
 and so holds for short strings; a runs test and the serial correlation look at
@@ -92,7 +93,24 @@ def ordinary_chance(token: str) -> float:
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-_TRIED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("band", pa.int32()), ("chance", pa.int32())]))
+_RESULT = [("band", pa.int32()), ("chance", pa.int32())]
+_TRIED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), *_RESULT, ("around", pa.list_(pa.struct(_RESULT)))]))
+#: Parts of a long run: between slashes, and then between any separators.
+_PARTS = (re.compile(r"[^/]{20,}"), re.compile(r"[^/_-]{20,}"))
+
+
+def _tests(text: str, start: int, end: int, known: list[tuple[int, int, int]], around: list[dict], level: int = 0) -> Iterator[dict]:
+    """The test of a string and those of its parts, each with the results of the strings ``around`` it."""
+    if not any(s < end and start < e for s, _, e in known):
+        result = {"band": int(math.log2(end - start)), "chance": math.floor(100 * math.log10(ordinary_chance(text[start:end])))}
+        yield {"start": start, "end": end, **result, "around": around}
+        around = [*around, result]
+    for i in range(level, len(_PARTS)):
+        parts = [m.span() for m in _PARTS[i].finditer(text, start, end)]
+        if parts != [(start, end)]:
+            for part in parts:
+                yield from _tests(text, *part, known, around, i + 1)
+            return
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +120,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             spans = base_spans(text)
             known.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
-            tried.append([{"start": m.start(), "end": m.end(), "band": int(math.log2(len(m[0]))),
-                           "chance": math.floor(100 * math.log10(ordinary_chance(m[0])))}
-                          for m in _LONG.finditer(text)
-                          if not any(s < m.end() and m.start() < e for s, _, e in spans)])
+            tried.append([t for m in _LONG.finditer(text) for t in _tests(text, *m.span(), spans, [])])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, _SPANS), pa.array(tried, _TRIED)],
                                          ["doc_id", "known", "tried"])
 
@@ -123,14 +138,15 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     Returns doc_id, how many of each known shape it has, base_sha256 (the hash
     of those spans) and spans (all of them, with the random ones). Spans are
     ``kind:start:end`` in code points, the end exclusive, by start and then by
-    kind. A string that overlaps a known shape is not tested again. Null and
+    kind. A string that overlaps a known shape is not tested again, and of random
+    strings within each other the longest counts. Null and
     empty texts have no secrets; repeated rows are scanned alike; an empty table
     gives no rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     scanned = stored(docs.select("doc_id", "text").mapInArrow(
         _scan, f"doc_id {kind}, known array<struct<start:long,kind:int,end:long>>, "
-               "tried array<struct<start:long,end:long,band:int,chance:int>>"), "scanned-texts")
+               "tried array<struct<start:long,end:long,band:int,chance:int,around:array<struct<band:int,chance:int>>>>"), "scanned-texts")
     # Chances are whole hundredths of a decade, so each band has a bounded number of them.
     tried = scanned.select(F.explode("tried").alias("t")).groupBy("t.band", "t.chance").agg(F.count("*").alias("n"))
     rank = F.sum("n").over(Window.partitionBy("band").orderBy("chance"))
@@ -145,7 +161,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     def is_random(t: Column) -> Column:
         return reduce(or_, ((t["band"] == band) & (t["chance"] <= limit) for band, limit in bounds), F.lit(False))
 
-    found = F.transform(F.filter("tried", is_random), lambda t: F.struct(
+    found = F.transform(F.filter("tried", lambda t: is_random(t) & ~F.exists(t["around"], is_random)), lambda t: F.struct(
         t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
 
     def count(i: int) -> Column:

@@ -60,6 +60,14 @@ def test_secrets(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_random_keys_at_the_end_of_a_path(spark):
+    # These keys are made up for the test.
+    key, path = "0NFqtcebkYO4FL8TNHI5rYPay1IcVT0k", "/hooks/services/incoming/events/"
+    docs = spark.createDataFrame([(1, f"see {path}{key} there"), (2, f"{path}{'0f' * 12}/{key}"), (3, path)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs).collect()}
+    assert got == {1: "random:36:68", 2: "hex:32:56,random:57:89", 3: ""}
+
+
 def test_randomness_is_judged_over_the_whole_string():
     # Both strings are made up for the test.
     letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"), 20_000)
