@@ -22,7 +22,6 @@ from paceline.llm.token_blocks import text_chunks
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
 _STEPS = 12
-_MOST_LANGUAGES = 3
 
 
 class Model(NamedTuple):
@@ -96,6 +95,18 @@ def _mixture(like: np.ndarray, doc: np.ndarray, allowed: np.ndarray) -> tuple[np
     return share, np.add.reduceat(np.log((like * share[at]).sum(axis=1)), first)
 
 
+def _best_fit(like: np.ndarray, doc: np.ndarray, share: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """A log-likelihood that no proportions of languages exceed in each document, from some and their ``fit``.
+
+    The log-likelihood is concave, so its slopes at any point bound it everywhere.
+    """
+    first = np.flatnonzero(np.diff(doc, prepend=-1))
+    words = np.diff(first, append=len(doc))
+    at = np.repeat(np.arange(len(first)), words)
+    slopes = np.add.reduceat(like / (like * share[at]).sum(axis=1, keepdims=True), first, axis=0) / words[:, None]
+    return fit + words * np.log(slopes.max(axis=1))
+
+
 def language_shares(texts: list[str], model: Model, letters: np.ndarray) -> np.ndarray:
     """The share of each language (column) in each text; all zero for a text without letters."""
     out = np.zeros((len(texts), len(model.languages)))
@@ -108,16 +119,22 @@ def language_shares(texts: list[str], model: Model, letters: np.ndarray) -> np.n
     like = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -30.0))
     doc = text[starts]
     docs, words = np.unique(doc, return_counts=True)
-    share, _ = _mixture(like, doc, np.ones((len(docs), like.shape[1])))
+    share, fit = _mixture(like, doc, np.ones((len(docs), like.shape[1])))
+    limit = _best_fit(like, doc, share, fit)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best = np.full(len(docs), np.inf)
-    for size in range(1, min(_MOST_LANGUAGES, like.shape[1]) + 1):
+    for size in range(1, like.shape[1] + 1):
+        # More languages are tried only where the best fit possible would still pay for them.
+        tried = size * np.log(words) - 2 * limit < best
+        if not tried.any():
+            break
+        rows = np.repeat(tried, words)
         # Languages left out keep a trace, so that each word has some likelihood.
-        found, fit = _mixture(like, doc, np.where(rank < size, 1.0, 1e-9))
-        cost = size * np.log(words) - 2 * fit
-        better = cost < best
-        best = np.where(better, cost, best)
-        out[docs[better]] = found[better]
+        found, fit = _mixture(like[rows], doc[rows], np.where(rank[tried] < size, 1.0, 1e-9))
+        cost = size * np.log(words[tried]) - 2 * fit
+        better = np.flatnonzero(tried)[cost < best[tried]]
+        out[docs[better]] = found[cost < best[tried]]
+        best[better] = cost[cost < best[tried]]
     return out
 
 

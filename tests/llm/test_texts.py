@@ -35,6 +35,17 @@ def test_language_shares_and_odd_texts(spark):
     assert {r.identified.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    texts = {"en": ENGLISH, "de": GERMAN,
+             "fr": "les gens de cette ville ont toujours pensé que le temps serait meilleur dans une autre vallée ",
+             "fi": "tämän kaupungin ihmiset ovat aina ajatelleet että sää olisi parempi toisessa laaksossa ",
+             "pl": "ludzie z tego miasta zawsze myśleli że pogoda byłaby lepsza w drugiej dolinie "}
+    model = language_id.train(spark.createDataFrame(list(texts.items()), "lang string, text string"))
+    docs = spark.createDataFrame([(1, "".join(t * 5 for t in texts.values())), (2, GERMAN * 5)], "doc_id long, text string")
+    got = {r.doc_id: r.identified.languages for r in language_id.identify(docs, model).collect()}
+    assert got == {1: sorted(texts), 2: ["de"]}
+
+
 def test_words_encoded_once_give_the_ids_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     by_word, whole = token_blocks.word_encoder(path)(), token_blocks.library_encoder(path)()
