@@ -53,10 +53,15 @@ def _longest_fit(host: Column, path: Column, rules: Sequence[Rule], value) -> Co
     return out
 
 
-def usual_address(host: Column, path: Column) -> Column:
+def query_of(url: Column) -> Column:
+    """The query with its ``?``; empty where it has no characters."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1), F.lit(""))
+
+
+def usual_address(host: Column, path: Column, query: Column) -> Column:
     """Where sites redirect the common spellings of one address: no scheme, ``www.``, ``m.``,
-    query, fragment, ``.html`` or closing slash."""
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/+)$", ""))
+    fragment, ``.html`` or closing slash. The query stays, as many sites tell their pages apart by it."""
+    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/+)$", ""), query)
 
 
 def _without_dots(path: Column) -> Column:
@@ -89,7 +94,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) for every canonical link and redirecting ``meta`` element of the pages."""
     target = F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)))
     found = pages.select(F.col("url").alias("source"), target.alias("target")).where("target != ''")
-    return found.withColumn("target", resolved(F.col("source"), F.col("target")))
+    return found.withColumn("target", resolved(F.col("source"), F.regexp_replace("target", "(?i)&amp;", "&")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -104,7 +109,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     """
     def addressed(df: DataFrame, url: str) -> DataFrame:
         df = df.withColumn("host", host_of(F.col(url))).withColumn("path", path_of(F.col(url)))
-        return df.withColumn("address", F.when(F.col("host") != "", usual_address(F.col("host"), F.col("path"))))
+        return df.withColumn("address", F.when(F.col("host") != "", usual_address(F.col("host"), F.col("path"), query_of(F.col(url)))))
 
     host, path = F.col("host"), F.col("path")
     judged = addressed(pages.select("page_id", "url"), "url").select(

@@ -15,7 +15,10 @@ def test_rules_and_aliases(spark):
         (8, "http://b.net", None),
         # Aliases of a blocked page: by a redirect, then by a canonical link, then by spelling.
         (10, "http://alias.io/a", '<meta http-equiv="refresh" content="0; url=http://example.com/de/9">'),
-        (11, "http://other.io/b", "<link rel='canonical' href='http://alias.io/a'>"), (12, "https://www.other.io/b/?q=1", None),
+        (11, "http://other.io/b", "<link rel='canonical' href='http://alias.io/a'>"), (12, "https://www.other.io/b/", None),
+        # A query names a page of its own, which only links join with others.
+        (13, "https://www.other.io/b/?q=1", None), (14, "http://s.io/i.php?id=1&p=2", '<link rel="canonical" href="http://example.com/de/7">'),
+        (15, "http://s.io/i.php?id=2", None), (16, "http://s.io/i.php?id=3", '<link rel="canonical" href="?id=1&amp;p=2">'),
         # An allowed alias wins over a blocked one.
         (20, "http://mixed.io/a", '<link href="http://example.com/de/8" rel="canonical">'),
         (21, "http://mixed.io/b", '<link rel="canonical" href="/a">'), (22, "http://x.org/fr/3", '<link rel=canonical href=http://mixed.io/b>')]
@@ -24,7 +27,8 @@ def test_rules_and_aliases(spark):
     assert {i: (r.rule, r.verdict) for i, r in got.items()} == {
         1: ("example.net/en/", "allow"), 2: ("net/", "block"), 3: ("org/fr/", "allow"), 4: ("example.com/de/", "block"),
         5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"),
-        10: (None, "block"), 11: (None, "block"), 12: (None, "block"), 20: (None, "allow"), 21: (None, "allow"), 22: ("org/fr/", "allow")}
+        10: (None, "block"), 11: (None, "block"), 12: (None, "block"), 13: (None, "allow"),
+        14: (None, "block"), 15: (None, "allow"), 16: (None, "block"), 20: (None, "allow"), 21: (None, "allow"), 22: ("org/fr/", "allow")}
     assert (got[2].host, got[2].path, got[6].host, got[7].path) == ("a.example.net", "/de/1", "", "")
     empty = table.limit(0)
     assert url_filter.judge_urls(empty, url_filter.page_links(empty)).count() == 0
