@@ -31,7 +31,13 @@ _NUMBER = r"\d+(?:[.,:/]\d+)*"
 # Units of measure, money and time that follow a number.
 _UNITS = ("%|mm|cm|m|km|mi|miles?|ft|feet|inch(?:es)?|mg|g|kg|lbs?|pounds?|oz|ml|l|litres?|liters?|s|sec(?:onds?)?|"
           "min(?:utes?)?|h|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|degrees?|kmh|mph")
-_SLOT = re.compile(rf"(?P<number>[$€£]?{_NUMBER})(?:\x20?(?P<unit>{_UNITS})(?!\w))?|(?<=[a-z,;]\x20)(?P<name>[A-Z][^\W\d_]+)")
+# Words that often begin a sentence and are no names; kept, as questions differ by them.
+_OPENERS = ("The|An|This|That|These|Those|There|Here|He|She|It|They|We|You|His|Her|Its|Their|Our|My|Your|What|Which|Who|Whom|"
+            "Whose|When|Where|Why|How|If|In|On|At|By|For|From|To|Of|With|After|Before|During|Then|And|But|Or|So|As|Is|Are|"
+            "Was|Were|Do|Does|Did|Can|Could|Each|Every|All|Some|One|Two|Both|Find|Calculate|Compute|Let|Given|Suppose")
+_BEGINS = r"(?:(?<![^\n])|(?<=[.!?:]\s)|(?<=[.!?:][\"')]\s)|(?<=[\"'(“«]))"
+_SLOT = re.compile(rf"(?P<number>[$€£]?{_NUMBER})(?:\x20?(?P<unit>{_UNITS})(?!\w))?|"
+                   rf"(?:(?<=[a-z,;]\x20)|{_BEGINS}(?!(?:{_OPENERS})(?!\w)))(?P<name>[A-Z][^\W\d_]+)")
 _POINTS = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 _MARKS = {"number": "\x01", "unit": "\x02", "name": "\x03"}
 

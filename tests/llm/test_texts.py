@@ -100,6 +100,15 @@ def test_leaks_with_other_numbers(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    item = ("Anna has 12 apples in a basket. Boris gives her 5 more apples. Anna eats 3 of them on the way home. "
+            "How many apples does Anna have left?")
+    other = item.replace("Anna", "Clara").replace("Boris", "David").replace("12", "31")
+    items = spark.createDataFrame([(1, item), (2, "What is the capital of France")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, other), (2, f"A first line. {other}"), (3, "Paris is the capital of France")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (2, 1)}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=1500))
 def test_blocks_round_trip(ids):
