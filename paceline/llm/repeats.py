@@ -10,13 +10,14 @@ takes those that can't be extended to the left: the maximal repeats, each with
 all its occurrences.
 
 Keys that very many pieces share, as at the edges of a passage that every site
-carries, are crowded: their windows travel alone, under the hash of their whole
-text, so no task gathers them.
+carries, are crowded: their windows travel alone, as digests, so no task gathers
+their texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from paceline.llm.tables import read, stored
 from paceline.llm.token_blocks import text_chunks
 
 LENGTH = 50
-CROWD = 1000
+CROWD = 1 << 14
 _RUN = 16
 _SLICE = 1 << 17
 _BLOCK_BYTES = 1 << 22
@@ -128,12 +129,11 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
             open_.append((now, first))
 
 
-def _repeated_parts(texts: pa.Array, keys: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(row, offset, size) of what an earlier document has, for pieces of text under their keys."""
+def _repeated_parts(texts: pa.Array, keys: np.ndarray, docs: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(row, start, end) of what an earlier document has, for pieces of text, or digests of such, under their keys."""
     number, first_doc = _earliest(texts, docs)
     later = np.flatnonzero(docs > first_doc[number])
-    sizes = texts.take(pa.array(later)).cast(pa.large_binary())
-    rows, offsets, spans = [later], [np.zeros(len(later), int)], [np.fromiter((len(x) for x in sizes.to_pylist()), int, len(later))]
+    rows, starts, ends = [later], [np.zeros(len(later), int)], [sizes[later]]
 
     # Of equal pieces one is enough; alone under its key, it has nothing to be compared with.
     _, one = np.unique(number, return_index=True)
@@ -154,9 +154,13 @@ def _repeated_parts(texts: pa.Array, keys: np.ndarray, docs: np.ndarray, length:
         low, high = np.searchsorted(number[held], text), np.searchsorted(number[held], text, "right")
         n = high - low
         rows.append(held[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)])
-        offsets.append(np.repeat(at, n))
-        spans.append(np.repeat(size, n))
-    return np.concatenate(rows), np.concatenate(offsets), np.concatenate(spans)
+        starts.append(np.repeat(at, n))
+        ends.append(np.repeat(at + size, n))
+    rows, starts, ends = map(np.concatenate, (rows, starts, ends))
+    # Repeats within one piece overlap a lot; a gap keeps the places of different pieces apart.
+    wide = int(sizes.max(initial=0)) + 1
+    starts, ends = _merged(rows * wide + starts, rows * wide + ends)
+    return starts // wide, starts % wide, ends - starts // wide * wide
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +209,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int = CR
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_blocks(docs), "blocks")
+    blocks = stored(_blocks(docs), "blocks", "zstd")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -274,27 +278,29 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int = CR
             each = np.lib.stride_tricks.sliding_window_view(codes, length)[alone] if len(alone) else np.empty((0, length), np.uint8)
             own = _hashes(each.ravel(), length)[::length] if len(alone) else np.empty(0, np.uint64)
             single = unsettled(alone, np.ones(len(alone), int), own)
+            digests = pa.array([blake2b(text, digest_size=16).digest() for text in single[0].to_pylist()], pa.binary())
             few = np.flatnonzero(~many)
             sure = _merged(*map(np.concatenate, zip(*settled)))
             for texts, starts, keys, docs, size in (
-                    (texts.take(pa.array(few)), firsts[few], keys[few], docs[few], None),
-                    (single[0], single[1], single[3], single[4], None),
+                    (texts.take(pa.array(few)), firsts[few], keys[few], docs[few], windows[few] + length - 1),
+                    (digests, single[1], single[3], single[4], single[2] + length - 1),
                     (pa.nulls(len(sure[0]), pa.binary()), sure[0], mix(sure[0].astype(np.uint64)), sure[0] * 0, sure[1] - sure[0])):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys.view(np.int64)), texts, pa.array([row["block"]] * len(starts), pa.int64()),
                     pa.array(starts, pa.int64()), pa.array(docs, pa.int64()),
-                    pa.nulls(len(starts), pa.int64()) if size is None else pa.array(size, pa.int64())],
+                    pa.array(size, pa.int64())],
                     ["key", "piece", "block", "start", "doc", "size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def covered(table: pa.Table) -> pa.RecordBatch:
             sure, open_ = table.filter(table["piece"].is_null()), table.filter(table["piece"].is_valid())
             blocks, starts = (open_[name].to_numpy() for name in ("block", "start"))
-            row, offset, size = _repeated_parts(open_["piece"].combine_chunks(), open_["key"].to_numpy(), open_["doc"].to_numpy(), length)
+            row, first, end = _repeated_parts(
+                open_["piece"].combine_chunks(), *(open_[name].to_numpy() for name in ("key", "doc", "size")), length)
             return pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([sure["block"].to_numpy(), blocks[row]])),
-                pa.array(np.concatenate([sure["start"].to_numpy(), starts[row] + offset])),
-                pa.array(np.concatenate([sure["size"].to_numpy(), size]).astype(np.int64))], ["block", "start", "size"])
+                pa.array(np.concatenate([sure["start"].to_numpy(), starts[row] + first])),
+                pa.array(np.concatenate([sure["size"].to_numpy(), end - first]).astype(np.int64))], ["block", "start", "size"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
