@@ -13,6 +13,7 @@ gathers in one task. A single word is followed by the empty word.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ TOP = 2000
 _SHARD_BYTES = 1 << 23
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _BLANKS = b" \t"
-_AUTOMATON = "words array<binary>, arcs binary, firsts binary"
 
 
 class Level(NamedTuple):
@@ -49,22 +50,34 @@ def _level(parents: np.ndarray, words: np.ndarray, counts: np.ndarray, n_words:
 
 
 def build_automaton(levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
-    """Arcs (word, weight, next state) and where those of each state begin; the last state is the first to be in.
+    """Arcs (word, weight, next state) and where those of each state begin; the last state is where to start.
 
     State 0 has no arcs. Levels are sorted, so a state is complete as soon as
     its last arc is, and can be registered.
     """
-    known: dict[bytes, int] = {b"": 0}
+    arcs, sizes, n_states = [], [np.zeros(1, np.int64)], 1
     states = np.zeros(len(levels[-1].word), np.int64)
     for i in range(len(levels) - 1, -1, -1):
         parent, word, count = levels[i]
-        arcs = np.column_stack([word, count, states]).astype(np.int64)
-        n = len(levels[i - 1].word) if i else 1
-        ends = (np.searchsorted(parent, np.arange(n), "right") * 24).tolist()
-        data = arcs.tobytes()
-        states = np.fromiter((known.setdefault(data[a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, n)
-    arcs = np.frombuffer(b"".join(known), np.int64).reshape(-1, 3)
-    return arcs, np.cumsum([0, *(len(x) // 24 for x in known)])
+        held = np.column_stack([word, count, states])
+        n = np.bincount(parent, minlength=len(levels[i - 1].word) if i else 1)
+        ends, states = np.cumsum(n), np.zeros(len(n), np.int64)
+        # Most states have a single arc; equal ones are found all at once.
+        one = ends[n == 1] - 1
+        _, same = np.unique(held[one, 0] * (held[:, 2].max(initial=0) + 1) + held[one, 2], return_inverse=True)
+        _, first, same = np.unique(same * (count.max(initial=0) + 1) + held[one, 1], return_index=True, return_inverse=True)
+        states[n == 1] = n_states + same
+        arcs.append(held[one[first]])
+        sizes.append(np.ones(len(first), np.int64))
+        n_states += len(first)
+
+        data, known = held.tobytes(), {}
+        several = zip(((ends - n)[n > 1] * 24).tolist(), (ends[n > 1] * 24).tolist())
+        states[n > 1] = [known.setdefault(data[a:b], n_states + len(known)) for a, b in several]
+        arcs.append(np.frombuffer(b"".join(known), np.int64).reshape(-1, 3))
+        sizes.append(np.fromiter(map(len, known), np.int64, len(known)) // 24)
+        n_states += len(known)
+    return np.concatenate(arcs), np.cumsum(np.concatenate([[0], *sizes]))
 
 
 def sequences(arcs: np.ndarray, firsts: np.ndarray, depth: int) -> list[Level]:
@@ -93,6 +106,15 @@ def look_up(arcs: np.ndarray, firsts: np.ndarray, columns: list[np.ndarray]) ->
     return weight
 
 
+def _ordered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in byte order, and the number of each given one."""
+    words = words.dictionary_encode()
+    order = pc.sort_indices(words.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(len(order))
+    return words.dictionary.take(order), rank[words.indices.to_numpy()]
+
+
 def _words(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of a text in byte order, and for each place the number of its word and of its piece."""
     kinds = np.zeros(256, np.uint8)
@@ -103,11 +125,8 @@ def _words(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     places = pa.Array.from_buffers(pa.binary(), len(starts), [
-        None, pa.py_buffer(offsets), pa.py_buffer(data.translate(None, _BLANKS + _STOPS))]).dictionary_encode()
-    order = pc.sort_indices(places.dictionary)
-    rank = np.empty(len(order), np.int64)
-    rank[order.to_numpy()] = np.arange(len(order))
-    return places.dictionary.take(order), rank[places.indices.to_numpy()], np.cumsum(kind == 2)[starts]
+        None, pa.py_buffer(offsets), pa.py_buffer(data.translate(None, _BLANKS + _STOPS))])
+    return *_ordered(places), np.cumsum(kind == 2, dtype=np.int32)[starts]
 
 
 def _ranges(words: pa.Array, first: np.ndarray, second: np.ndarray, ranges: int) -> np.ndarray:
@@ -121,8 +140,29 @@ def _range_of(words: Column, ranges: int) -> Column:
     return ((31 * first + second) % ranges).cast("int")
 
 
-def shard_automata(data: bytes, longest: int, ranges: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """(range, words, arcs, firsts) of the sequences within the pieces of a text."""
+def packed(words: pa.Array, levels: list[Level]) -> bytes:
+    """The automaton of some sequences with the words in them, compressed."""
+    used = np.zeros(len(words), bool)
+    for level in levels:
+        used[level.word] = True
+    number = np.cumsum(used) - 1
+    arcs, firsts = build_automaton([level._replace(word=number[level.word]) for level in levels])
+    words = words.take(pa.array(np.flatnonzero(used)))
+    columns = [*arcs.T, np.diff(firsts), pc.binary_length(words).to_numpy()]
+    narrow = [column.astype(np.min_scalar_type(int(column.max(initial=0)))) for column in columns]
+    return zstandard.compress(pickle.dumps((b"".join(words.to_pylist()), narrow)), 1)
+
+
+def unpacked(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, arcs and first arcs of :func:`packed`."""
+    letters, (*arcs, sizes, lengths) = pickle.loads(zstandard.decompress(data))
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return words, np.column_stack(arcs).astype(np.int64), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def shard_automata(data: bytes, longest: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+    """(range, automaton) of the sequences within the pieces of a text."""
     words, at, piece = _words(data)
     if not len(at):
         return
@@ -147,17 +187,14 @@ def shard_automata(data: bytes, longest: int, ranges: int) -> Iterator[tuple[int
             a, b = np.searchsorted(level.parent, [low, high])
             part.append(Level(level.parent[a:b] - low, level.word[a:b], level.count[a:b]))
             low, high = a, b
-        used = np.unique(np.concatenate([x.word for x in part]))
-        arcs, firsts = build_automaton([x._replace(word=np.searchsorted(used, x.word)) for x in part])
-        yield int(key), words.take(pa.array(used)), arcs, firsts
+        yield int(key), packed(words, part)
 
 
 def united(automata: list[tuple[pa.Array, np.ndarray, np.ndarray]], longest: int) -> tuple[pa.Array, list[Level]]:
     """The sequences of all automata with their weights summed."""
-    words = pa.concat_arrays([x[0] for x in automata]).unique()
-    words = words.take(pc.sort_indices(words))
+    words, number = _ordered(pa.concat_arrays([x[0] for x in automata]))
+    numbers = np.split(number, np.cumsum([len(x[0]) for x in automata])[:-1])
     parts = [sequences(arcs, firsts, longest) for _, arcs, firsts in automata]
-    numbers = [pc.index_in(x[0], words).to_numpy() for x in automata]
     levels, which = [], np.zeros(len(automata), np.int64)
     for i in range(longest):
         sizes = [1 if not i else len(part[i - 1].word) for part in parts]
@@ -172,7 +209,9 @@ def united(automata: list[tuple[pa.Array, np.ndarray, np.ndarray]], longest: int
 
 def _frequent(levels: list[Level], least: int) -> list[Level]:
     """The sequences that occur often enough; what they begin with occurs as often."""
-    out, number = [levels[0]], np.arange(len(levels[0].word))
+    # Of the first words, those that still begin something.
+    keep = np.bincount(levels[1].parent[levels[1].count >= least], minlength=len(levels[0].word)) > 0
+    out, number = [Level(*(x[keep] for x in levels[0]))], np.cumsum(keep) - 1
     for level in levels[1:]:
         keep = level.count >= least
         out.append(Level(number[level.parent[keep]], level.word[keep], level.count[keep]))
@@ -180,16 +219,6 @@ def _frequent(levels: list[Level], least: int) -> list[Level]:
     return out
 
 
-def _columns(words: pa.Array, arcs: np.ndarray, firsts: np.ndarray) -> dict[str, pa.Array]:
-    return {"words": pa.array([words.to_pylist()], pa.list_(pa.binary())), "arcs": pa.array([arcs.tobytes()], pa.binary()),
-            "firsts": pa.array([firsts.tobytes()], pa.binary())}
-
-
-def _automata(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    for words, arcs, firsts in zip(*(table[name].to_pylist() for name in ("words", "arcs", "firsts"))):
-        yield pa.array(words, pa.binary()), np.frombuffer(arcs, np.int64).reshape(-1, 3), np.frombuffer(firsts, np.int64)
-
-
 def count_automata(docs: DataFrame, longest: int, least: int, ranges: int) -> DataFrame:
     """(lang, range, n_words, automaton) of the word sequences of ``docs`` that occur ``least`` times or more."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +226,9 @@ def count_automata(docs: DataFrame, longest: int, least: int, ranges: int) -> Da
 
         def built(lang: str) -> Iterator[pa.RecordBatch]:
             # A line break ends a piece, so texts don't run into each other.
-            for key, *automaton in shard_automata(b"\n".join(held.pop(lang)), longest, ranges):
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang]), "range": pa.array([key], pa.int32()), **_columns(*automaton)})
+            for key, automaton in shard_automata(b"\n".join(held.pop(lang)), longest, ranges):
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang]), "range": pa.array([key], pa.int32()),
+                                                  "automaton": pa.array([automaton], pa.binary())})
 
         sizes: dict[str, int] = {}
         for batch in batches:
@@ -214,15 +244,15 @@ def count_automata(docs: DataFrame, longest: int, least: int, ranges: int) -> Da
             yield from built(lang)
 
     def unite(table: pa.Table) -> pa.Table:
-        words, levels = united(list(_automata(table)), longest)
+        words, levels = united([unpacked(x) for x in table["automaton"].to_pylist()], longest)
         # Single words end with the empty word, which comes first.
         n = int(levels[1].count[levels[1].word == 0].sum()) if words[0].as_py() == b"" else 0
         return pa.table({"lang": table["lang"][:1], "range": table["range"][:1], "n_words": pa.array([n], pa.int64()),
-                         **_columns(words, *build_automaton(_frequent(levels, least)))})
+                         "automaton": pa.array([packed(words, _frequent(levels, least))], pa.binary())})
 
     return (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-            .mapInArrow(shards, f"lang string, range int, {_AUTOMATON}").groupBy("lang", "range")
-            .applyInArrow(unite, f"lang string, range int, n_words long, {_AUTOMATON}"))
+            .mapInArrow(shards, "lang string, range int, automaton binary").groupBy("lang", "range")
+            .applyInArrow(unite, "lang string, range int, n_words long, automaton binary"))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -243,7 +273,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, (words, *automaton) in zip(batch["lang"].to_pylist(), _automata(batch)):
+            for lang, automaton in zip(batch["lang"].to_pylist(), batch["automaton"].to_pylist()):
+                words, *automaton = unpacked(automaton)
                 levels = sequences(*automaton, longest)
                 texts = words.take(pa.array(levels[0].word))
                 for level in levels[1:]:
@@ -265,7 +296,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
 
     def compose(wanted: pa.Table, held: pa.Table) -> pa.Table:
         counts = np.zeros(wanted.num_rows, np.int64)
-        for words, *automaton in _automata(held):
+        for words, *automaton in map(unpacked, held["automaton"].to_pylist()):
             split = [x.encode().split(b" ") for x in wanted["part"].to_pylist()]
             split = [x if len(x) > 1 else [*x, b""] for x in split]
             columns = [pa.array([x[i] if i < len(x) else None for x in split], pa.binary()) for i in range(longest)]
