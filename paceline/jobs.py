@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from paceline.plans import (
     accounts, activities, approx, archives, daily, intervals, models, publishing, quality, refresh, samples,
-    summaries, training_log,
+    summaries, training_log, trends,
 )
 from paceline.streaming import jobs as streams
 
 _MODULES = [daily, activities, training_log, archives, quality, refresh, summaries, intervals,
-            approx, models, streams, samples, accounts, publishing]
+            approx, models, streams, samples, accounts, publishing, trends]
 
 _EXCLUDE = {"build_training_log", "health_check", "ingest_table", "read_ingested",
             "read_quarantine", "upsert_records", "upsert_activity_batch", "upsert_current_records",

@@ -503,3 +503,42 @@ SELECT coalesce(sw.subject_id, rw.subject_id) AS subject_id, coalesce(sw.week_st
        total_steps / step_days AS mean_daily_steps, coalesce(miles, 0e0) AS run_miles
 FROM sw FULL OUTER JOIN rw ON sw.subject_id = rw.subject_id AND sw.week_start = rw.week_start
 """
+
+
+LEVEL_COLUMNS = ("subject_id", "month", "type")
+
+
+def activity_totals_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity totals for every combination of person, month and type, from single people up to everyone.
+
+    ``level`` names the columns that a row is about; the others are NULL there.
+    An activity without a readable start has no month and still counts. All
+    levels come from one pass over totals per person, month and type, so a
+    heavy person costs no more than anyone else.
+    """
+    finest = (A.current_activities(tables.activities(spark, base_dir))
+              .groupBy("subject_id", month_start(F.col("local_date")).alias("month"), "type")
+              .agg(F.count("*").alias("activities"), F.sum("distance").alias("distance"), F.sum("moving_time").alias("seconds"))
+              .withColumn("person", F.col("subject_id")))
+    names = [F.when(F.grouping(name) == 0, name) for name in LEVEL_COLUMNS]
+    return finest.cube(*LEVEL_COLUMNS).agg(
+        F.concat_ws("+", *names).alias("level"), F.sum("activities").alias("activity_count"),
+        F.count_distinct("person").alias("person_count"), F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance_m"),
+        F.coalesce(F.sum("seconds") / 3600, F.lit(0.0)).alias("moving_hours"),
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *LEVEL_COLUMNS,
+             "activity_count", "person_count", "distance_m", "moving_hours")
+
+
+def activity_totals_by_level_sql() -> str:
+    """Reference result (DuckDB dialect): one GROUP BY for each level."""
+    def level(columns: list[str]) -> str:
+        shown = ", ".join(c if c in columns else f"NULL AS {c}" for c in LEVEL_COLUMNS)
+        return f"""
+SELECT '{"+".join(columns) or "all"}' AS level, {shown}, count(*) AS activity_count, count(DISTINCT person) AS person_count,
+       coalesce(sum(distance), 0e0) AS distance_m, coalesce(sum(moving_time) / 3600e0, 0e0) AS moving_hours
+FROM m {"GROUP BY " + ", ".join(columns) if columns else ""}"""
+
+    levels = [[c for i, c in enumerate(LEVEL_COLUMNS) if bits >> i & 1] for bits in range(8)]
+    return "WITH " + _Q.CURRENT_ACTIVITIES + f""",
+m AS (SELECT subject_id, subject_id AS person, CAST(date_trunc('month', local_start) AS DATE) AS month, type, distance, moving_time FROM ca)
+""" + " UNION ALL ".join(map(level, levels))

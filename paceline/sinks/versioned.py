@@ -19,6 +19,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
+        #: Versions that this object has written and not removed again, oldest first.
+        self.written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -67,4 +69,19 @@ class VersionedTable:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         df.write.mode("overwrite").format(self.fmt).save(self.version_path(version))
+        self.written = sorted({*self.written, version})
         return version
+
+    def expire(self, keep: int) -> list[int]:
+        """Remove all but the newest ``keep`` versions that this object has written; return those removed.
+
+        The newest version always stays, so ``keep`` is at least 1. What others
+        have written stays too.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        fs, jvm = self._fs()
+        gone, self.written = self.written[:-keep], self.written[-keep:]
+        for version in gone:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(version)), True)
+        return gone

@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
 from paceline.plans import accounts, archives, publishing
 from paceline.plans.training_log import LOG_SCHEMA, build_training_log
+from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
 from paceline.sources import tables
 from tests.helpers import assert_same_rows, check_against_sql, data_dir
@@ -106,3 +109,47 @@ def test_purge_matches_sql_and_leaves_nothing_to_purge(spark, scratch_dir):
     shutil.copy(f"{base}/subjects.parquet", version)
     again = accounts.purge_deleted_accounts(spark, version, f"{scratch_dir}-again").collect()
     assert len(again) == 7 and all(r.rows_removed == 0 == r.ids_removed for r in again)
+
+
+def test_changes_of_the_log_match_sql_and_bring_the_stored_log_up_to_date(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    changes = publishing.training_log_changes(spark, base, log_path=scratch_dir)
+    check_against_sql(changes, base, publishing.training_log_changes_sql())
+    stored = publishing.read_published(spark, scratch_dir)
+    assert_same_rows(stored.toPandas(), build_training_log(*(tables.read_table(spark, base, n) for n in publishing.INPUTS), None).toPandas())
+    log = VersionedTable(spark, scratch_dir)
+    written = spark.read.parquet(log.version_path(log.latest_version()))
+    assert written.select("subject_id").distinct().count() == changes.select("subject_id").distinct().count()
+    before = sorted(os.listdir(scratch_dir))
+    assert publishing.apply_changes(changes, scratch_dir).count() == 0 and sorted(os.listdir(scratch_dir)) == before
+
+
+def test_changes_after_random_batches_equal_a_full_rebuild(spark, scratch_dir):
+    base = data_dir("odd")
+    inputs = [tables.read_table(spark, base, n) for n in publishing.INPUTS]
+    for i, cut in enumerate(["2024-09-01T00:00:00Z", "2025-02-10T12:00:00Z", "2025-07-02T00:00:00Z"]):
+        out = f"{scratch_dir}/{i}"
+        publishing.training_log_changes(spark, base, since="2024-01-01", cut=cut, log_path=out)
+        assert_same_rows(publishing.read_published(spark, out).toPandas(), build_training_log(*inputs, None, "2024-01-01").toPandas())
+
+
+def test_log_versions(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    other = VersionedTable(spark, scratch_dir)
+    other.commit(spark.range(3))
+    got = publishing.publish_log_versions(spark, base, output_path=scratch_dir)
+    check_against_sql(got, base, publishing.publish_log_versions_sql())
+    # What an earlier run wrote stays.
+    assert VersionedTable(spark, scratch_dir).versions() == [0, 4, 5, 6]
+
+
+def test_readers_of_the_newest_version_are_not_disturbed(spark, scratch_dir):
+    table = VersionedTable(spark, scratch_dir)
+    for i in range(4):
+        table.commit(spark.range(i + 1))
+        reader = table.read()
+        assert table.expire(1) == ([i - 1] if i else [])
+        assert reader.count() == i + 1
+    with pytest.raises(ValueError):
+        table.expire(0)
+    assert table.versions() == [3]

@@ -23,6 +23,7 @@ CASES = [
     ("interpolated_daily_weight", S.INTERPOLATED_DAILY_WEIGHT_SQL, ["subject_id", "local_date"]),
     ("weight_trend_smoothing", S.WEIGHT_TREND_SMOOTHING_SQL, ["subject_id", "local_date"]),
     ("training_load", S.TRAINING_LOAD_SQL, ["subject_id", "local_date"]),
+    ("activity_totals_by_level", S.activity_totals_by_level_sql(), ["level", "subject_id", "month", "type"]),
 ]
 
 
