@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,13 @@ _COORDINATES = 32
 _SAMPLE = 31
 
 
-def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text in column 1."""
+def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Column 0 and the sorted distinct shingle hashes of the texts in column 1, some megabytes at a time."""
+    at = 0
     for chunk in text_chunks(batch.column(1).to_pylist()):
-        for found in word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk]):
-            yield np.unique(windows(found, words))
+        hashes = word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
+        yield batch.column(0).slice(at, len(chunk)), [np.unique(windows(found, words)) for found in hashes]
+        at += len(chunk)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -55,9 +58,9 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, _COORDINATES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
-        for batch in batches:
+        for ids, sets in chain.from_iterable(_shingle_sets(batch, words) for batch in batches):
             sizes, keys, signatures = [], [], []
-            for found in _shingle_sets(batch, words):
+            for found in sets:
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 least = np.full(_COORDINATES, np.iinfo(np.uint64).max, np.uint64)
@@ -65,7 +68,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     least = np.minimum(least, (factors * found[i:i + (1 << 14)]).min(axis=1))
                 signatures.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                 pa.array(signatures, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_key", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -95,6 +98,14 @@ def _may_be_similar(members: DataFrame, unlinked: DataFrame, percent: int) -> Da
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
 
+def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends aren't connected by ``links`` yet."""
+    groups = stored(connected_components(links, "a", "b"), "groups")
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    return pairs.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b")
+
+
 def _linked_pairs(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) for similar pairs of ``sets`` (id, n, signature), enough of them to connect each group."""
     chosen = F.array(*(F.xxhash64(F.lit(i), F.col("signature")[i]) for i in range(_TREES * _BRANCHES)))
@@ -111,7 +122,11 @@ def _linked_pairs(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         large = held.where(F.col("members") > _SMALL)
         if large.isEmpty():
             candidates = stored(reduce(DataFrame.union, pairs).distinct(), "candidates")
-            return reduce(DataFrame.union, links, similar_pairs(docs, candidates, words, percent))
+            # One pair for each document connects most of a group; then only pairs between groups are left to confirm.
+            first = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+            links.append(stored(similar_pairs(docs, first, words, percent), "links"))
+            found = reduce(DataFrame.union, links)
+            return found.union(similar_pairs(docs, _between_groups(candidates.join(first, ["a", "b"], "left_anti"), found), words, percent))
 
         draw = F.xxhash64("id", "node")
         sample = (large.groupBy("node", F.pmod(draw, F.lit(_SAMPLE)).alias("slot"))
@@ -146,10 +161,9 @@ def similar_pairs(docs: DataFrame, found: DataFrame, words: int, percent: int) -
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for ids, found in chain.from_iterable(_shingle_sets(batch, words) for batch in batches):
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([x.view(np.int64) for x in _shingle_sets(batch, words)],
-                                          pa.list_(pa.int64()))], ["id", "shingles"])
+                ids, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["id", "shingles"])
 
     ends = found.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = stored(rows_of(docs.select("doc_id", "text"), ends)
