@@ -59,9 +59,9 @@ def query_of(url: Column) -> Column:
 
 
 def usual_address(host: Column, path: Column, query: Column) -> Column:
-    """Where sites redirect the common spellings of one address: no scheme, ``www.``, ``m.``,
-    fragment, ``.html`` or closing slash. The query stays, as many sites tell their pages apart by it."""
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/+)$", ""), query)
+    """Where sites redirect the common spellings of one address: no scheme, ``www.`` or ``m.`` before a
+    name of two parts or more, fragment, ``.html`` or closing slash. The query stays, as many sites tell their pages apart by it."""
+    return F.concat(F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.[^.])", ""), F.regexp_replace(path, r"(\.html?|/+)$", ""), query)
 
 
 def _without_dots(path: Column) -> Column:

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from paceline.llm import url_filter, warc_archive
 
 PAGES = "page_id long, url string, html string, verdict string"
@@ -61,3 +63,10 @@ def test_archive_round_trip(spark, scratch_dir):
     assert b"WARC-Type: revisit" in whole[5] and b"WARC-Refers-To: <urn:page:2>" in whole[5] and whole[5].endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
     warc_archive.write_archive(table.limit(0), f"{scratch_dir}/none")
     assert warc_archive.read_archive(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_short_hosts_are_no_spellings_of_each_other(spark):
+    hosts = {"www.example.net": "example.net", "m.example.net": "example.net", "m.me": "m.me", "www.me": "www.me", "www.co.": "www.co."}
+    got = spark.createDataFrame([(h,) for h in hosts], "host string").select(
+        "host", url_filter.usual_address(F.col("host"), F.lit("/a"), F.lit("")).alias("address"))
+    assert {r.host: r.address for r in got.collect()} == {h: f"{a}/a" for h, a in hosts.items()}
