@@ -59,7 +59,7 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     return far + np.uint32(least)
 
 
-def text_chunks(texts: list[str | None], most_chars: int = 1 << 20) -> Iterator[list[str]]:
+def text_chunks(texts: Iterable[str | None], most_chars: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of whole texts, each of about ``most_chars`` or a single longer text; null is empty."""
     chunk, size = [], 0
     for text in texts:
