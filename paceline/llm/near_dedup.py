@@ -46,7 +46,7 @@ _SAMPLE = 31
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Column 0 and the sorted distinct shingle hashes of the texts in column 1, some megabytes at a time."""
     at = 0
-    for chunk in text_chunks(map(pa.Scalar.as_py, batch.column(1))):
+    for chunk in text_chunks(text.as_py() for text in batch.column(1)):
         hashes = word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
         yield batch.column(0).slice(at, len(chunk)), [np.unique(windows(found, words)) for found in hashes]
         at += len(chunk)

@@ -180,7 +180,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         encode_batch = batch_encoder(built, words, dummy_prefix)
         for batch in batches:
             at = 0
-            for chunk in text_chunks(map(pa.Scalar.as_py, batch.column(1))):
+            for chunk in text_chunks(text.as_py() for text in batch.column(1)):
                 ids = encode_batch(chunk)
                 texts = [decode_ids(x, pieces, dummy_prefix) for x in ids]
                 yield pa.RecordBatch.from_arrays([
