@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents: runs of three lines or of fifty words.
 
-Word runs begin and end anywhere. Any two equal ones also share a shorter run
-that both texts pick as an anchor, so only the surroundings of anchors that
-repeat are compared window by window.
+Word runs begin and end anywhere. The windows of a text are joined to stretches
+that have the least of their shorter runs in common, so equal windows lie in
+stretches of one key. Stretches that repeat as a whole are found first, and only
+different ones that share a key are compared window by window.
 """
 
 from __future__ import annotations
@@ -69,14 +70,21 @@ def _cut_passages(texts: pd.Series, line_spans: pd.Series, word_spans: pd.Series
     return pd.DataFrame(out, columns=["text", "removed"])
 
 
-def _later_copies(places: DataFrame, size: int) -> DataFrame:
-    """(doc_id, first, last) of every window of ``places`` (doc_id, at, a, b) that an earlier one equals."""
-    first = (places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
-    later = places.join(first, ["a", "b"]).where(F.struct("doc_id", "at") > F.col("first"))
+def _first_places(places: DataFrame) -> DataFrame:
+    """The first place (doc_id, at, n) of each key (a, b), and how many places have it."""
+    return places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at", "n")).alias("first"), F.count("*").alias("copies"))
+
+
+def _later_copies(places: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, first, last) of every one of ``places`` that an earlier one equals.
+
+    A place stands for ``n`` windows of ``size`` units in a row, from ``at`` on.
+    """
+    later = (places.join(firsts.where("copies > 1").select("a", "b", "first"), ["a", "b"])
+             .where(F.struct("doc_id", "at", "n") > F.col("first")))
     free = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.at") + size).otherwise(0)
     return later.select("doc_id", F.greatest("at", free).alias("first"),
-                        (F.col("at") + size - 1).alias("last")).where("first <= last")
+                        (F.col("at") + F.col("n") + (size - 2)).alias("last")).where("first <= last")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -99,8 +107,8 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.size("lines") - window)
     places = (lines.select("doc_id", F.posexplode(F.transform(starts, key)).alias("at", "key"))
-              .where("key is not null").select("doc_id", "at", "key.a", "key.b"))
-    return _later_copies(places, window).withColumnsRenamed({"first": "first_line", "last": "last_line"})
+              .where("key is not null").select("doc_id", "at", F.lit(1).alias("n"), "key.a", "key.b"))
+    return _later_copies(places, _first_places(places), window).withColumnsRenamed({"first": "first_line", "last": "last_line"})
 
 
 def _over(values: np.ndarray, size: int, join) -> np.ndarray:
@@ -117,6 +125,20 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _over(words, size, lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b))
 
 
+def _stretches(found: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, key and hash of each stretch of a text, from the hashes of its words."""
+    short = (words + 3) // 4
+    least = _over(_run_hashes(found, short), words - short + 1, np.minimum)
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    # The first and last window of a stretch say all about it as long as they touch.
+    since = np.arange(len(least)) - np.repeat(starts, np.diff(starts, append=len(least)))
+    starts = np.flatnonzero(since % words == 0)
+    sizes = np.diff(starts, append=len(least))
+    whole = _run_hashes(found, words)
+    ends = whole[starts + sizes - 1] + sizes.astype(np.uint64)
+    return starts, sizes, least[starts], mix(mix(whole[starts]) + ends)
+
+
 def repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """(doc_id, first, last) of runs of ``words`` words or more that repeat an earlier place.
 
@@ -124,51 +146,47 @@ def repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
     overlaps count as in :func:`repeated_lines`; word numbers start at 0.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    short = (words + 1) // 2
-    reach = words - short
+    schema = f"doc_id {kind}, at int, n int, a long, b long"
 
-    def hashed(texts: list[str | None]) -> Iterator[np.ndarray]:
-        for chunk in text_chunks(texts):
+    def hashed(texts: pa.Array) -> Iterator[np.ndarray]:
+        for chunk in text_chunks(text.as_py() for text in texts):
             yield from word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def table(ids: pa.Array, found: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
+        rows = np.repeat([row for row, _ in found], [len(columns[0]) for _, columns in found]).astype(np.int64)
+        at, n, a, b = (np.concatenate([np.empty(0, np.int64 if i < 2 else np.uint64), *(columns[i] for _, columns in found)])
+                       for i in range(4))
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
+                                           pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["doc_id", "at", "n", "a", "b"])
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, keys = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0, np.uint64)]
-            for row, found in enumerate(hashed(batch.column(1).to_pylist())):
-                if len(found) >= words:
-                    runs = _run_hashes(found, short)
-                    least = np.pad(_over(runs, reach + 1, np.minimum), reach)
-                    # An anchor is the least of some neighbourhood that it is in.
-                    places.append(np.flatnonzero(_over(least, reach + 1, np.maximum) == runs))
-                    keys.append(runs[places[-1]])
-                    rows.append(np.full(len(places[-1]), row))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places), pa.int32()),
-                pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "at", "key"])
-
-    def near_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield table(batch.column(0), [(row, _stretches(found, words)) for row, found in enumerate(hashed(batch.column(1)))
+                                          if len(found) >= words])
+
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (found, near) in enumerate(zip(hashed(batch.column(1).to_pylist()), batch.column(2))):
-                if len(found) < words:
-                    continue
-                at = near.values.to_numpy()
-                at = at[at <= len(found) - short]
-                edges = (np.bincount(np.maximum(at - reach, 0), minlength=len(found) + 1)
-                         - np.bincount(at + 1, minlength=len(found) + 1))
-                starts = np.flatnonzero(np.cumsum(edges)[:len(found) - words + 1])
-                # Two independent 64-bit hashes, as one would collide over billions of windows.
-                a, b = (_run_hashes(w, words)[starts].view(np.int64) for w in (found, mix(found + np.uint64(1))))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.full(len(starts), row))), pa.array(starts, pa.int32()),
-                    pa.array(a), pa.array(b)], ["doc_id", "at", "a", "b"])
+            out = []
+            for row, (found, near) in enumerate(zip(hashed(batch.column(1)), batch.column(2))):
+                at, sizes = (near.values.field(i).to_numpy() for i in range(2))
+                # Rows that repeat a doc_id may have shorter texts than the one that the stretches are of.
+                starts = np.repeat(at - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                starts = starts[starts <= len(found) - words]
+                if len(starts):
+                    # Two independent 64-bit hashes, as one would collide over billions of windows.
+                    a, b = (_run_hashes(w, words)[starts] for w in (found, mix(found + np.uint64(1))))
+                    out.append((row, (starts, np.ones(len(starts), np.int64), a, b)))
+            yield table(batch.column(0), out)
 
     texts = docs.select("doc_id", "text").where("text is not null")
-    found = stored(texts.mapInArrow(anchors, f"doc_id {kind}, at int, key long"), "anchors")
-    again = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    near = stored(found.join(again, "key").groupBy("doc_id").agg(F.collect_set("at").alias("near")), "repeated-anchors")
+    found = stored(texts.mapInArrow(stretches, schema), "stretches")
+    firsts = stored(_first_places(found), "first-stretches")
+    shared = firsts.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
+    near = stored(firsts.join(shared, "a").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.at", "first.n")).alias("near")), "shared-stretches")
     places = stored(rows_of(texts, near.select("doc_id")).join(near, "doc_id").select("doc_id", "text", "near")
-                    .mapInArrow(near_anchors, f"doc_id {kind}, at int, a long, b long"), "word-windows")
-    return _later_copies(places, words)
+                    .mapInArrow(single_windows, schema), "word-windows")
+    return _later_copies(found, firsts, words).union(_later_copies(places, _first_places(places), words))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:

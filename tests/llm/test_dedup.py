@@ -135,3 +135,19 @@ def test_repeated_words_within_lines(spark):
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert got == {1: (texts[1], 0), 2: ("x\nhere \nthere", 2), 3: (texts[3], 0), 4: ("", 1), 5: ("é z", 1)}
+
+
+def test_repeated_words_are_those_of_a_search_of_all_windows(spark):
+    rng, size = random.Random(5), 8
+    passages = [rng.choices("abcdefgh", k=rng.randrange(8, 40)) for _ in range(6)] + [["a"] * 60, ["a", "b", "c"] * 20]
+    texts = {i: [w for _ in range(rng.randrange(4)) for w in [*rng.choice(passages)[rng.randrange(4):], *rng.choices("ijklmnopq", k=rng.randrange(9))]]
+             for i in range(60)}
+    first, expected = {}, {i: set() for i in texts}
+    for i, words in texts.items():
+        for at in range(len(words) - size + 1):
+            doc, place = first.setdefault(tuple(words[at:at + size]), (i, at))
+            expected[i].update(range(max(at, place + size) if doc == i else at, at + size if (doc, place) != (i, at) else 0))
+    got = {i: set() for i in texts}
+    for row in line_dedup.repeated_words(_table(spark, [(i, " ".join(t)) for i, t in texts.items()]), size).collect():
+        got[row.doc_id].update(range(row.first, row.last + 1))
+    assert got == expected and sum(map(len, got.values())) > 500
