@@ -2,15 +2,16 @@
 
 Texts are reduced to templates: numbers, the units after them and names become
 typed placeholders. Windows of template words are looked up by hash among those
-of the benchmark. A text that holds most windows of an item is then aligned with
-it, and its slots are compared: a leak fills them consistently, so that each
-value of the item always became the same value in the text.
+of the benchmark. A stretch of text that holds most windows of an item is then
+aligned with it, and its slots are compared: a leak fills them consistently, so
+that each value of the item became one value of its own in the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ _OPENERS = ("The|An|This|That|These|Those|There|Here|He|She|It|They|We|You|His|H
             "Was|Were|Do|Does|Did|Can|Could|Each|Every|All|Some|One|Two|Both|Find|Calculate|Compute|Let|Given|Suppose")
 _BEGINS = r"(?:(?<![^\n])|(?<=[.!?:]\s)|(?<=[.!?:][\"')]\s)|(?<=[\"'(“«]))"
 _SLOT = re.compile(rf"(?P<number>[$€£]?{_NUMBER})(?:\x20?(?P<unit>{_UNITS})(?!\w))?|"
-                   rf"(?:(?<=[a-z,;]\x20)|{_BEGINS}(?!(?:{_OPENERS})(?!\w)))(?P<name>[A-Z][^\W\d_]+)")
+                   rf"(?:(?<=[a-z,;]\x20)|{_BEGINS})(?!(?:{_OPENERS})(?!\w))(?P<name>[A-Z][^\W\d_]+)")
 _POINTS = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 _MARKS = {"number": "\x01", "unit": "\x02", "name": "\x03"}
 
@@ -50,16 +51,20 @@ def template(text: str) -> bytes:
     return _SLOT.sub(marks, text).encode("utf-8", "surrogatepass").translate(_POINTS)
 
 
+_MARK_HASHES = word_hashes([" ".join(_MARKS.values()).encode()])[0]
+
+
 def slot_values(text: str) -> list[str]:
     """What the placeholders of :func:`template` stand for, in order."""
     return [found[kind].lower() for found in _SLOT.finditer(text) for kind in _MARKS if found[kind]]
 
 
 class Items(NamedTuple):
-    """A block of the benchmark: texts by number, and their windows sorted by hash."""
+    """A block of the benchmark: texts by number with their word hashes, and all windows sorted by hash."""
 
     ids: list
     texts: list[str]
+    words: list[np.ndarray]
     hashes: np.ndarray
     owners: np.ndarray
     sizes: np.ndarray
@@ -67,42 +72,68 @@ class Items(NamedTuple):
 
 def _block(rows: list[tuple], size: int) -> Items:
     words = word_hashes([template(text) for _, text in rows])
-    found = [np.unique(windows(w, size)) if len(w) >= size else np.empty(0, np.uint64) for w in words]
+    found = [np.unique(windows(w, size)) for w in words]
     hashes = np.concatenate(found)
     order = np.argsort(hashes, kind="stable")
-    return Items([i for i, _ in rows], [t for _, t in rows], hashes[order],
+    return Items([i for i, _ in rows], [t for _, t in rows], words, hashes[order],
                  np.repeat(np.arange(len(rows)), [len(x) for x in found])[order], np.array([len(x) for x in found]))
 
 
-def _consistent_slots(item: str, text: str) -> bool:
-    """Whether some stretch of the text fills the item's slots with one value for each of theirs.
+def _densest(hits: np.ndarray, reach: int) -> np.ndarray:
+    """Those of the sorted ``hits`` that lie in the stretch of ``reach`` places with most of them."""
+    ends = np.searchsorted(hits, hits + reach)
+    best = int(np.argmax(ends - np.arange(len(hits))))
+    return hits[best:ends[best]]
+
+
+def _aligned(item: np.ndarray, runs: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(place in the item, place in the text) of equal windows; of several in the item, the one that goes on best."""
+    places = defaultdict(list)
+    for at, run in enumerate(item.tolist()):
+        places[run].append(at)
+    shift = None
+    for hit, run in zip(hits.tolist(), runs[hits].tolist()):
+        known = places[run]
+        at = known[0]
+        if shift is not None:
+            near = bisect_left(known, hit - shift)
+            at = min(known[max(near - 1, 0):near + 1], key=lambda x: abs(x - hit + shift))
+        shift = hit - at
+        yield at, hit
+
 
-    A stretch may fill a fifth of them otherwise, as copies have slips of their own.
+def _slots(words: np.ndarray, text: str) -> dict[int, str]:
+    """The value of each placeholder by its place among the words of the template."""
+    return dict(zip(np.flatnonzero(np.isin(words, _MARK_HASHES)).tolist(), slot_values(text)))
+
+
+def _same_question(asked: dict[int, str], given: dict[int, str], places: set[tuple[int, int]], item: np.ndarray, short: bool) -> bool:
+    """Whether the slots at aligned ``places`` of an item and a text are filled alike.
+
+    Values may change one to one, and a fifth of them otherwise, as copies have
+    slips of their own. At most a quarter of the item's words may be names that
+    changed: where all nouns are capitalised, the word that carries a question
+    looks like a name. Short items must keep their values.
     """
-    marks = b"".join(_MARKS[k].encode() for k in _MARKS)
-    asked, given = slot_values(item), slot_values(text)
-    if not asked:
-        return True
-    shape = bytes(c for c in template(item) if c in marks)
-    there = bytes(c for c in template(text) if c in marks)
-    at = there.find(shape)
-    while at >= 0:
-        pairs = Counter(zip(asked, given[at:at + len(asked)]))
-        usual = {a: max((n, b) for (x, b), n in pairs.items() if x == a)[1] for a, _ in pairs}
-        if sum(n for (a, b), n in pairs.items() if usual[a] == b) * 5 >= len(asked) * 4:
-            return True
-        at = there.find(shape, at + 1)
-    # No stretch has the same slots in a row: some were edited away, so the words alone decide.
-    return shape not in there
+    pairs = Counter((asked[a], given[b]) for a, b in places if a in asked and b in given)
+    changed = {asked[a] for a, b in places if a in asked and b in given and asked[a] != given[b] and item[a] == _MARK_HASHES[-1]}
+    if short or len(changed) * 4 > len(item):
+        return all(a == b for a, b in pairs)
+    there, back = {}, {}
+    for (a, b), n in sorted(pairs.items(), key=lambda x: (x[1], x[0])):
+        there[a], back[b] = b, a
+    return sum(n for (a, b), n in pairs.items() if there[a] == b and back[b] == a) * 5 >= pairs.total() * 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = PERCENT) -> DataFrame:
     """(doc_id, item_id, shared_windows, item_windows) for each benchmark item that a text holds.
 
-    A text holds an item when it has at least ``percent`` per cent of the item's
-    distinct template windows and its slots are consistent. Null texts and items
-    of fewer words than a window match nothing. Rows that repeat are matched
-    alike; an empty table on either side gives no rows.
+    A text holds an item when a stretch of it, half as long again as the item at
+    most, has at least ``percent`` per cent of the item's distinct template
+    windows and fills its slots consistently. An item of fewer words than a
+    window is one window of its own length and must occur with its own values.
+    Null texts and items without words match nothing. Rows that repeat are
+    matched alike; an empty table on either side gives no rows.
 
     The benchmark is taken in blocks of a bounded size, and each block is looked
     up in all of ``docs``; whatever its size, no task holds more than a block.
@@ -112,6 +143,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, perc
     schema = f"doc_id {doc_kind}, item_id {item_kind}, shared_windows long, item_windows long"
 
     def leaks_of(items: Items) -> DataFrame:
+        lengths = sorted({min(len(w), window) for w in items.words} - {0})
+
+        def held(text: str, words: np.ndarray, runs: dict[int, np.ndarray], candidates: np.ndarray) -> Iterator[tuple[int, int]]:
+            """The number of each item that the text holds, and how many of its windows."""
+            given = _slots(words, text)
+            for i in candidates.tolist():
+                item = items.words[i]
+                size = min(window, len(item))
+                own = windows(item, size)
+                hits = _densest(np.flatnonzero(np.isin(runs[size], own)), len(item) * 3 // 2)
+                shared = len(np.unique(runs[size][hits]))
+                places = {(a + k, b + k) for a, b in _aligned(own, runs[size], hits) for k in range(size)}
+                if shared * 100 >= items.sizes[i] * percent and _same_question(
+                        _slots(item, items.texts[i]), given, places, item, size < window):
+                    yield i, shared
+
         def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = np.zeros(1 << 24, bool)
             known[items.hashes >> np.uint64(40)] = True
@@ -119,14 +166,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, perc
                 keys, at, out = batch["doc_id"].tolist(), 0, []
                 for chunk in text_chunks(batch["text"].tolist()):
                     for text, words in zip(chunk, word_hashes([template(t) for t in chunk])):
-                        found = windows(words, window) if len(words) >= window else words[:0]
-                        found = np.unique(found[known[found >> np.uint64(40)]])
+                        runs = {size: windows(words, size) for size in lengths if len(words) >= size}
+                        found = np.concatenate([words[:0], *(r[known[r >> np.uint64(40)]] for r in runs.values())])
+                        found = np.unique(found)
                         first, last = (np.searchsorted(items.hashes, found, side) for side in ("left", "right"))
                         owners = [items.owners[a:b] for a, b in zip(first, last) if a < b]
-                        shared = np.bincount(np.concatenate(owners)) if owners else np.empty(0, int)
-                        for i in np.flatnonzero((shared * 100 >= items.sizes[:len(shared)] * percent) & (shared > 0)):
-                            if _consistent_slots(items.texts[i], text):
-                                out.append((keys[at], items.ids[i], int(shared[i]), int(items.sizes[i])))
+                        if owners:
+                            shared = np.bincount(np.concatenate(owners))
+                            candidates = np.flatnonzero((shared * 100 >= items.sizes[:len(shared)] * percent) & (shared > 0))
+                            if len(candidates):
+                                out += [(keys[at], items.ids[i], n, int(items.sizes[i])) for i, n in held(text, words, runs, candidates)]
                         at += 1
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "shared_windows", "item_windows"])
 

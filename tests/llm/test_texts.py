@@ -94,8 +94,8 @@ def test_leaks_with_other_numbers(spark):
         (1, f"Intro. {item}. End."), (2, other), (3, item.replace("120 people get", "31 people get").replace("9:30", "120").replace("14", "120")),
         (4, ENGLISH * 50), (5, None), (6, ""), (7, "word " * 50_000 + item), (8, "too short")], "doc_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
-    assert {(1, 1), (2, 1), (7, 1)} <= got <= {(1, 1), (2, 1), (3, 1), (7, 1)}
-    assert {r.doc_id for r in decontamination.keep_clean(docs, items).collect()} >= {4, 5, 6, 8}
+    assert got == {(1, 1), (2, 1), (7, 1), (8, 2)}
+    assert {r.doc_id for r in decontamination.keep_clean(docs, items).collect()} == {3, 4, 5, 6}
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
@@ -109,6 +109,18 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (2, 1)}
 
 
+def test_leaks_ask_the_same_question(spark):
+    item = "Tom buys 3 pens, 4 books and 7 maps in the shop near the river and carries them home"
+    items = spark.createDataFrame([(1, "Was ist die Hauptstadt von Frankreich"), (2, item), (3, "Who wrote Hamlet?"), (4, "")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Was ist die Aufgabe von Lehrern"), (2, "Was ist die Hauptstadt von Spanien"), (3, item.replace("4", "3").replace("7", "3")),
+        (4, item.replace("4", "8").replace("7", "9")), (5, f"{ENGLISH * 30}Who wrote Hamlet? Nobody knows."), (6, "Who wrote Faust?"),
+        # The numbers of another stretch do not count, nor do windows that lie far apart.
+        (7, f"1 2 3 4 {ENGLISH * 9} {item}"), (8, f"{item[:44]} {ENGLISH * 9} {item[30:]}"), (9, "\x01 \x03 " + item)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(2, 1), (4, 2), (5, 3), (7, 2), (9, 2)}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=1500))
 def test_blocks_round_trip(ids):
