@@ -37,8 +37,9 @@ _OPENERS = ("The|An|This|That|These|Those|There|Here|He|She|It|They|We|You|His|H
             "Whose|When|Where|Why|How|If|In|On|At|By|For|From|To|Of|With|After|Before|During|Then|And|But|Or|So|As|Is|Are|"
             "Was|Were|Do|Does|Did|Can|Could|Each|Every|All|Some|One|Two|Both|Find|Calculate|Compute|Let|Given|Suppose")
 _BEGINS = r"(?:(?<![^\n])|(?<=[.!?:]\s)|(?<=[.!?:][\"')]\s)|(?<=[\"'(“«]))"
-_SLOT = re.compile(rf"(?P<number>[$€£]?{_NUMBER})(?:\x20?(?P<unit>{_UNITS})(?!\w))?|"
-                   rf"(?:(?<=[a-z,;]\x20)|{_BEGINS})(?!(?:{_OPENERS})(?!\w))(?P<name>[A-Z][^\W\d_]+)")
+# Looking at the first character alone spares most places the rest of the pattern.
+_SLOT = re.compile(rf"(?=[A-Z\d$€£])(?:(?P<number>[$€£]?{_NUMBER})(?:\x20?(?P<unit>{_UNITS})(?!\w))?|"
+                   rf"(?:(?<=[a-z,;]\x20)|{_BEGINS})(?!(?:{_OPENERS})(?!\w))(?P<name>[A-Z][^\W\d_]+))")
 _POINTS = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 _MARKS = {"number": "\x01", "unit": "\x02", "name": "\x03"}
 
