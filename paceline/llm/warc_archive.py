@@ -9,6 +9,7 @@ original records back, byte for byte. The first record of a payload is a
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from paceline.session import fresh_work_path
 
 _URN = "urn:page:"
 _CRLF = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -29,8 +31,8 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _header(least_bytes: int) -> Column:
-    """The WARC header of a record, from page_id, url, first_id, payload_bytes and payload_digest."""
+def _header(least_bytes: int, date: str) -> Column:
+    """The WARC header of a record of that date, from page_id, url, first_id, payload_bytes and payload_digest."""
     revisit = (F.col("page_id") != F.col("first_id")) & (F.col("payload_bytes") >= least_bytes)
 
     def line(name: str, value: Column) -> Column:
@@ -43,25 +45,30 @@ def _header(least_bytes: int) -> Column:
         F.lit(f"WARC/1.1{_CRLF}"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn("page_id")),
+        line("WARC-Date", F.lit(date)),
         # A header is one line; white space that would break it is written as in a URL.
         F.when(F.col("url").isNotNull(), line("WARC-Target-URI", F.regexp_replace(
             F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"))).otherwise(F.lit("")),
-        F.when(revisit, line("WARC-Refers-To", urn("first_id"))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(line("WARC-Refers-To", urn("first_id")), line("WARC-Profile", F.lit(_SAME_PAYLOAD))))
+        .otherwise(F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         line("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("payload_bytes").cast("string"))),
         F.lit(_CRLF))
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured_at: dt.datetime | None = None) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) to a new archive at ``path``.
 
     The payload is the html in UTF-8; null html is an empty payload and a null
     url leaves its header out. Payloads of fewer than ``least_bytes`` bytes are
-    never revisits. Rows that repeat a page_id become records of their own with
+    never revisits. All records carry the time ``captured_at`` (with its time
+    zone; now, if none is given), as pages say nothing of theirs. Rows that repeat a page_id become records of their own with
     equal headers. Payloads are grouped by their full bytes beside the digest,
     so the write fails if two payloads ever share a digest, rather than lose one.
     """
     spark = pages.sparkSession
+    # One value for all tasks, so one that runs again writes the same headers.
+    date = (captured_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     named = pages.select("page_id", "url", payload.alias("payload")).withColumn("address", F.sha2("payload", 256))
     (named.groupBy("address", "payload").agg(F.min("page_id").alias("first_id"))
@@ -73,18 +80,22 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     if shared:
         raise ValueError(f"{shared['count']} payloads share the digest {shared['address']}")
     (named.select("page_id", "url", "address").join(stored, "address")
-     .select("page_id", "address", _header(least_bytes).cast("binary").alias("header"))
+     .select("page_id", "address", _header(least_bytes, date).cast("binary").alias("header"))
      .write.parquet(os.path.join(path, "records")))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record of an archive: page_id, its exact header and its full payload.
 
-    Revisits get the payload that they refer to.
+    Revisits get the payload that they refer to. Reading fails, naming the
+    record, where a payload is missing or no longer has its digest.
     """
     records = spark.read.parquet(os.path.join(path, "records"))
     payloads = spark.read.parquet(os.path.join(path, "payloads")).select("address", "payload")
-    return records.join(payloads, "address").select("page_id", "header", "payload")
+    damage = F.concat(F.lit("the payload of record "), F.col("page_id").cast("string"),
+                      F.when(F.col("payload").isNull(), " is missing").otherwise(" differs from its digest"))
+    whole = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(F.raise_error(damage))
+    return records.join(payloads, "address", "left").select("page_id", "header", whole.alias("payload"))
 
 
 def warc_bytes(records: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Verdicts on URLs and the archive of pages."""
 
 import base64
+import datetime as dt
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from paceline.llm import url_filter, warc_archive
+from paceline.llm.tables import read
+from tests.helpers import data_dir
 
 PAGES = "page_id long, url string, html string, verdict string"
 
@@ -52,19 +56,43 @@ def test_links_relative_to_the_page(spark):
 def test_archive_round_trip(spark, scratch_dir):
     pages = {5: "<p>é</p>", 2: "<p>é</p>", 3: None, 9: "", 7: "x" * 500_000}
     table = spark.createDataFrame([(i, None if i == 9 else f"http://a/{i}\n", t, "?") for i, t in pages.items()], PAGES)
-    warc_archive.write_archive(table, f"{scratch_dir}/a")
+    warc_archive.write_archive(table, f"{scratch_dir}/a", captured_at=dt.datetime(2025, 3, 1, 9, 30, tzinfo=dt.timezone(dt.timedelta(hours=1))))
     records = warc_archive.read_archive(spark, f"{scratch_dir}/a")
     assert {r.page_id: bytes(r.payload).decode() for r in records.collect()} == {i: t or "" for i, t in pages.items()}
     assert spark.read.parquet(f"{scratch_dir}/a/payloads").count() == 3
     whole = {r.page_id: bytes(r.record) for r in warc_archive.warc_bytes(records).collect()}
     digest = base64.b32encode(hashlib.sha1("<p>é</p>".encode()).digest())
-    assert whole[2] == (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Target-URI: http://a/2%0A\r\n"
+    assert whole[2] == (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Date: 2025-03-01T08:30:00Z\r\nWARC-Target-URI: http://a/2%0A\r\n"
                         b"WARC-Payload-Digest: sha1:" + digest + b"\r\nContent-Length: 9\r\n\r\n" + "<p>é</p>".encode() + b"\r\n\r\n")
     assert b"WARC-Type: revisit" in whole[5] and b"WARC-Refers-To: <urn:page:2>" in whole[5] and whole[5].endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+    assert b"\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n" in whole[5]
     warc_archive.write_archive(table.limit(0), f"{scratch_dir}/none")
     assert warc_archive.read_archive(spark, f"{scratch_dir}/none").count() == 0
 
 
+@pytest.mark.parametrize("damage, message", [("changed", "record 2 differs from its digest"), ("missing", "record 2 is missing")])
+def test_damaged_archives_are_not_read(spark, scratch_dir, damage, message):
+    pages = spark.createDataFrame([(1, None, "one", "?"), (2, None, "two", "?")], PAGES)
+    warc_archive.write_archive(pages, f"{scratch_dir}/a")
+    payloads = spark.read.parquet(f"{scratch_dir}/a/payloads")
+    two = F.col("payload") == F.lit(b"two")
+    damaged = payloads.where(~two) if damage == "missing" else payloads.withColumn("payload", F.when(two, F.lit(b"too")).otherwise(F.col("payload")))
+    damaged.write.parquet(f"{scratch_dir}/b/payloads")
+    spark.read.parquet(f"{scratch_dir}/a/records").write.parquet(f"{scratch_dir}/b/records")
+    with pytest.raises(Exception, match=message):
+        warc_archive.read_archive(spark, f"{scratch_dir}/b").collect()
+
+
+def test_archived_pages_are_described_by_their_payloads(spark):
+    pages = {r.page_id: (r.html or "").encode() for r in read(spark, data_dir("sf0.001"), "pages").collect()}
+    first = {}
+    for page_id in sorted(pages):
+        first.setdefault(pages[page_id], page_id)
+    expected = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), "response" if first[p] == i else "revisit",
+                 None if first[p] == i else first[p]) for i, p in pages.items()}
+    assert {tuple(r) for r in warc_archive.archive_pages(spark, data_dir("sf0.001")).collect()} == expected
+
+
 def test_short_hosts_are_no_spellings_of_each_other(spark):
     hosts = {"www.example.net": "example.net", "m.example.net": "example.net", "m.me": "m.me", "www.me": "www.me", "www.co.": "www.co."}
     got = spark.createDataFrame([(h,) for h in hosts], "host string").select(
