@@ -25,7 +25,7 @@ from paceline.llm.token_blocks import text_chunks
 MARK = "▁"
 _KNOWN_CHARS = 1 << 22
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
 
 class Model(NamedTuple):
@@ -87,7 +87,10 @@ def build_tokenizer(model: Model):
     unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == _UNKNOWN)
     usable = {piece for piece, _, kind in model.pieces if kind in (_NORMAL, _USER)}
     if model.kind == _UNIGRAM:
-        inner = models.Unigram([(piece, score) for piece, score, _ in model.pieces], unknown, model.byte_fallback)
+        # Texts have no spaces left when they are split into pieces, so a space keeps a piece from ever matching.
+        never = {_UNKNOWN, _CONTROL, _UNUSED} | (set() if model.byte_fallback else {_BYTE})
+        inner = models.Unigram([(" " * (kind in never) + piece, score) for piece, score, kind in model.pieces], unknown,
+                               model.byte_fallback)
     elif model.kind == _BPE:
         # A better score merges earlier.
         merges = sorted(((-score, ids[piece], piece[:i], piece[i:]) for piece, score, kind in model.pieces
@@ -99,7 +102,7 @@ def build_tokenizer(model: Model):
     tokenizer = Tokenizer(inner)
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
     if model.squeeze_spaces:
-        steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
+        steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if steps:
         tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.add_tokens([AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == _USER])

@@ -163,3 +163,15 @@ def test_unigram_model_is_rebuilt():
     encode = sentencepiece_backend.batch_encoder(sentencepiece_backend.build_tokenizer(model).to_str(),
                                                  sentencepiece_backend.word_pattern(model), True)
     assert encode(["ab  ba ", ""]) == [[2, 1, 4, 3], []]
+
+
+def test_unigram_models_take_control_strings_for_text():
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("<0x41>", 0.0, 6), *((c, -3.0, 1) for c in "▁<s>\t\nunk0x41")]
+    ids = {piece: i for i, (piece, _, _) in enumerate(pieces)}
+    pieces = [p for i, p in enumerate(pieces) if ids[p[0]] == i or i < 3]
+    ids = {piece: i for i, (piece, _, _) in enumerate(pieces)}
+    model = sentencepiece_backend.Model(pieces, 1, False, b"", False, True)
+    encode = sentencepiece_backend.batch_encoder(sentencepiece_backend.build_tokenizer(model).to_str(),
+                                                 sentencepiece_backend.word_pattern(model), False)
+    for text, kept in {"<s>": "<s>", "<unk>": "<unk>", "<0x41>": "<0x41>", "  \ts  s\n ": "\ts▁s\n", " s \n s ": "s▁\n▁s", " ": ""}.items():
+        assert encode([text]) == [[ids[c] for c in kept]]
