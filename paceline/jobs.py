@@ -17,7 +17,7 @@ _MODULES = [daily, activities, training_log, archives, quality, refresh, summari
             approx, models, streams, samples, accounts, publishing, trends]
 
 _EXCLUDE = {"build_training_log", "health_check", "ingest_table", "read_ingested",
-            "read_quarantine", "upsert_records", "upsert_activity_batch", "upsert_current_records",
+            "read_quarantine", "merge_archives", "upsert_activity_batch", "upsert_current_records",
             "merged_archive_records", "archive_daily_stats_from",
             "decoded_records", "current_notes", "current_health_record_rows", "backfill_range",
             "publish_csv", "runs_table", "active_subject_days", "activity_features",

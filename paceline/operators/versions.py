@@ -65,28 +65,3 @@ def current_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def latest_fetch(activities: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Activities at their latest ``fetched_at`` per ``activity_id``."""
     return latest_per_key(activities, ["activity_id"], [F.col("fetched_at").desc()], columns)
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[Column]) -> DataFrame:
-    """Upsert ``batch`` into ``current``: per key the first row under ``order`` wins.
-
-    Re-applying a batch, or applying batches in any order, gives the same
-    table, and an older copy can never replace a newer one.
-    """
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, keys, order, batch.columns)
-
-
-def has_newer(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], version: str) -> bool:
-    """Whether ``batch`` holds a key absent from ``current`` or a strictly newer version of one.
-
-    Stops at the first such row, so re-applying an already merged batch costs
-    one pass and writes nothing.
-    """
-    if current is None:
-        return True
-    stored = current.groupBy(*keys).agg(F.max(version).alias("_stored"))
-    newer = batch.select(*keys, version).join(stored, list(keys), "left").where(
-        F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
-    return not newer.isEmpty()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from paceline.functions import parse_utc_instant
 from paceline.operators import activities as A
-from paceline.operators.versions import has_newer, merge_latest
+from paceline.operators.versions import latest_fetch
 from paceline.plans import sqlparts as Q
 from paceline.session import dataset_path
-from paceline.sinks.versioned import VersionedTable
+from paceline.sinks.buckets import BucketedTable
 from paceline.sources import tables
 
 ACTIVITY_COLUMNS = [
@@ -57,27 +57,24 @@ def all_run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
                        "moving_time_minutes", "minutes_per_mile")
 
 
-def upsert_activity_batch(target: VersionedTable, batch: DataFrame,
-                          version: int | None = None) -> DataFrame:
+def current_activities_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The table of current activities at ``path``."""
+    return BucketedTable(spark, path, ["activity_id"])
+
+
+def upsert_activity_batch(target: BucketedTable, batch: DataFrame) -> DataFrame:
     """Merge one batch of fetched activities into the current-activities table.
 
     The latest ``fetched_at`` per ``activity_id`` wins; applying a batch twice
-    or out of order leaves the same table, and a batch with nothing newer
-    writes no new version.
+    or out of order leaves the same table. Only buckets with news are written.
     """
-    current = target.read()
-    if version is None and not has_newer(current, batch, ["activity_id"], "fetched_at"):
-        return current
-    merged = merge_latest(current, batch.select(*ACTIVITY_COLUMNS), ["activity_id"],
-                          [F.col("fetched_at").desc()])
-    target.commit(merged, version)
-    return target.read()
+    return target.merge(latest_fetch(batch, ACTIVITY_COLUMNS), "fetched_at")
 
 
 def upsert_activities(spark: SparkSession, base_dir: str, target_path: str | None = None) -> DataFrame:
     """Merge the fetched activities into the current activities table and return it."""
     path = target_path or dataset_path(spark, base_dir, "tables", "current_activities")
-    return upsert_activity_batch(VersionedTable(spark, path), tables.activities(spark, base_dir))
+    return upsert_activity_batch(current_activities_table(spark, path), tables.activities(spark, base_dir))
 
 
 def activity_fetch_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from paceline.functions import decode_epoch_ms
 from paceline.operators import daily as D
 from paceline.operators.versions import latest_per_key
 from paceline.session import dataset_path, materialize
+from paceline.sinks.buckets import BucketedTable
 from paceline.sinks.snapshots import read_or_empty
-from paceline.sinks.versioned import VersionedTable
 from paceline.sources import archives as S
 from paceline.sources import tables
 
@@ -161,41 +161,28 @@ def merged_archive_records(archives: DataFrame, table: str) -> DataFrame:
     )
 
 
-def upsert_records(target: VersionedTable, batch: DataFrame, table: str) -> DataFrame:
-    """Merge decoded records into a record table keyed by person and uuid.
+def merge_archives(spark: SparkSession, base_dir: str, table: str, path: str) -> DataFrame:
+    """Merge the records of all readable exports into the record table at ``path`` and return it.
 
     A stored version is only replaced by a strictly later one (or the same
     version from a later export), never by an earlier one.
     """
-    current = target.read()
-    cols = MERGE_COLUMNS[table]
-    rows = batch.select(*cols).withColumn("_rank_src", F.lit(1))
-    if current is not None:
-        rows = current.select(*cols).withColumn("_rank_src", F.lit(0)).unionByName(rows)
-    merged = latest_per_key(rows, ["subject_id", "uuid"],
-                            [F.col("last_modified_time").desc(), F.col("_rank_src").desc()], cols)
-    target.commit(merged)
-    return target.read()
+    batch = merged_archive_records(tables.export_archives(spark, base_dir), table)
+    return BucketedTable(spark, path, ["subject_id", "uuid"]).merge(batch, "last_modified_time", "source_archive")
 
 
 def merge_archive_weight_records(spark: SparkSession, base_dir: str,
                                  target_path: str | None = None) -> DataFrame:
     """Upsert weight records of all readable exports into the current weight record table."""
-    table = "weight_record_table"
-    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
-                                                                    "archive_weight"))
-    return upsert_records(target, merged_archive_records(
-        tables.export_archives(spark, base_dir), table), table)
+    return merge_archives(spark, base_dir, "weight_record_table",
+                          target_path or dataset_path(spark, base_dir, "tables", "archive_weight"))
 
 
 def merge_archive_distance_records(spark: SparkSession, base_dir: str,
                                    target_path: str | None = None) -> DataFrame:
     """Upsert distance records of all readable exports into the current distance record table."""
-    table = "distance_record_table"
-    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
-                                                                    "archive_distance"))
-    return upsert_records(target, merged_archive_records(
-        tables.export_archives(spark, base_dir), table), table)
+    return merge_archives(spark, base_dir, "distance_record_table",
+                          target_path or dataset_path(spark, base_dir, "tables", "archive_distance"))
 
 
 # What a change feed compares: record type and value column of each table.

@@ -11,12 +11,13 @@ from paceline.operators import activities as A
 from paceline.operators import daily as D
 from paceline.operators.calendar import month_start
 from paceline.operators.logs import LOG_COLUMNS, merge_sources
-from paceline.operators.versions import has_newer, latest_per_key
-from paceline.plans.activities import ACTIVITY_COLUMNS, upsert_activity_batch
+from paceline.operators.versions import latest_per_key
+from paceline.plans.activities import ACTIVITY_COLUMNS, current_activities_table, upsert_activity_batch
 from paceline.plans.daily import DAILY_STATS_COLUMNS, DAILY_STATS_SQL
 from paceline.plans.quality import CURRENT_COLUMNS, current_health_record_rows
 from paceline.plans.training_log import DEFAULT_SINCE, LOG_SCHEMA
 from paceline.session import dataset_path, fresh_work_path
+from paceline.sinks.buckets import BucketedTable
 from paceline.sinks.snapshots import (
     path_exists, read_partitioned, refuse_input_overlap, remove_own_folder, write_snapshot,
 )
@@ -75,18 +76,15 @@ def backfill_daily_stats(spark: SparkSession, base_dir: str, from_date: str = "2
         *DAILY_STATS_COLUMNS)
 
 
-def upsert_current_records(target: VersionedTable, batch: DataFrame) -> DataFrame:
+def current_records_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The table of current health records at ``path``."""
+    return BucketedTable(spark, path, ["record_type", "uuid"])
+
+
+def upsert_current_records(target: BucketedTable, batch: DataFrame) -> DataFrame:
     """Merge record rows keyed by (record_type, uuid); only a later version replaces a stored one."""
-    current = target.read()
-    if not has_newer(current, batch, ["record_type", "uuid"], "last_modified_time"):
-        return current
-    rows = batch.select(*CURRENT_COLUMNS)
-    if current is not None:
-        rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
-    merged = latest_per_key(rows, ["record_type", "uuid"], [F.col("last_modified_time").desc()],
-                            CURRENT_COLUMNS)
-    target.commit(merged)
-    return target.read()
+    return target.merge(latest_per_key(batch, target.keys, [F.col("last_modified_time").desc()], CURRENT_COLUMNS),
+                        "last_modified_time")
 
 
 def current_health_records(spark: SparkSession, base_dir: str,
@@ -95,9 +93,8 @@ def current_health_records(spark: SparkSession, base_dir: str,
     batch = current_health_record_rows(
         tables.weight_records(spark, base_dir), tables.distance_records(spark, base_dir),
         tables.steps_records(spark, base_dir))
-    target = VersionedTable(spark, target_path or dataset_path(spark, base_dir, "tables",
-                                                                    "current_health_records"))
-    return upsert_current_records(target, batch)
+    path = target_path or dataset_path(spark, base_dir, "tables", "current_health_records")
+    return upsert_current_records(current_records_table(spark, path), batch)
 
 
 LANDED_TABLES = ("weight_record_table", "distance_record_table")
@@ -158,7 +155,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     latest = report.where("is_latest").select("archive_path")
     newest = landed.join(latest, "archive_path", "left_semi")
 
-    current_acts = upsert_activity_batch(VersionedTable(spark, f"{root}/current_activities"),
+    current_acts = upsert_activity_batch(current_activities_table(spark, f"{root}/current_activities"),
                                          tables.activities(spark, base_dir)).select(*ACTIVITY_COLUMNS)
 
     wcols = ["uuid", "subject_id", "last_modified_time", "local_date_time", "weight"]

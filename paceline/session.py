@@ -77,7 +77,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 # Version of the folder layout below the checkpoint folder; bumped whenever a
 # job's state format changes so old state is never resumed by new code.
-STATE_LAYOUT = "v7"
+STATE_LAYOUT = "v8"
 
 
 def dataset_path(spark: SparkSession, base_dir: str, *parts: str) -> str:

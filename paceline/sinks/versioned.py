@@ -63,12 +63,26 @@ class VersionedTable:
             return None
         return self.spark.read.format(self.fmt).load(self.version_path(v))
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: next number) and return the number."""
+    def parts(self, version: int) -> list[str]:
+        """Names of the folders in a version, as of its partitions."""
+        fs, jvm = self._fs()
+        return [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.version_path(version)))
+                if status.isDirectory()]
+
+    def commit(self, df: DataFrame, version: int | None = None, partition_by: str | None = None) -> int:
+        """Write ``df`` as ``version`` (default: next number) and return the number.
+
+        With ``partition_by``, each value of that column gets a folder; large
+        ones are split over several tasks and files.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").format(self.fmt).save(self.version_path(version))
+        writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite").format(self.fmt)
+        if partition_by:
+            # Leaves nothing of an unfinished version.
+            writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
+        writer.save(self.version_path(version))
         self.written = sorted({*self.written, version})
         return version
 

@@ -42,7 +42,7 @@ def test_current_health_records_upsert(spark, scratch_dir):
     target = os.path.join(scratch_dir, "current")
     first = R.current_health_records(spark, base, target)
     check_against_sql(first, base, CURRENT_HEALTH_RECORDS_SQL, ["record_type", "uuid"])
-    table = R.VersionedTable(spark, target)
+    table = R.current_records_table(spark, target)
     older = first.limit(20).withColumn("last_modified_time", F.col("last_modified_time") - 1) \
         .withColumn("value", F.lit(-1.0))
     after = R.upsert_current_records(table, older)
