@@ -1,8 +1,8 @@
 """Benchmark items in training texts, also when asked with other numbers or names.
 
 Texts are reduced to templates: numbers, the units after them and names become
-typed placeholders. Windows of template words are looked up by hash among those
-of the benchmark. A stretch of text that holds most windows of an item is then
+typed placeholders. Windows of template words are joined by hash with those of
+the benchmark. A stretch of text that holds most windows of an item is then
 aligned with it, and its slots are compared: a leak fills them consistently, so
 that each value of the item became one value of its own in the text.
 """
@@ -13,20 +13,20 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.shingles import windows, word_hashes
-from paceline.llm.tables import read, rows_of
+from paceline.llm.tables import read, rows_of, stored
 from paceline.llm.token_blocks import text_chunks
 
 WINDOW = 5
 PERCENT = 80
-_BLOCK_CHARS = 1 << 24
+_NO_WORDS = np.empty(0, np.uint64)
 
 _NUMBER = r"\d+(?:[.,:/]\d+)*"
 # Units of measure, money and time that follow a number.
@@ -60,26 +60,6 @@ def slot_values(text: str) -> list[str]:
     return [found[kind].lower() for found in _SLOT.finditer(text) for kind in _MARKS if found[kind]]
 
 
-class Items(NamedTuple):
-    """A block of the benchmark: texts by number with their word hashes, and all windows sorted by hash."""
-
-    ids: list
-    texts: list[str]
-    words: list[np.ndarray]
-    hashes: np.ndarray
-    owners: np.ndarray
-    sizes: np.ndarray
-
-
-def _block(rows: list[tuple], size: int) -> Items:
-    words = word_hashes([template(text) for _, text in rows])
-    found = [np.unique(windows(w, size)) for w in words]
-    hashes = np.concatenate(found)
-    order = np.argsort(hashes, kind="stable")
-    return Items([i for i, _ in rows], [t for _, t in rows], words, hashes[order],
-                 np.repeat(np.arange(len(rows)), [len(x) for x in found])[order], np.array([len(x) for x in found]))
-
-
 def _densest(hits: np.ndarray, reach: int) -> np.ndarray:
     """Those of the sorted ``hits`` that lie in the stretch of ``reach`` places with most of them."""
     ends = np.searchsorted(hits, hits + reach)
@@ -126,6 +106,89 @@ def _same_question(asked: dict[int, str], given: dict[int, str], places: set[tup
     return sum(n for (a, b), n in pairs.items() if there[a] == b and back[b] == a) * 5 >= pairs.total() * 4
 
 
+def _windows_of(items: DataFrame, window: int) -> DataFrame:
+    """(item, size, run): the distinct template windows of each item, whose words they take all if it is short."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = word_hashes([template(text.as_py()) for text in batch.column("text")])
+            runs = [np.unique(windows(w, window)) for w in words]
+            counts = [len(r) for r in runs]
+            sizes = np.repeat([min(len(w), window) for w in words], counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("item").to_numpy(), counts)), pa.array(sizes.astype(np.int32)),
+                 pa.array(np.concatenate([_NO_WORDS, *runs]).view(np.int64))], ["item", "size", "run"])
+
+    return items.select("item", "text").mapInArrow(cut, "item long, size int, run long")
+
+
+def _probes(items: DataFrame, window: int, percent: int) -> DataFrame:
+    """The rarest windows of each item: so many that a text with ``percent`` per cent of all has one of them."""
+    runs = _windows_of(items, window)
+    rare = Window.partitionBy("item").orderBy("items", "run")
+    return (runs.join(runs.groupBy("run").agg(F.count("*").alias("items")), "run")
+            .withColumns({"place": F.row_number().over(rare), "n": F.count("*").over(Window.partitionBy("item"))})
+            .where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1).select("item", "size", "run"))
+
+
+def _probed(texts: DataFrame, probes: DataFrame) -> DataFrame:
+    """(doc_id, run): windows of each text that may be among ``probes``.
+
+    A bitmap of the first 24 bits of each probe, 2 MB whatever their number,
+    spares the join most other windows.
+    """
+    first = F.shiftrightunsigned("run", 40)
+    maps = probes.groupBy(F.shiftright(first, 15).alias("part")).agg(
+        F.bitmap_construct_agg(first.bitwiseAND(F.lit(32767))).alias("bits")).collect()
+    sizes = sorted(row[0] for row in probes.select("size").distinct().collect())
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros((512, 32768), bool)
+        for part, bits in maps:
+            known[part] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        known = known.reshape(-1)
+        for batch in batches:
+            at = 0
+            for chunk in text_chunks(text.as_py() for text in batch.column("text")):
+                found = []
+                for words in word_hashes([template(text) for text in chunk]):
+                    runs = [windows(words, size) for size in sizes if len(words) >= size]
+                    found.append(np.unique(np.concatenate([_NO_WORDS, *(r[known[r >> np.uint64(40)]] for r in runs)])))
+                rows = np.repeat(np.arange(at, at + len(chunk)), [len(f) for f in found])
+                at += len(chunk)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "run"])
+
+    return texts.mapInArrow(probe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, run long")
+
+
+@lru_cache(maxsize=4096)
+def _item(text: str, window: int) -> tuple[np.ndarray, np.ndarray, dict[int, str]]:
+    """Word hashes, windows and slots of an item."""
+    words = word_hashes([template(text)])[0]
+    return words, windows(words, window), _slots(words, text)
+
+
+def _held(text: str, items: list[str], window: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """(place in ``items``, shared windows, item's windows) of each item that the text holds."""
+    words = word_hashes([template(text)])[0]
+    given, runs = _slots(words, text), {}
+    for at, asked in enumerate(items):
+        item, own, slots = _item(asked, window)
+        size = min(window, len(item))
+        if size not in runs:
+            runs[size] = windows(words, size) if len(words) >= size else _NO_WORDS
+        hits = np.flatnonzero(np.isin(runs[size], own))
+        if not len(hits):
+            continue
+        hits = _densest(hits, len(item) * 3 // 2)
+        shared, n = len(np.unique(runs[size][hits])), len(np.unique(own))
+        if shared * 100 < n * percent:
+            continue
+        places = {(a + k, b + k) for a, b in _aligned(own, runs[size], hits) for k in range(size)}
+        if _same_question(slots, given, places, item, size < window):
+            yield at, shared, n
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = PERCENT) -> DataFrame:
     """(doc_id, item_id, shared_windows, item_windows) for each benchmark item that a text holds.
 
@@ -133,62 +196,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, perc
     most, has at least ``percent`` per cent of the item's distinct template
     windows and fills its slots consistently. An item of fewer words than a
     window is one window of its own length and must occur with its own values.
-    Null texts and items without words match nothing. Rows that repeat are
-    matched alike; an empty table on either side gives no rows.
+    Null texts and items without words match nothing. Documents that repeat are
+    matched alike, items that repeat count once; an empty table on either side
+    gives no rows.
 
-    The benchmark is taken in blocks of a bounded size, and each block is looked
-    up in all of ``docs``; whatever its size, no task holds more than a block.
+    Hashes of the texts' windows are joined with the rarest windows of each
+    item. Only texts that have one of these are then compared with the item.
     """
-    doc_kind = docs.schema["doc_id"].dataType.simpleString()
-    item_kind = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {doc_kind}, item_id {item_kind}, shared_windows long, item_windows long"
-
-    def leaks_of(items: Items) -> DataFrame:
-        lengths = sorted({min(len(w), window) for w in items.words} - {0})
-
-        def held(text: str, words: np.ndarray, runs: dict[int, np.ndarray], candidates: np.ndarray) -> Iterator[tuple[int, int]]:
-            """The number of each item that the text holds, and how many of its windows."""
-            given = _slots(words, text)
-            for i in candidates.tolist():
-                item = items.words[i]
-                size = min(window, len(item))
-                own = windows(item, size)
-                hits = _densest(np.flatnonzero(np.isin(runs[size], own)), len(item) * 3 // 2)
-                shared = len(np.unique(runs[size][hits]))
-                places = {(a + k, b + k) for a, b in _aligned(own, runs[size], hits) for k in range(size)}
-                if shared * 100 >= items.sizes[i] * percent and _same_question(
-                        _slots(item, items.texts[i]), given, places, item, size < window):
-                    yield i, shared
-
-        def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            known = np.zeros(1 << 24, bool)
-            known[items.hashes >> np.uint64(40)] = True
-            for batch in batches:
-                keys, at, out = batch["doc_id"].tolist(), 0, []
-                for chunk in text_chunks(batch["text"].tolist()):
-                    for text, words in zip(chunk, word_hashes([template(t) for t in chunk])):
-                        runs = {size: windows(words, size) for size in lengths if len(words) >= size}
-                        found = np.concatenate([words[:0], *(r[known[r >> np.uint64(40)]] for r in runs.values())])
-                        found = np.unique(found)
-                        first, last = (np.searchsorted(items.hashes, found, side) for side in ("left", "right"))
-                        owners = [items.owners[a:b] for a, b in zip(first, last) if a < b]
-                        if owners:
-                            shared = np.bincount(np.concatenate(owners))
-                            candidates = np.flatnonzero((shared * 100 >= items.sizes[:len(shared)] * percent) & (shared > 0))
-                            if len(candidates):
-                                out += [(keys[at], items.ids[i], n, int(items.sizes[i])) for i, n in held(text, words, runs, candidates)]
-                        at += 1
-                yield pd.DataFrame(out, columns=["doc_id", "item_id", "shared_windows", "item_windows"])
-
-        return docs.select("doc_id", "text").where("text is not null").mapInPandas(match, schema)
-
-    found, rows, chars = docs.sparkSession.createDataFrame([], schema), [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        rows.append(tuple(row))
-        chars += len(row["text"])
-        if chars >= _BLOCK_CHARS:
-            found, rows, chars = found.union(leaks_of(_block(rows, window))), [], 0
-    return found.union(leaks_of(_block(rows, window))) if rows else found
+    texts = docs.select("doc_id", "text").where("text is not null")
+    items = stored(benchmark.select("item_id", "text").where("text is not null").distinct()
+                   .withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    probes = stored(_probes(items, window, percent), "benchmark-windows")
+    pairs = _probed(texts, probes).join(probes.select("run", "item"), "run").select("doc_id", "item").distinct()
+    candidates = stored(pairs.join(items, "item").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+                        .select("doc_id", F.col("items.item_id").alias("item_ids"), F.col("items.text").alias("items")),
+                        "benchmark-candidates")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item_ids = batch.column("item_ids")
+            for row in range(batch.num_rows):
+                found = list(_held(batch.column("text")[row].as_py(), batch.column("items")[row].as_py(), window, percent))
+                places, shared, sizes = zip(*found) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array([row] * len(found), pa.int64())),
+                     item_ids[row].values.take(pa.array(places, pa.int64())), pa.array(shared, pa.int64()), pa.array(sizes, pa.int64())],
+                    ["doc_id", "item_id", "shared_windows", "item_windows"])
+
+    kinds = [table.schema[key].dataType.simpleString() for table, key in ((docs, "doc_id"), (benchmark, "item_id"))]
+    return texts.join(candidates.withColumnRenamed("doc_id", "_found"), F.col("doc_id").eqNullSafe(F.col("_found"))).select(
+        "doc_id", "text", "item_ids", "items").mapInArrow(
+        compare, "doc_id {}, item_id {}, shared_windows long, item_windows long".format(*kinds))
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -100,6 +100,21 @@ def test_leaks_with_other_numbers(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_equal_a_comparison_of_all_pairs(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(data_dir("sf0.001") + "/benchmark.parquet").select("item_id", "text")
+    # Documents made up for the test: items between other words, without an identifier, and repeated.
+    asked = items.where("text is not null").orderBy("item_id").limit(8).collect()
+    planted = [(None if n == 0 else -n, f"well then {row.text} and so on") for n, row in enumerate(asked)]
+    docs = docs.unionByName(spark.createDataFrame(planted + planted[:3], "doc_id long, text string"))
+    known, expected = [tuple(row) for row in items.distinct().collect() if row.text is not None], []
+    for doc_id, text in docs.where("text is not null").collect():
+        expected += [(doc_id, known[at][0], shared, n) for at, shared, n in
+                     decontamination._held(text, [text for _, text in known], decontamination.WINDOW, decontamination.PERCENT)]
+    got = [tuple(row) for row in decontamination.find_leaks(docs, items.unionByName(items)).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str) and len(got) >= 11
+
+
 def test_leaks_with_other_names_at_sentence_starts(spark):
     item = ("Anna has 12 apples in a basket. Boris gives her 5 more apples. Anna eats 3 of them on the way home. "
             "How many apples does Anna have left?")
