@@ -97,6 +97,7 @@ def current_health_records(spark: SparkSession, base_dir: str,
     return upsert_current_records(current_records_table(spark, path), batch)
 
 
+REFRESH_INPUTS = ["export_archives", "weight_records", "distance_records", "activities"]
 LANDED_TABLES = ("weight_record_table", "distance_record_table")
 
 
@@ -135,18 +136,23 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
     4. build the log from table and archive records and publish it per person.
 
     Each step commits a complete version of its table. A run after a stop
-    reuses the archives landed before it, and every run takes in all that has
-    arrived and its own parameters, so a rerun on the same inputs publishes the
-    same log.
+    reuses the archives landed and the fetches merged before it. A finished run
+    notes its parameters and the state of its input files; while both stay the
+    same, later runs return the log that it published.
     """
     if as_of is None:
         # Today in the session's time zone, resolved once so the run folder and
         # the activity bound agree even across midnight.
         as_of = spark.range(1).select(F.current_date()).first()[0]
     root = state_path or dataset_path(spark, base_dir, "refresh")
-    refuse_input_overlap(root, [tables.table_path(base_dir, n) for n in
-                                ("export_archives", "weight_records", "distance_records",
-                                 "activities")])
+    refuse_input_overlap(root, [tables.table_path(base_dir, n) for n in REFRESH_INPUTS])
+    # Taken before any input is read: what arrives meanwhile counts as new for the next run.
+    this_run = (tables.files_state(spark, base_dir, REFRESH_INPUTS), str(as_of), str(since), limit)
+    finished = VersionedTable(spark, f"{root}/finished")
+    if finished.versions():
+        *last_run, published = finished.read().first()
+        if tuple(last_run) == this_run and path_exists(spark, f"{published}/_SUCCESS"):
+            return read_partitioned(spark, published, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
     archives = tables.export_archives(spark, base_dir)
     landed = land_archives_once(spark, archives, f"{root}/landed")
     report = S.with_status_latest(landed.where(F.col("part") == "status").select(
@@ -169,6 +175,8 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: str | dt.date | Non
 
     published = write_snapshot(log.select(*LOG_COLUMNS), f"{root}/published/training_log", "subject_id",
                                "parquet", ["local_date", "activity_id"])
+    finished.commit(spark.createDataFrame(
+        [(*this_run, published)], "inputs string, as_of string, since string, activity_limit int, published string"))
     return read_partitioned(spark, published, LOG_SCHEMA, "parquet").select(*LOG_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceline import schemas
 
@@ -22,6 +23,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def files_state(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """A value that changes when files of the named tables are added, removed or rewritten.
+
+    Looks at names, sizes and times of change; contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [table_path(base_dir, name) for name in names])
+    count, mixed = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count("*"), F.bit_xor("file")).first()
+    return f"{count}:{mixed}"
+
+
 def subjects(spark, base_dir):
     return read_table(spark, base_dir, "subjects")
 

@@ -89,6 +89,10 @@ def test_daily_refresh_takes_in_changes_on_the_same_day(spark, scratch_dir):
     got = R.daily_refresh(spark, inputs, AS_OF, "2025-03-01", 20, state).toPandas()
     expected = R.daily_refresh(spark, base, AS_OF, "2025-03-01", 20, os.path.join(scratch_dir, "fresh")).toPandas()
     assert_same_rows(got, expected, key=key)
+    # With the same files and parameters, nothing is written again.
+    files = set(glob.glob(f"{state}/**", recursive=True))
+    assert_same_rows(R.daily_refresh(spark, inputs, AS_OF, "2025-03-01", 20, state).toPandas(), expected, key=key)
+    assert set(glob.glob(f"{state}/**", recursive=True)) == files
 
     # People whose data comes only from archives have the daily stats of their newest usable one.
     stats = archive_daily_stats(spark, base).where("local_date >= '2025-03-01'").toPandas()
