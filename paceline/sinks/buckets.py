@@ -58,6 +58,8 @@ class BucketedTable:
         """
         rows = self._with_bucket(batch)
         if self.folders():
+            # Read once: a batch may come from archives that are slow to open.
+            rows = materialize(rows)
             stored = self.read(self._buckets_of(rows))
             if stored is not None:
                 rows = rows.alias("new").join(
