@@ -2,6 +2,7 @@
 
 The samples are the largest table. They are shuffled once, by activity, and an
 activity's samples are bounded by its length, so every window here is small.
+The number of partitions follows the number of samples, so tasks stay small too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from paceline.functions import METERS_PER_MILE, nan_to_null, parse_wall_clock
 from paceline.operators.activities import RUN_TYPE
 from paceline.operators.calendar import week_start
+from paceline.operators.shuffles import partitions_for
 from paceline.operators.versions import latest_fetch
 from paceline.plans import sqlparts as Q
 from paceline.sources import tables
@@ -23,16 +25,20 @@ PAUSE_SECONDS = 15
 LOWEST_HEART_RATE, HIGHEST_HEART_RATE = 30, 220
 
 
-def _activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    acts = latest_fetch(tables.activities(spark, base_dir),
+def _partitions(spark: SparkSession, base_dir: str) -> int:
+    return partitions_for(tables.activity_streams(spark, base_dir), tables.activities(spark, base_dir))
+
+
+def _activities(spark: SparkSession, base_dir: str, partitions: int) -> DataFrame:
+    acts = latest_fetch(tables.activities(spark, base_dir).repartition(partitions, "activity_id"),
                         ["activity_id", "subject_id", "type", "start_date_local"])
     return acts.withColumn("local_date", parse_wall_clock(F.col("start_date_local")).cast("date"))
 
 
-def _samples(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+def _samples(spark: SparkSession, base_dir: str, partitions: int, *columns: str) -> DataFrame:
     """Samples without repeated rows, those of an activity in one partition."""
     return (tables.activity_streams(spark, base_dir).select("activity_id", "offset_s", *columns)
-            .repartition("activity_id").dropDuplicates(["activity_id", "offset_s"]))
+            .repartition(partitions, "activity_id").dropDuplicates(["activity_id", "offset_s"]))
 
 
 def run_mile_splits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,11 +48,12 @@ def run_mile_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     distance. Heart rates count towards the mile during which they were taken,
     also where the position was lost.
     """
-    runs = _activities(spark, base_dir).where(F.col("type") == RUN_TYPE).select("activity_id", "subject_id")
+    n = _partitions(spark, base_dir)
+    runs = _activities(spark, base_dir, n).where(F.col("type") == RUN_TYPE).select("activity_id", "subject_id")
     run = Window.partitionBy("activity_id").orderBy("offset_s")
     before = run.rowsBetween(Window.unboundedPreceding, -1)
     here, at = F.col("distance"), F.col("offset_s").cast("double")
-    rows = (_samples(spark, base_dir, "distance", "heart_rate").join(runs, "activity_id")
+    rows = (_samples(spark, base_dir, n, "distance", "heart_rate").join(runs, "activity_id")
             .withColumn("distance", nan_to_null(here)))
     position = F.when(here.isNotNull(), F.struct("offset_s", "distance"))
     rows = rows.withColumns({
@@ -88,10 +95,11 @@ def weekly_heart_rate_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     summed per heart rate first, so only a few hundred rows per person and week
     meet in the window that finds the maximum.
     """
-    weeks = _activities(spark, base_dir).where("local_date is not null").select(
+    n = _partitions(spark, base_dir)
+    weeks = _activities(spark, base_dir, n).where("local_date is not null").select(
         "activity_id", "subject_id", week_start(F.col("local_date")).alias("week_start"))
     lasts = F.lead("offset_s").over(Window.partitionBy("activity_id").orderBy("offset_s")) - F.col("offset_s")
-    rates = (_samples(spark, base_dir, "heart_rate")
+    rates = (_samples(spark, base_dir, n, "heart_rate")
              .withColumn("seconds", F.when(lasts <= PAUSE_SECONDS, lasts).otherwise(0))
              .where(F.col("heart_rate").between(LOWEST_HEART_RATE, HIGHEST_HEART_RATE))
              .join(weeks, "activity_id").groupBy("subject_id", "week_start", "heart_rate")
@@ -113,7 +121,8 @@ def fastest_race_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     it starts the fastest stretch that ends there. The distance covered so far
     never falls, so a frame over distances finds it.
     """
-    runs = _activities(spark, base_dir).where(F.col("type") == RUN_TYPE).select(
+    n = _partitions(spark, base_dir)
+    runs = _activities(spark, base_dir, n).where(F.col("type") == RUN_TYPE).select(
         "activity_id", "subject_id", "local_date")
     rows = (tables.activity_streams(spark, base_dir).select("activity_id", "offset_s", "distance")
             .where("distance is not null and not isnan(distance)").join(runs, "activity_id"))

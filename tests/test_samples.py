@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from paceline.operators import shuffles
 from paceline.plans import samples as P
 from tests.helpers import check_against_sql, data_dir
 
@@ -39,3 +42,14 @@ def test_splits_zones_and_races_of_one_run(spark, scratch_dir):
     assert zones == {1: 10, 3: 5, 5: 5}
     races = {r.race: r.best_seconds for r in P.fastest_race_distances(spark, scratch_dir).collect()}
     assert races == {"mile": 10, "5k": 100}
+
+
+@pytest.mark.parametrize("name", ["run_mile_splits"])
+def test_more_samples_make_more_tasks(spark, scratch_dir, monkeypatch, capsys, name):
+    monkeypatch.setattr(shuffles, "ROWS_PER_PARTITION", 100)
+    _tables(spark, scratch_dir, [(1, second, 5.0 * second, 120) for second in range(2000)])
+    result = getattr(P, name)(spark, scratch_dir)
+    assert result.count() > 0
+    result.explain()
+    by_activity = re.findall(r"hashpartitioning\(activity_id#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert by_activity and set(by_activity) == {"21"}
