@@ -102,9 +102,11 @@ def weekly_heart_rate_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     rates = (_samples(spark, base_dir, n, "heart_rate")
              .withColumn("seconds", F.when(lasts <= PAUSE_SECONDS, lasts).otherwise(0))
              .where(F.col("heart_rate").between(LOWEST_HEART_RATE, HIGHEST_HEART_RATE))
-             .join(weeks, "activity_id").groupBy("subject_id", "week_start", "heart_rate")
+             .join(weeks, "activity_id").groupBy("activity_id", "subject_id", "week_start", "heart_rate")
              .agg(F.sum("seconds").alias("seconds")))
-    rates = rates.withColumn("max_heart_rate", F.max("heart_rate").over(Window.partitionBy("subject_id")))
+    rates = (rates.repartition(n, "subject_id", "week_start", "heart_rate")
+             .groupBy("subject_id", "week_start", "heart_rate").agg(F.sum("seconds").alias("seconds")))
+    rates = rates.repartition(n, "subject_id").withColumn("max_heart_rate", F.max("heart_rate").over(Window.partitionBy("subject_id")))
     tenths = F.col("heart_rate") * 10
     zone = F.lit(5)
     for number, share in ((4, 9), (3, 8), (2, 7), (1, 6)):
