@@ -127,7 +127,8 @@ def fastest_race_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = _activities(spark, base_dir, n).where(F.col("type") == RUN_TYPE).select(
         "activity_id", "subject_id", "local_date")
     rows = (tables.activity_streams(spark, base_dir).select("activity_id", "offset_s", "distance")
-            .where("distance is not null and not isnan(distance)").join(runs, "activity_id"))
+            .where("distance is not null and not isnan(distance)").repartition(n, "activity_id")
+            .join(runs, "activity_id"))
     times = {race: F.expr(f"""offset_s - max(offset_s) OVER (PARTITION BY activity_id ORDER BY distance
                               RANGE BETWEEN UNBOUNDED PRECEDING AND {metres}D PRECEDING)""")
              for race, metres in RACES.items()}

@@ -44,7 +44,7 @@ def test_splits_zones_and_races_of_one_run(spark, scratch_dir):
     assert races == {"mile": 10, "5k": 100}
 
 
-@pytest.mark.parametrize("name", ["run_mile_splits", "weekly_heart_rate_zones"])
+@pytest.mark.parametrize("name", ["run_mile_splits", "weekly_heart_rate_zones", "fastest_race_distances"])
 def test_more_samples_make_more_tasks(spark, scratch_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(shuffles, "ROWS_PER_PARTITION", 100)
     _tables(spark, scratch_dir, [(1, second, 5.0 * second, 120) for second in range(2000)])
