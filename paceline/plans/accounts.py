@@ -16,15 +16,22 @@ PERSONAL_TABLES = ("weight_records", "distance_records", "steps_records", "activ
                    "export_archives")
 
 
-def _removal_counts(name: str, rows: DataFrame, key: str, kept: DataFrame) -> DataFrame:
-    """One row: how many of ``rows`` there are, and how many have a ``key`` that is not in ``kept``."""
+# So many identifiers fit any executor.
+BROADCAST_IDS = 1 << 20
+
+
+def _identifiers(kept: DataFrame, key: str) -> DataFrame:
+    """The ``key`` column of ``kept``, to be looked up by tasks that hold only identifiers and sort no rows."""
+    ids = kept.select(key)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("shuffle_hash")
+
+
+def _removal_counts(name: str, rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """One row: how many of ``rows`` there are, and how many have a ``key`` that is not in ``ids``."""
     # Counted per key before the join, so a key with very many rows meets it once.
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(
-        kept.select(key).distinct().withColumn("stays", F.lit(True)), key, "left")
-    gone = F.col("stays").isNull()
-    return counts.agg(F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows_before"),
-                      F.coalesce(F.sum(F.when(gone, F.col("n"))), F.lit(0)).alias("rows_removed"),
-                      F.count(F.when(gone, F.col(key))).alias("ids_removed"))
+    gone = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(ids, key, "left_anti")
+    return gone.agg(F.lit(name).alias("table_name"), F.lit(rows.count()).cast("long").alias("rows_before"),
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows_removed"), F.count(key).alias("ids_removed"))
 
 
 def purge_deleted_accounts(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
@@ -38,15 +45,15 @@ def purge_deleted_accounts(spark: SparkSession, base_dir: str, output_path: str
     refuse_input_overlap(out, [tables.table_path(base_dir, n) for n in names])
     version = VersionedTable(spark, out).next_path()
 
-    def purge(name: str, key: str, kept: DataFrame) -> DataFrame:
+    def purge(name: str, key: str, ids: DataFrame) -> DataFrame:
         rows = tables.read_table(spark, base_dir, name)
-        rows.join(kept.select(key).distinct(), key, "left_semi").select(*rows.columns).write.parquet(
-            tables.table_path(version, name))
-        return _removal_counts(name, rows, key, kept)
+        rows.join(ids, key, "left_semi").select(*rows.columns).write.parquet(tables.table_path(version, name))
+        return _removal_counts(name, rows, key, ids)
 
-    people = tables.subjects(spark, base_dir)
+    people = _identifiers(tables.subjects(spark, base_dir), "subject_id")
     reports = [purge(name, "subject_id", people) for name in PERSONAL_TABLES]
-    reports.append(purge("activity_streams", "activity_id", tables.activities(spark, version)))
+    reports.append(purge("activity_streams", "activity_id",
+                         _identifiers(tables.activities(spark, version), "activity_id")))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -111,6 +111,15 @@ def test_purge_matches_sql_and_leaves_nothing_to_purge(spark, scratch_dir):
     assert len(again) == 7 and all(r.rows_removed == 0 == r.ids_removed for r in again)
 
 
+def test_purge_sorts_no_rows_for_many_accounts(spark, scratch_dir, monkeypatch, capsys):
+    monkeypatch.setattr(accounts, "BROADCAST_IDS", 0)
+    report = accounts.purge_deleted_accounts(spark, data_dir("odd"), scratch_dir)
+    check_against_sql(report, data_dir("odd"), accounts.PURGE_DELETED_ACCOUNTS_SQL)
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_changes_of_the_log_match_sql_and_bring_the_stored_log_up_to_date(spark, scratch_dir):
     base = data_dir("sf0.001")
     changes = publishing.training_log_changes(spark, base, log_path=scratch_dir)
