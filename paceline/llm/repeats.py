@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.shingles import mix
-from paceline.llm.tables import read, stored
+from paceline.llm.tables import LARGE_ROWS, read, stored
 from paceline.llm.token_blocks import text_chunks
 
 LENGTH = 50
@@ -36,6 +36,7 @@ _SLICE = 1 << 17
 _BLOCK_BYTES = 1 << 22
 _BATCH_BYTES = 1 << 21
 _BROADCAST_BYTES = 1 << 25
+_BUCKET_BYTES = 1 << 26
 
 
 def _over(values: np.ndarray, size: int, join) -> np.ndarray:
@@ -208,8 +209,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, crowd: int = CR
     table gives no rows. Keys that over ``crowd`` pieces share are crowded.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_blocks(docs), "blocks", "zstd")
+    blocks = stored(_blocks(docs), "blocks", "zstd", LARGE_ROWS)
+    # More text makes more buckets, not larger ones: a task holds all keys of one.
+    total = blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (n, x) -> n + x)"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _BUCKET_BYTES))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

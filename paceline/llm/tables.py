@@ -14,14 +14,20 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+#: For rows of megabytes each. Parquet otherwise gathers a hundred rows before it looks at their size,
+#: and a reader takes all that were written together into memory at once.
+LARGE_ROWS = {"parquet.block.row.count.limit": 4}
+
+
+def stored(df: DataFrame, name: str, compression: str = "snappy", options: dict[str, int] | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it from there.
 
     Cuts lineage, so a lost executor costs only the tasks that it ran, and
-    spares later branches of a plan the work behind ``df``.
+    spares later branches of a plan the work behind ``df``. ``options`` go to
+    the writer.
     """
     path = fresh_work_path(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**(options or {})).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

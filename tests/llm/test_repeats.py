@@ -3,9 +3,12 @@
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from paceline.llm import repeats
 from paceline.llm.repeats import documents_without_repeated_strings, drop_repeated_strings, maximal_repeats
+from paceline.llm.tables import LARGE_ROWS, stored
 from tests.helpers import data_dir
 
 
@@ -83,3 +86,21 @@ def test_repeated_strings_of_the_sample_documents(spark, name):
     expected = [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in _expected(rows, 50)]
     got = documents_without_repeated_strings(spark, data_dir(name))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_large_rows_are_stored_a_few_at_a_time(spark):
+    rows = spark.range(0, 30, 1, 1).selectExpr("id", "repeat(cast(id as string), 1000000) as data")
+    files = stored(rows, "large", "zstd", LARGE_ROWS)
+    assert files.agg({"id": "sum"}).first()[0] == 435
+    groups = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in files.inputFiles()]
+    sizes = [meta.row_group(i).num_rows for meta in groups for i in range(meta.num_row_groups)]
+    assert sum(sizes) == 30 and max(sizes) <= 4
+
+
+def test_more_text_makes_more_buckets(spark, monkeypatch):
+    # A bucket's keys meet in one task, so its size must not follow the corpus.
+    monkeypatch.setattr(repeats, "_BUCKET_BYTES", 100)
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abcdefgh", k=60)) + "the same words in every text, long enough to be found twice") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _found(drop_repeated_strings(docs)) == _expected(rows, 50)
