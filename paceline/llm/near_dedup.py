@@ -1,9 +1,10 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
-A document is the set of its word shingles. In each of several independent
-trees, documents branch by a few of their minwise tokens: those with the same
-token at a chosen coordinate of their signature meet in a child node. Small
-nodes are compared exhaustively; large ones branch again by other coordinates.
+A document is the set of its word shingles. Documents meet in a node when their
+signatures have the same two minwise tokens at a chosen pair of coordinates.
+One common token is not enough: most texts share one with some other text, and
+ever more do as a corpus grows. Small nodes are compared exhaustively; large
+ones branch again by single tokens.
 
 A large node can also be a large family of near copies, which would never fall
 apart. Its members are compared with the most central one on the full sets, and
@@ -12,7 +13,7 @@ left, each of them is compared with the whole node. If many are, members that
 share a departure from the family's usual signature meet again in a child node.
 
 Every pair found is confirmed on the full sets. Two sets with a similarity of
-0.8 share no node to begin with about once in a million times. In a node where
+0.8 share no node to begin with about once in ten million times. In a node where
 many members have no link to the centre, pairs without a common departure from
 the usual signature can be missed as well.
 """
@@ -36,7 +37,6 @@ from paceline.llm.token_blocks import text_chunks
 
 SHINGLE = 5
 PERCENT = 80
-_TREES = 3
 _BRANCHES = 3
 _SMALL = 32
 _COORDINATES = 32
@@ -108,7 +108,8 @@ def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def _linked_pairs(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) for similar pairs of ``sets`` (id, n, signature), enough of them to connect each group."""
-    chosen = F.array(*(F.xxhash64(F.lit(i), F.col("signature")[i]) for i in range(_TREES * _BRANCHES)))
+    chosen = F.array(*(F.xxhash64(F.lit(i), F.col("signature")[i], F.col("signature")[i + 1])
+                       for i in range(0, _COORDINATES, 2)))
     nodes = sets.select(F.explode(chosen).alias("node"), "id", F.lit(True).alias("open"))
     pairs, links = [], []
     near_enough = percent * _COORDINATES // 100

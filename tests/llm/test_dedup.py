@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.llm import exact_dedup, line_dedup, near_dedup
+from paceline.llm import exact_dedup, line_dedup, near_dedup, tables
 from paceline.llm.components import connected_components
 
 DOCS = "doc_id long, text string, keep_id string, `n` int"
@@ -109,6 +109,22 @@ def test_near_copies_linked_only_through_a_member_of_a_large_family(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _components(texts, 2, 80)
 
 
+def test_texts_with_little_in_common_are_not_compared(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [(i, " ".join(f"w{draw.randrange(60)}" for _ in range(40))) for i in range(300)]
+    met = []
+
+    def stored(df, name):
+        out = tables.stored(df, name)
+        if name == "nodes":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", stored)
+    assert near_dedup.near_duplicate_groups(_table(spark, texts), 2).where("kept").count() == len(texts)
+    assert sum(met) < len(texts)
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicate_groups(_table(spark, [(1, "a")]).limit(0)).count() == 0
 
