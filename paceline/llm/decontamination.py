@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.shingles import windows, word_hashes
 from paceline.llm.tables import read, rows_of, stored
-from paceline.llm.token_blocks import text_chunks
+from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
 
 WINDOW = 5
 PERCENT = 80
@@ -148,7 +148,7 @@ def _probed(texts: DataFrame, probes: DataFrame) -> DataFrame:
         known = known.reshape(-1)
         for batch in batches:
             at = 0
-            for chunk in text_chunks(text.as_py() for text in batch.column("text")):
+            for chunk in text_chunks((text.as_py() for text in batch.column("text")), SMALL_CHUNK):
                 found = []
                 for words in word_hashes([template(text) for text in chunk]):
                     runs = [windows(words, size) for size in sizes if len(words) >= size]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.tables import read
-from paceline.llm.token_blocks import text_chunks
+from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
@@ -64,7 +64,7 @@ def train(labelled: DataFrame) -> Model:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 held = sums.setdefault(lang, np.zeros(_BUCKETS, np.int64))
-                for chunk in text_chunks(texts.tolist()):
+                for chunk in text_chunks(texts.tolist(), SMALL_CHUNK):
                     held += np.bincount(_trigrams(chunk, letters)[0], minlength=_BUCKETS)
         for lang, held in sums.items():
             seen = np.flatnonzero(held)
@@ -150,7 +150,8 @@ def identify(docs: DataFrame, model: Model, column: str = "identified") -> DataF
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         letters, names = _letter_table(), np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            shares = np.concatenate([language_shares(chunk, model, letters) for chunk in text_chunks(batch.tolist())]
+            shares = np.concatenate([language_shares(chunk, model, letters)
+                                     for chunk in text_chunks(batch.tolist(), SMALL_CHUNK)]
                                     or [np.zeros((0, len(model.languages)))])
             # The last column is one where no language has a share.
             labels = np.column_stack([shares, shares.sum(axis=1) == 0]).argmax(axis=1)

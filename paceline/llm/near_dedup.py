@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from paceline.llm.components import connected_components
 from paceline.llm.shingles import mix, windows, word_hashes
-from paceline.llm.tables import read, rows_of, stored
-from paceline.llm.token_blocks import text_chunks
+from paceline.llm.tables import read, rows_of, small_batches, stored
+from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
 
 SHINGLE = 5
 PERCENT = 80
@@ -44,9 +44,9 @@ _SAMPLE = 31
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """Column 0 and the sorted distinct shingle hashes of the texts in column 1, some megabytes at a time."""
+    """Column 0 and the sorted distinct shingle hashes of the texts in column 1, a chunk at a time."""
     at = 0
-    for chunk in text_chunks(text.as_py() for text in batch.column(1)):
+    for chunk in text_chunks((text.as_py() for text in batch.column(1)), SMALL_CHUNK):
         hashes = word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
         yield batch.column(0).slice(at, len(chunk)), [np.unique(windows(found, words)) for found in hashes]
         at += len(chunk)
@@ -167,8 +167,9 @@ def similar_pairs(docs: DataFrame, found: DataFrame, words: int, percent: int) -
                 ids, pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["id", "shingles"])
 
     ends = found.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = stored(rows_of(docs.select("doc_id", "text"), ends)
-                  .mapInArrow(full_sets, f"id {kind}, shingles array<long>"), "shingle-sets")
+    texts = rows_of(docs.select("doc_id", "text"), ends)
+    with small_batches(docs.sparkSession):
+        sets = stored(texts.mapInArrow(full_sets, f"id {kind}, shingles array<long>"), "shingle-sets")
     both = (found.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b")
             .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
@@ -187,7 +188,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE, percent: int =
     first, so copies are never paired. doc_id identifies a row and isn't null;
     other columns are ignored; an empty table gives no rows.
     """
-    all_docs = stored(sketches(docs, words), "sketches")
+    with small_batches(docs.sparkSession):
+        all_docs = stored(sketches(docs, words), "sketches")
     copies = all_docs.where("n_shingles > 0")
     sets = stored(copies.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                F.first("signature").alias("signature")), "sets")

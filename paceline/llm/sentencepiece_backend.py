@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.tables import read
-from paceline.llm.token_blocks import text_chunks
+from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
 
 MARK = "▁"
 _KNOWN_CHARS = 1 << 22
@@ -183,7 +183,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         encode_batch = batch_encoder(built, words, dummy_prefix)
         for batch in batches:
             at = 0
-            for chunk in text_chunks(text.as_py() for text in batch.column(1)):
+            for chunk in text_chunks((text.as_py() for text in batch.column(1)), SMALL_CHUNK):
                 ids = encode_batch(chunk)
                 texts = [decode_ids(x, pieces, dummy_prefix) for x in ids]
                 yield pa.RecordBatch.from_arrays([

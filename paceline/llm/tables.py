@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,22 @@ def stored(df: DataFrame, name: str, compression: str = "snappy", options: dict[
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 1 << 22) -> Iterator[None]:
+    """Within it, Python functions get batches of about ``most_bytes`` or a single larger row.
+
+    By default a task holds up to 64 MB of texts at once, in the JVM and again in
+    Python. The setting counts when a job starts, so run the job within it.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(most_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 #: So many identifiers fit any executor many times over.
 BROADCAST_ROWS = 1 << 20
 

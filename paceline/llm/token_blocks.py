@@ -32,6 +32,8 @@ PAGE = 1 << 18
 PERCENTILE = 95
 _KNOWN_IDS = 1 << 21
 _JOINED = 200
+#: Characters in a chunk of texts for work that takes tens of bytes for each.
+SMALL_CHUNK = 1 << 18
 _HEAD = "<IHHB"  # smallest id, ids, exceptions, bits an id
 
 

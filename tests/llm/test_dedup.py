@@ -125,6 +125,19 @@ def test_texts_with_little_in_common_are_not_compared(spark, monkeypatch):
     assert sum(met) < len(texts)
 
 
+def test_near_copies_hold_few_texts_in_memory(spark, monkeypatch):
+    shingle_sets = near_dedup._shingle_sets
+
+    def bounded(batch, words):
+        assert batch.nbytes < 8 << 20
+        yield from shingle_sets(batch, words)
+
+    monkeypatch.setattr(near_dedup, "_shingle_sets", bounded)
+    docs = spark.range(0, 200, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(
+        F.concat(F.lit("text "), F.col("id") % 100, F.lit(" ")), 12000).alias("text"))
+    assert near_dedup.near_duplicate_groups(docs).where("kept").count() == 100
+
+
 def test_near_copies_of_nothing(spark):
     assert near_dedup.near_duplicate_groups(_table(spark, [(1, "a")]).limit(0)).count() == 0
 
