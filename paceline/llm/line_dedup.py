@@ -9,7 +9,6 @@ different ones that share a key are compared window by window.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,30 +19,31 @@ from pyspark.sql import functions as F
 
 from paceline.llm.shingles import mix, word_hashes
 from paceline.llm.tables import read, rows_of, stored
-from paceline.llm.token_blocks import text_chunks
+from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
 
 WINDOW = 3
 WORDS = 50
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _covered(text: str, spans: np.ndarray) -> np.ndarray:
+def _covered(codes: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Which characters belong to the words in ``spans`` (first, last) or to the blanks after them."""
-    out = np.zeros(len(text), dtype=bool)
-    places = [found.span() for found in _WORD.finditer(text)]
-    inside = np.zeros(len(places) + 2, dtype=bool)
+    blank = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13)), [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    out = np.zeros(len(codes), dtype=bool)
+    inside = np.zeros(len(starts) + 2, dtype=bool)
     for first, last in spans:
-        inside[first + 1:min(last + 2, len(places) + 1)] = True
+        inside[first + 1:min(last + 2, len(starts) + 1)] = True
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     for first, after in zip(edges[::2], edges[1::2]):
-        end = places[after - 1][1]
-        while end < len(text) and text[end] in " \t":
+        end = ends[after - 1]
+        while end < len(codes) and codes[end] in (9, 32):
             end += 1
-        out[places[first][0]:end] = True
+        out[starts[first]:end] = True
     return out
 
 
@@ -59,12 +59,13 @@ def _cut_passages(texts: pd.Series, line_spans: pd.Series, word_spans: pd.Series
         for first, last in cuts if cuts is not None else ():
             keep[first:last + 1] = False
         if words is not None:
-            covered, at = _covered(text, words), 0
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+            covered, at = _covered(codes, words), 0
             for i, line in enumerate(lines):
-                part = covered[at:at + len(line)]
+                part, own = covered[at:at + len(line)], codes[at:at + len(line)]
                 at += len(line) + 1
                 if keep[i] and part.any():
-                    lines[i] = "".join(itertools.compress(line, ~part))
+                    lines[i] = own[~part].tobytes().decode("utf-32-le", "surrogatepass")
                     changed[i], keep[i] = True, bool(lines[i].strip())
         out.append(("\n".join(itertools.compress(lines, keep)), int((changed | ~keep).sum())))
     return pd.DataFrame(out, columns=["text", "removed"])
@@ -95,19 +96,18 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     out. Lines of the first occurrence are never covered by a copy that
     overlaps it. Line numbers start at 0.
     """
+    # Two independent 64-bit hashes, as one would collide over billions of windows.
+    def hashes(value: Column) -> Column:
+        return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
+
     trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
-    lines = docs.select("doc_id", trimmed.alias("lines")).where(F.size("lines") >= window)
-
-    def key(i: Column) -> Column:
-        part = F.slice("lines", i + 1, window)
-        joined = F.array_join(part, "\n")
-        # Two independent 64-bit hashes, as one would collide over billions of windows.
-        return F.when(F.length(joined) >= window, F.struct(
-            F.xxhash64(joined).alias("a"), F.xxhash64(F.lit(1), joined).alias("b")))
-
-    starts = F.sequence(F.lit(0), F.size("lines") - window)
-    places = (lines.select("doc_id", F.posexplode(F.transform(starts, key)).alias("at", "key"))
-              .where("key is not null").select("doc_id", "at", F.lit(1).alias("n"), "key.a", "key.b"))
+    lines = docs.select("doc_id", F.transform(trimmed, hashes).alias("lines"))
+    starts = F.when(F.size("lines") >= window, F.sequence(F.lit(1), F.size("lines") - (window - 1)))
+    blank = hashes(F.array_repeat(hashes(F.lit("")), window))
+    keys = F.transform(starts, lambda i: hashes(F.slice("lines", i, window)))
+    # Each text is split and hashed once, though its windows are read twice.
+    places = stored(lines.select("doc_id", F.posexplode(keys).alias("at", "key")).where(F.col("key") != blank)
+                    .select("doc_id", "at", F.lit(1).alias("n"), "key.a", "key.b"), "line-windows")
     return _later_copies(places, _first_places(places), window).withColumnsRenamed({"first": "first_line", "last": "last_line"})
 
 
@@ -125,18 +125,46 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _over(words, size, lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b))
 
 
-def _stretches(found: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, key and hash of each stretch of a text, from the hashes of its words."""
+def _stretches(texts: list[np.ndarray], words: int) -> tuple[np.ndarray, ...]:
+    """Text, start, number of windows, key and hash of each stretch, from the hashes of the words of some texts.
+
+    All texts are worked on at once, as most are too short to be worth a round of calls each.
+    """
+    sizes = np.array([len(text) for text in texts])
+    counts = np.maximum(sizes - (words - 1), 0)
+    if not counts.any():
+        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    joined = np.concatenate(texts)
+    # The windows that lie within one text: which text, where in it, and where among all words.
+    text = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = at + np.repeat(np.cumsum(sizes) - sizes, counts)
     short = (words + 3) // 4
-    least = _over(_run_hashes(found, short), words - short + 1, np.minimum)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    least = _over(_run_hashes(joined, short), words - short + 1, np.minimum)[place]
+    starts = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (at[1:] == 0)]))
     # The first and last window of a stretch say all about it as long as they touch.
     since = np.arange(len(least)) - np.repeat(starts, np.diff(starts, append=len(least)))
     starts = np.flatnonzero(since % words == 0)
-    sizes = np.diff(starts, append=len(least))
-    whole = _run_hashes(found, words)
-    ends = whole[starts + sizes - 1] + sizes.astype(np.uint64)
-    return starts, sizes, least[starts], mix(mix(whole[starts]) + ends)
+    n = np.diff(starts, append=len(least))
+    whole = _run_hashes(joined, words)
+    ends = whole[place[starts + n - 1]] + n.astype(np.uint64)
+    return text[starts], at[starts], n, least[starts], mix(mix(whole[place[starts]]) + ends)
+
+
+def _single_windows(texts: list[np.ndarray], row: np.ndarray, at: np.ndarray, n: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Text, start, 1 and two hashes of each window in some stretches: ``n`` windows from ``at`` on in the text ``row``."""
+    sizes = np.array([len(text) for text in texts])
+    start = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+    row = np.repeat(row, n)
+    # Rows that repeat a doc_id may have shorter texts than the one that the stretches are of.
+    there = start <= sizes[row] - words
+    row, start = row[there], start[there]
+    if not len(row):
+        return row, start, start, np.empty(0, np.uint64), np.empty(0, np.uint64)
+    joined, place = np.concatenate(texts), (np.cumsum(sizes) - sizes)[row] + start
+    # Two independent 64-bit hashes, as one would collide over billions of windows.
+    a, b = (_run_hashes(w, words)[place] for w in (joined, mix(joined + np.uint64(1))))
+    return row, start, np.ones(len(row), np.int64), a, b
 
 
 def repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -148,35 +176,31 @@ def repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, at int, n int, a long, b long"
 
-    def hashed(texts: pa.Array) -> Iterator[np.ndarray]:
-        for chunk in text_chunks(text.as_py() for text in texts):
-            yield from word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
+    def hashed(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """The first row of each chunk of texts, and the hashes of its words."""
+        at = 0
+        for chunk in text_chunks((text.as_py() for text in texts), SMALL_CHUNK):
+            yield at, word_hashes([text.encode("utf-8", "surrogatepass") for text in chunk])
+            at += len(chunk)
 
-    def table(ids: pa.Array, found: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
-        rows = np.repeat([row for row, _ in found], [len(columns[0]) for _, columns in found]).astype(np.int64)
-        at, n, a, b = (np.concatenate([np.empty(0, np.int64 if i < 2 else np.uint64), *(columns[i] for _, columns in found)])
-                       for i in range(4))
+    def table(ids: pa.Array, rows: np.ndarray, at: np.ndarray, n: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
                                            pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["doc_id", "at", "n", "a", "b"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield table(batch.column(0), [(row, _stretches(found, words)) for row, found in enumerate(hashed(batch.column(1)))
-                                          if len(found) >= words])
+            for first, found in hashed(batch.column(1)):
+                yield table(batch.column(0).slice(first, len(found)), *_stretches(found, words))
 
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row, (found, near) in enumerate(zip(hashed(batch.column(1)), batch.column(2))):
-                at, sizes = (near.values.field(i).to_numpy() for i in range(2))
-                # Rows that repeat a doc_id may have shorter texts than the one that the stretches are of.
-                starts = np.repeat(at - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                starts = starts[starts <= len(found) - words]
-                if len(starts):
-                    # Two independent 64-bit hashes, as one would collide over billions of windows.
-                    a, b = (_run_hashes(w, words)[starts] for w in (found, mix(found + np.uint64(1))))
-                    out.append((row, (starts, np.ones(len(starts), np.int64), a, b)))
-            yield table(batch.column(0), out)
+            near = batch.column(2)
+            ends = np.cumsum([0, *near.value_lengths().to_pylist()])
+            at, n = (near.flatten().field(i).to_numpy().astype(np.int64) for i in range(2))
+            for first, found in hashed(batch.column(1)):
+                own = ends[first:first + len(found) + 1]
+                rows, part = np.repeat(np.arange(len(found)), np.diff(own)), slice(own[0], own[-1])
+                yield table(batch.column(0).slice(first, len(found)), *_single_windows(found, rows, at[part], n[part], words))
 
     texts = docs.select("doc_id", "text").where("text is not null")
     found = stored(texts.mapInArrow(stretches, schema), "stretches")

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,14 @@ def test_repeated_words_are_those_of_a_search_of_all_windows(spark):
     for row in line_dedup.repeated_words(_table(spark, [(i, " ".join(t)) for i, t in texts.items()]), size).collect():
         got[row.doc_id].update(range(row.first, row.last + 1))
     assert got == expected and sum(map(len, got.values())) > 500
+
+
+def test_stretches_of_many_texts_take_no_more_calls_than_those_of_one(monkeypatch):
+    draw, calls = np.random.default_rng(5), []
+    texts = [draw.integers(0, 1 << 63, n).astype(np.uint64) for n in [0, 49, 50, 51, *draw.integers(0, 400, 300)]]
+    alone = [(row, *(int(x) for x in stretch)) for row, text in enumerate(texts)
+             for stretch in zip(*line_dedup._stretches([text], 50)[1:])]
+    run_hashes = line_dedup._run_hashes
+    monkeypatch.setattr(line_dedup, "_run_hashes", lambda *args: calls.append(args) or run_hashes(*args))
+    assert [tuple(int(x) for x in stretch) for stretch in zip(*line_dedup._stretches(texts, 50))] == alone
+    assert len(calls) == 2
