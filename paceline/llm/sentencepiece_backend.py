@@ -12,7 +12,6 @@ import re
 import struct
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -141,9 +140,9 @@ def batch_encoder(built: str, words: str, dummy_prefix: bool) -> Callable[[list[
             known.clear()
             held = 0
         new = list({word for found in split for word in found} - known.keys())
-        known.update(zip(new, (array("i", e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        known.update(zip(new, (array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         held += sum(map(len, new))
-        return [list(chain.from_iterable(map(known.__getitem__, found))) for found in split]
+        return [array("i", b"".join(map(known.__getitem__, found))).tolist() for found in split]
 
     return encode
 
