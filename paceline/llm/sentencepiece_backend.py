@@ -8,21 +8,23 @@ gives the same ids.
 from __future__ import annotations
 
 import os
-import re
 import struct
-from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.tables import read
-from paceline.llm.token_blocks import SMALL_CHUNK, text_chunks
+from paceline.llm.word_ids import chunks, cut, offsets_and_bytes, remembering
 
 MARK = "▁"
-_KNOWN_CHARS = 1 << 22
+_JOINED = 200
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
@@ -108,18 +110,56 @@ def build_tokenizer(model: Model):
     return tokenizer
 
 
-def word_pattern(model: Model) -> str:
-    """What to encode at once: words, unless some piece goes on past the end of one."""
-    apart = not any(re.search(f"[^{MARK}]{MARK}", piece) or kind == _USER for piece, _, kind in model.pieces)
-    return f"{MARK}*[^{MARK}]+|{MARK}+" if apart else "(?s).+"
+def word_pattern(model: Model) -> bytes:
+    """Which bytes belong to different words, as :func:`word_ids.cut` takes them, in texts with spaces for markers.
 
+    Those are bytes that no piece holds side by side: no piece then reaches
+    beyond a word. Unknown characters in a row are one piece, and sums of scores
+    depend on where they begin, so only BPE models with byte fallback have words
+    that end elsewhere than at a space.
+    """
+    apart = np.zeros((256, 256), bool)
+    if any(kind == _USER for _, _, kind in model.pieces):
+        return apart.tobytes()
+    if model.kind == _BPE and model.byte_fallback:
+        apart[:] = True
+    apart[:, ord(" ")] = True
+    apart[ord(" "), ord(" ")] = False
+    for piece, _, _ in model.pieces:
+        held = piece.replace(MARK, " ").encode()
+        for a, b in zip(held, held[1:]):
+            # Characters beyond ASCII count as one.
+            apart[slice(128, None) if a > 127 else a, slice(128, None) if b > 127 else b] = False
+    apart[128:, 128:] = False
+    # Spaces before a word belong to it.
+    apart[ord(" ")] = False
+    return apart.tobytes()
+
+
+def _ids_of_words(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes words: all their ids one after the other, and where those of each word end.
+
+    Many words go through the library as one text, which saves half of its time.
+    A space, which marked words never have, is a token that ends each of them.
+    """
+    from tokenizers import AddedToken
 
-def batch_encoder(built: str, words: str, dummy_prefix: bool) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes batches of texts with a serialised tokenizer.
+    tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+    end = tokenizer.token_to_id(" ")
 
-    Each distinct word is encoded once, in batches over several threads, and
-    remembered until the memory for words is full.
-    """
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = ["".join([word.replace(" ", MARK) + " " for word in words[i:i + _JOINED]]) for i in range(0, len(words), _JOINED)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        ends = np.flatnonzero(ids == end)
+        return ids[ids != end], ends - np.arange(len(ends))
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _array_encoder(built: str, words: bytes, dummy_prefix: bool) -> Callable[[pa.Array], pa.Array]:
+    """The function that encodes large strings as lists; later tasks of a Python worker go on with the words it knows."""
     os.environ.setdefault("RAYON_NUM_THREADS", "2")
     from tokenizers import Tokenizer, normalizers
 
@@ -127,26 +167,31 @@ def batch_encoder(built: str, words: str, dummy_prefix: bool) -> Callable[[list[
     normalizer = tokenizer.normalizer
     if normalizer:
         tokenizer.normalizer = normalizers.Sequence([])
-    find, known, held = re.compile(words).findall, {}, 0
-
-    def marked(text: str) -> str:
-        text = normalizer.normalize_str(text) if normalizer else text
-        return (MARK * dummy_prefix + text).replace(" ", MARK) if text else ""
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        nonlocal held
-        split = [find(marked(text)) for text in texts]
-        if held > _KNOWN_CHARS:
-            known.clear()
-            held = 0
-        new = list({word for found in split for word in found} - known.keys())
-        known.update(zip(new, (array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        held += sum(map(len, new))
-        return [array("i", b"".join(map(known.__getitem__, found))).tolist() for found in split]
+    ids_of, apart = remembering(_ids_of_words(tokenizer)), np.frombuffer(words, bool)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        if normalizer:
+            texts = pa.array([normalizer.normalize_str(text) for text in texts.to_pylist()], pa.large_string())
+        texts = pc.replace_substring(texts, MARK, " ")
+        if dummy_prefix:
+            texts = pc.replace_substring_regex(texts, r"(?s)\A(.)", r" \1")
+        found, first = cut(texts, apart)
+        ids, ends = ids_of(found)
+        return pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids.view(np.int32)))
 
     return encode
 
 
+def batch_encoder(built: str, words: bytes, dummy_prefix: bool) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes batches of texts with a serialised tokenizer.
+
+    Each distinct word is encoded once, in batches over several threads, and
+    remembered until the memory for words is full.
+    """
+    encode = _array_encoder(built, words, dummy_prefix)
+    return lambda texts: encode(pa.array(texts, pa.large_string())).to_pylist()
+
+
 def piece_bytes(model: Model) -> list[bytes]:
     """What each id stands for in a decoded text."""
     def stands_for(piece: str, kind: int) -> bytes:
@@ -157,10 +202,16 @@ def piece_bytes(model: Model) -> list[bytes]:
     return [stands_for(piece, kind) for piece, _, kind in model.pieces]
 
 
-def decode_ids(ids: list[int], pieces: list[bytes], dummy_prefix: bool) -> str:
-    """The text of some ids; bytes that are not UTF-8 become replacement characters."""
-    text = b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
-    return text[1:] if dummy_prefix and text.startswith(" ") else text
+def decode_ids(ids: pa.Array, pieces: pa.Array, dummy_prefix: bool) -> pa.Array:
+    """The texts of lists of ids; bytes that are not UTF-8 become replacement characters."""
+    ends, held = offsets_and_bytes(pieces.take(ids.values))
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [
+        None, pa.py_buffer(ends[ids.offsets.to_numpy()]), pa.py_buffer(held)])
+    try:
+        texts = texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.large_string())
+    return pc.replace_substring_regex(texts, r"\A ", "") if dummy_prefix else texts
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -179,16 +230,16 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_batch = batch_encoder(built, words, dummy_prefix)
+        encode_array, stand_for = _array_encoder(built, words, dummy_prefix), pa.array(pieces, pa.large_binary())
         for batch in batches:
             at = 0
-            for chunk in text_chunks((text.as_py() for text in batch.column(1)), SMALL_CHUNK):
-                ids = encode_batch(chunk)
-                texts = [decode_ids(x, pieces, dummy_prefix) for x in ids]
+            for texts in chunks(batch.column(1)):
+                ids = encode_array(texts)
+                decoded = decode_ids(ids, stand_for, dummy_prefix)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(chunk)), pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string()),
-                    pa.array([a == b for a, b in zip(chunk, texts)])], ["doc_id", "ids", "decoded", "same_text"])
-                at += len(chunk)
+                    batch.column(0).slice(at, len(texts)), ids, decoded.cast(pa.string()), pc.equal(texts, decoded)],
+                    ["doc_id", "ids", "decoded", "same_text"])
+                at += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {kind}, ids array<int>, decoded string, same_text boolean")

@@ -4,11 +4,12 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paceline.llm import decontamination, language_id, secret_scan, sentencepiece_backend, token_blocks
+from paceline.llm import decontamination, language_id, secret_scan, sentencepiece_backend, token_blocks, word_ids
 from paceline.llm.tables import read
 from tests.helpers import data_dir
 
@@ -190,3 +191,22 @@ def test_unigram_models_take_control_strings_for_text():
                                                  sentencepiece_backend.word_pattern(model), False)
     for text, kept in {"<s>": "<s>", "<unk>": "<unk>", "<0x41>": "<0x41>", "  \ts  s\n ": "\ts▁s\n", " s \n s ": "s▁\n▁s", " ": ""}.items():
         assert encode([text]) == [[ids[c] for c in kept]]
+
+
+def test_words_are_known_whatever_punctuation_follows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        apart = np.frombuffer(sentencepiece_backend.word_pattern(sentencepiece_backend.parse_model(file.read())), bool)
+    texts = pa.array([" the  end.", "", " the end, é", "the"], pa.large_string()).slice(1)
+    words, first = word_ids.cut(texts, apart)
+    assert words.to_pylist() == [" the", " end", ",", " é", "the"] and first.tolist() == [0, 0, 4, 5]
+    asked = []
+    encode = word_ids.remembering(lambda new: asked.extend(new) or (np.arange(len(new), dtype=np.uint32), np.arange(1, len(new) + 1)))
+    for _ in range(2):
+        assert encode(words)[1].tolist() == [0, 1, 2, 3, 4, 5]
+    assert asked == words.to_pylist()
+
+
+def test_ids_that_are_not_utf8_decode_to_replacement_characters():
+    pieces = pa.array([b" a", b"\xc3", b"\xa9"], pa.large_binary())
+    ids = pa.array([[0, 1, 2], [], [1, 0]], pa.list_(pa.int32()))
+    assert sentencepiece_backend.decode_ids(ids, pieces, True).to_pylist() == ["aé", "", "\ufffd a"]
