@@ -15,7 +15,9 @@ import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, product
+from math import ceil
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.tables import read
+from paceline.llm.word_ids import cut, remembering
 from paceline.session import fresh_work_path
 
 BLOCK = 1024
 PAGE = 1 << 18
 PERCENTILE = 95
-_KNOWN_IDS = 1 << 21
 _JOINED = 200
 #: Characters in a chunk of texts for work that takes tens of bytes for each.
 SMALL_CHUNK = 1 << 18
@@ -41,11 +43,12 @@ def pack_block(ids: np.ndarray, percentile: float = PERCENTILE) -> bytes:
     """One block of 1 to 65,535 ids below 2**32."""
     least = int(ids.min())
     far = (ids - least).astype(np.uint32)
-    width = int(np.percentile(far, percentile, method="higher")).bit_length()
+    most = ceil((len(far) - 1) * percentile / 100)
+    width = int(np.partition(far, most)[most]).bit_length()
     late = np.flatnonzero(far >> np.uint32(width)) if width < 32 else np.empty(0, int)
-    bits = (far[:, None] >> np.arange(width, dtype=np.uint32)) & 1
+    bits = np.unpackbits(far.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     return b"".join((struct.pack(_HEAD, least, len(ids), len(late), width),
-                     np.packbits(bits.astype(np.uint8)).tobytes(),
+                     np.packbits(bits).tobytes(),
                      late.astype("<u2").tobytes(), far[late].astype("<u4").tobytes()))
 
 
@@ -130,30 +133,30 @@ def _ids_of_words(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarr
     return encode
 
 
+def _cuts(tokenizer) -> np.ndarray:
+    """Between which bytes words can be cut further, as :func:`word_ids.cut` takes them.
+
+    That is before punctuation after an ASCII letter or digit, if the tokenizer
+    always takes them apart. There are far fewer words without their punctuation.
+    """
+    apart = np.zeros((256, 256), bool)
+    if tokenizer.pre_tokenizer:
+        for a, b in product(ascii_letters + digits, punctuation):
+            apart[ord(a), ord(b)] = tokenizer.pre_tokenizer.pre_tokenize_str(a + b + a)[0][1] == (0, 1)
+    return apart.ravel()
+
+
 @lru_cache(maxsize=1)
 def _remembering_encoder(model: str) -> Callable[[list[str]], list[np.ndarray]]:
     """The function that encodes texts word by word; later tasks of a Python worker go on with what it knows."""
-    ids_of, known = _ids_of_words(_load(model)), {}
-    # The ids of all known words one after the other, and where those of each word begin.
-    pool, starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    tokenizer = _load(model)
+    ids_of, apart = remembering(_ids_of_words(tokenizer)), _cuts(tokenizer)
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        nonlocal pool, starts
-        if len(pool) > _KNOWN_IDS:
-            known.clear()
-            pool, starts = pool[:0].copy(), starts[:1].copy()
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        ids, ends = ids_of(new)
-        known.update(zip(new, range(len(known), len(known) + len(new))))
-        pool, starts = np.concatenate([pool, ids]), np.concatenate([starts, len(pool) + ends])
-
-        word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        ends = np.cumsum(np.concatenate([[0], starts[word + 1] - starts[word]]), dtype=np.int64)
-        ids = pool[np.repeat(starts[word] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
-        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+        words, first = cut(split.flatten(), apart)
+        ids, ends = ids_of(words)
+        return np.split(ids, ends[first[split.offsets.to_numpy()[1:-1]]])
 
     return encode
 

@@ -210,3 +210,14 @@ def test_ids_that_are_not_utf8_decode_to_replacement_characters():
     pieces = pa.array([b" a", b"\xc3", b"\xa9"], pa.large_binary())
     ids = pa.array([[0, 1, 2], [], [1, 0]], pa.list_(pa.int32()))
     assert sentencepiece_backend.decode_ids(ids, pieces, True).to_pylist() == ["aé", "", "\ufffd a"]
+
+
+def test_token_writer_learns_words_without_their_punctuation(monkeypatch):
+    asked, ids_of_words = [], token_blocks._ids_of_words
+    monkeypatch.setattr(token_blocks, "_ids_of_words", lambda tokenizer: lambda words: asked.extend(words) or ids_of_words(tokenizer)(words))
+    token_blocks._remembering_encoder.cache_clear()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["end end. end, 1.5 it's é. end."]
+    assert [list(ids) for ids in token_blocks.word_encoder(path)()(texts)] == list(token_blocks.library_encoder(path)()(texts))
+    token_blocks._remembering_encoder.cache_clear()
+    assert asked == ["end", ".", ",", "1", ".5", "it", "'s", "é."]
